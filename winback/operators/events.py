@@ -17,6 +17,9 @@ REMOVE = "remove_from_cart"
 CHECKOUT = "checkout_started"
 PURCHASE = "purchase"
 
+# The five valid event types, matched exactly.
+EVENT_TYPES_EXACT = (VIEW, CART, REMOVE, CHECKOUT, PURCHASE)
+
 
 def is_type(event_type: str) -> Column:
     """Exact (case- and space-sensitive) event type test."""
