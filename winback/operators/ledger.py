@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from winback.operators.events import PURCHASE
@@ -43,28 +43,43 @@ def run_id(run_ts: dt.datetime) -> str:
 
 
 def dense_sequence(df: DataFrame, order_cols: list[str], name: str = "seq",
-                   buckets: int = 4096) -> DataFrame:
+                   buckets: int = 4096, partition_cols: list[str] | None = None) -> DataFrame:
     """Number rows 0..n-1 by ``order_cols`` without a single-task global sort.
 
     Rows are hashed into a fixed number of buckets, numbered inside each
-    bucket by a window, and offset by the running total of the (at most
-    ``buckets``) bucket sizes.  The numbering depends only on the data, so
-    retries reproduce it; ``order_cols`` must identify a row.
+    bucket by a window, and offset by the running total of the bucket sizes
+    (at most ``buckets`` rows per numbering group, so that window and its
+    broadcast stay small).  With ``partition_cols`` each group of those
+    columns is numbered from 0 on its own.  The numbering depends only on
+    the data, so retries reproduce it; ``order_cols`` must identify a row
+    within its group.
     """
+    parts = partition_cols or []
     bucket = F.pmod(F.xxhash64(*order_cols), F.lit(buckets))
     tagged = df.withColumn("__bucket", bucket)
-    within = Window.partitionBy("__bucket").orderBy(*order_cols)
+    within = Window.partitionBy(*parts, "__bucket").orderBy(*order_cols)
     numbered = tagged.withColumn("__within", F.row_number().over(within) - 1)
-    # One row per non-empty bucket, so this window and broadcast are bounded.
-    sizes = tagged.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__size"))
-    offsets = sizes.select("__bucket", (F.sum("__size").over(
-        Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("__offset"))
-    return (numbered.join(F.broadcast(offsets), "__bucket")
+    sizes = tagged.groupBy(*parts, "__bucket").agg(F.count(F.lit(1)).alias("__size"))
+    running = Window.partitionBy(*parts).orderBy("__bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = sizes.select(*parts, "__bucket", F.sum("__size").over(running).alias("__offset"))
+    return (numbered.join(F.broadcast(offsets), [*parts, "__bucket"])
             .withColumn(name, F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__within"))
             .drop("__bucket", "__within", "__offset"))
 
 
+def run_base_col(run_ts: Column) -> Column:
+    """Column form of ``run_base_id`` for rows that carry their own run time."""
+    minutes = F.floor((F.unix_micros(run_ts) - F.lit(int(_EPOCH.timestamp()) * 1_000_000))
+                      / F.lit(60_000_000))
+    return F.shiftleft(minutes.cast("long"), RUN_SHIFT)
+
+
+def run_id_col(run_ts: Column) -> Column:
+    """Column form of ``run_id`` (sessions run in UTC)."""
+    return F.date_format(run_ts, "yyyyMMdd'T'HHmmss")
+
+
 def ledger_rows(offers: DataFrame, run_ts: dt.datetime, text_col: str = "message",
                 policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Three unconverted ledger rows per offer (one per channel) for one run.
@@ -88,6 +103,27 @@ def ledger_rows(offers: DataFrame, run_ts: dt.datetime, text_col: str = "message
         F.lit(None).cast("timestamp").alias("conversion_timestamp"))
 
 
+def multi_run_ledger_rows(offers: DataFrame, text_col: str = "message",
+                          policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Ledger rows for offers of several runs; each offer row carries ``run_ts``.
+
+    Ids are numbered within each run exactly as ``ledger_rows`` numbers a
+    single run, so re-running one day alone reproduces that day's ids.
+    """
+    fanned = offers.select(
+        "run_ts", "user_id", "product_id",
+        F.col("final_discount_pct").cast("decimal(5,2)").alias("discount_applied"),
+        "message_type", F.explode(F.array(*[F.lit(c) for c in policy.channels])).alias("channel"),
+        F.col(text_col).alias("message_text"))
+    numbered = dense_sequence(fanned, ["user_id", "product_id", "channel"],
+                              partition_cols=["run_ts"])
+    return numbered.select(
+        (run_base_col(F.col("run_ts")) + F.col("seq")).cast("long").alias("offer_id"),
+        "user_id", "product_id", "discount_applied", "message_type", "channel",
+        "message_text", F.col("run_ts").alias("sent_at"), F.lit(False).alias("converted"),
+        F.lit(None).cast("timestamp").alias("conversion_timestamp"))
+
+
 def unique_ledger(ledger: DataFrame) -> DataFrame:
     """One row per offer id (retried appends wrote identical copies)."""
     return ledger.dropDuplicates(["offer_id"])

@@ -210,3 +210,37 @@ def generated_briefings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     kpis = dashboard_kpis(t.user_events, t.sent_offers)
     context = briefing_context(t.user_events, t.users, t.products, t.sent_offers)
     return generation.generated_briefings(kpis, context, model_factory=None)
+
+
+def daily_campaign_backfill(store: TableStore, first_day, last_day, hour: int = 9,
+                            policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Replay daily runs from ``first_day`` to ``last_day`` into the store's ledger.
+
+    Each run day's ledger rows replace only that day's partition, so a
+    rerun of a range (or of one day) leaves other days untouched.
+    """
+    from winback.operators.backfill import backfill_offers, backfill_summary
+    from winback.operators.ledger import multi_run_ledger_rows, run_id_col
+    spark = store.spark
+    offers = backfill_offers(store.events(), store.read("users"), store.read("products"),
+                             first_day, last_day, hour, policy)
+    path = f"{store.root}/backfill/{first_day:%Y%m%d}-{last_day:%Y%m%d}/offers"
+    offers.write.mode("overwrite").parquet(path)
+    offers = spark.read.parquet(path)
+    rows = multi_run_ledger_rows(offers, "message", policy)
+    store.replace_partitions("sent_offers", rows.withColumn("run_id", run_id_col(F.col("sent_at"))))
+    return backfill_summary(offers, first_day, last_day)
+
+
+BACKFILL_FIRST_DAY = dt.date(2026, 11, 1)
+BACKFILL_LAST_DAY = dt.date(2026, 11, 30)
+
+
+def daily_campaign_backfill_job(spark: SparkSession, tables_dir: str,
+                                first_day: dt.date = BACKFILL_FIRST_DAY,
+                                last_day: dt.date = BACKFILL_LAST_DAY) -> DataFrame:
+    """Daily 09:00 runs over November 2026 against a fresh store of the tables."""
+    t = tables(spark, tables_dir)
+    store = TableStore(spark, work_dir(spark, "daily_campaign_backfill"))
+    store.setup(t.users, t.products, t.user_events)
+    return daily_campaign_backfill(store, first_day, last_day)
