@@ -16,7 +16,11 @@ from winback.operators.kpis import dashboard_kpis
 from winback.operators.ledger import ledger_rows, run_id
 from winback.operators.messages import channel_outbox, template_text
 from winback.operators.offers import actionable_offers
-from winback.plans.common import DEFAULT_RUN_TS, tables, tiered_summary
+from winback.plans.common import (DEFAULT_RUN_TS, DISCOUNT_BUCKET_SQL, KPI_INPUTS_SQL,
+                                   LEDGER_SQL, LEDGER_TOTALS_SQL, PAIR_TIERS_SQL,
+                                   UNIQUE_EVENTS_SQL, pair_tiers_sql, tables,
+                                   tiered_summary)
+from winback.plans.funnel import DROPOFFS_SQL
 from winback.plans.ledger import append_run, record_conversions
 from winback.plans.offers import offers_for
 from winback.policy import DEFAULT_POLICY, Policy
@@ -244,3 +248,85 @@ def daily_campaign_backfill_job(spark: SparkSession, tables_dir: str,
     store = TableStore(spark, work_dir(spark, "daily_campaign_backfill"))
     store.setup(t.users, t.products, t.user_events)
     return daily_campaign_backfill(store, first_day, last_day)
+
+
+# Reference SQL (DuckDB) for the jobs above; see ``winback.plans.common``.
+
+EXPORT_FUNNEL_SUMMARY_SQL = f"""WITH {DROPOFFS_SQL}
+SELECT c.stage, c.users, d.dropoff_pct AS dropoff_to_next_pct
+FROM counts c LEFT JOIN drops d ON d.from_stage = c.stage ORDER BY c.stage_order"""
+
+EXPORT_SEGMENTS_SQL = f"""WITH {PAIR_TIERS_SQL}
+SELECT user_id, name, email, product_name, intent_tier, view_count, cart_count,
+       checkout_count, purchase_count FROM tiers"""
+
+EXPORT_OFFER_PERFORMANCE_SQL = f"""WITH {LEDGER_SQL}
+SELECT {DISCOUNT_BUCKET_SQL} AS discount_tier, count(*) AS messages_sent,
+       count(*) FILTER (WHERE converted) AS conversions,
+       printf('%.2f', count(*) FILTER (WHERE converted) / count(*) * 100.0::DOUBLE)
+         AS conversion_rate
+FROM led GROUP BY 1 ORDER BY 1"""
+
+
+def _kpi_lines_sql(revenue: str, ledger_cte: str) -> str:
+    return f"""WITH {KPI_INPUTS_SQL}, {ledger_cte}
+SELECT * FROM (VALUES
+  (1, 'Revenue', printf('%.2f', (SELECT revenue FROM k))),
+  (2, 'CVR (%)', printf('%.2f', (SELECT CASE WHEN total_users > 0
+       THEN purchasers / total_users * 100.0::DOUBLE ELSE 0.0::DOUBLE END FROM k))),
+  (3, 'Abandonment Rate (%)', printf('%.2f', (SELECT CASE WHEN carters > 0
+       THEN abandoners / carters * 100.0::DOUBLE ELSE 0.0::DOUBLE END FROM k))),
+  (4, 'ROAS', printf('%.2f', (SELECT CASE WHEN cost.cost > 0 THEN {revenue} / cost.cost
+       ELSE 0.0::DOUBLE END FROM k, cost))),
+  (5, 'Total Users', CAST((SELECT total_users FROM k) AS VARCHAR)),
+  (6, 'Purchasers', CAST((SELECT purchasers FROM k) AS VARCHAR)),
+  (7, 'Cart Abandoners', CAST((SELECT abandoners FROM k) AS VARCHAR)),
+  (8, 'Notification Cost', printf('%.4f', (SELECT cost FROM cost))),
+  (9, 'Emails Sent', CAST((SELECT emails_sent FROM lt) AS VARCHAR)),
+  (10, 'SMS Sent', CAST((SELECT sms_sent FROM lt) AS VARCHAR)),
+  (11, 'WhatsApp Sent', CAST((SELECT whatsapp_sent FROM lt) AS VARCHAR))
+) t(row_order, kpi, value)"""
+
+
+EXPORT_KPI_SUMMARY_SQL = _kpi_lines_sql("k.revenue", LEDGER_TOTALS_SQL)
+
+EXPORT_ALL_SQL = f"""WITH {PAIR_TIERS_SQL}, {LEDGER_SQL}
+SELECT 'funnel_summary.csv' AS file_name, 4 AS data_rows
+UNION ALL SELECT 'segments.csv', count(*) FROM tiers HAVING count(*) > 0
+UNION ALL SELECT 'offer_performance.csv', count(DISTINCT {DISCOUNT_BUCKET_SQL}) FROM led
+UNION ALL SELECT 'kpi_summary.csv', 11"""
+
+DELIVERY_STATUS_SQL = f"""WITH {PAIR_TIERS_SQL}
+SELECT user_id, product_id, true AS email_ok, true AS sms_ok, true AS whatsapp_ok
+FROM decisions WHERE message_type <> 'skip'"""
+
+# The ledger of a fresh setup plus one run: three rows per offer, none converted.
+_RUN_LEDGER_SQL = """led AS (SELECT user_id, product_id, c.channel, false AS converted
+                        FROM decisions, (VALUES ('email'), ('sms'), ('whatsapp')) c(channel)
+                        WHERE message_type <> 'skip'),
+lt AS (
+  SELECT count(*) FILTER (WHERE channel = 'email') AS emails_sent,
+         count(*) FILTER (WHERE channel = 'sms') AS sms_sent,
+         count(*) FILTER (WHERE channel = 'whatsapp') AS whatsapp_sent FROM led),
+cost AS (
+  SELECT emails_sent * 0.001::DOUBLE + sms_sent * 0.01::DOUBLE
+         + whatsapp_sent * 0.02::DOUBLE AS cost FROM lt)"""
+
+FULL_CYCLE_SQL = _kpi_lines_sql("k.revenue", f"{pair_tiers_sql()}, {_RUN_LEDGER_SQL}")
+
+DAILY_CAMPAIGN_BACKFILL_SQL = f"""WITH days AS (
+  SELECT CAST(d AS DATE) AS run_day, CAST(d AS TIMESTAMP) + INTERVAL 9 HOUR AS run_ts
+  FROM generate_series(TIMESTAMP '{BACKFILL_FIRST_DAY}', TIMESTAMP '{BACKFILL_LAST_DAY}',
+                       INTERVAL 1 DAY) t(d)),
+{UNIQUE_EVENTS_SQL},
+seen AS (SELECT days.run_day, ev.* FROM days JOIN ev
+         ON timezone('UTC', ev."timestamp") < days.run_ts),
+{pair_tiers_sql(key="run_day", source="seen")},
+per_day AS (
+  SELECT run_day, count(*) AS offers, count(DISTINCT user_id) AS users_reached,
+         count(*) FILTER (WHERE message_type = 'discount') AS discounts,
+         count(*) FILTER (WHERE message_type = 'nudge') AS nudges
+  FROM decisions WHERE message_type <> 'skip' GROUP BY run_day)
+SELECT d.run_day, coalesce(p.offers, 0) AS offers, coalesce(p.users_reached, 0) AS users_reached,
+       coalesce(p.discounts, 0) AS discounts, coalesce(p.nudges, 0) AS nudges
+FROM days d LEFT JOIN per_day p ON p.run_day = d.run_day ORDER BY d.run_day"""

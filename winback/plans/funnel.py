@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from winback.operators import funnel as fn
 from winback.operators import intent
-from winback.plans.common import tables, tiered_summary
+from winback.plans.common import (PAIR_TIERS_SQL, UNIQUE_EVENTS_SQL, sql_round, tables,
+                                   tiered_summary)
 
 
 def funnel_stage_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,3 +59,100 @@ def user_segment_shares_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_funnel_stage_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fn.approx_funnel_stage_counts(tables(spark, tables_dir).user_events)
+
+
+# Reference SQL (DuckDB) for the jobs above; see ``winback.plans.common``.
+
+STAGES_SQL = """stages AS (SELECT * FROM (VALUES ('product_view', 1), ('add_to_cart', 2),
+  ('checkout_started', 3), ('purchase', 4)) t(stage, stage_order))"""
+
+STAGE_COUNTS_SQL = f"""{STAGES_SQL},
+reach AS (SELECT event_type, count(DISTINCT user_id) AS users FROM user_events
+          WHERE user_id IS NOT NULL GROUP BY event_type),
+counts AS (SELECT s.stage, CAST(s.stage_order AS INTEGER) AS stage_order,
+                  CAST(coalesce(r.users, 0) AS BIGINT) AS users
+           FROM stages s LEFT JOIN reach r ON r.event_type = s.stage)"""
+
+FUNNEL_STAGE_COUNTS_SQL = f"WITH {STAGE_COUNTS_SQL} SELECT * FROM counts ORDER BY stage_order"
+
+DROPOFFS_SQL = f"""{STAGE_COUNTS_SQL},
+drops AS (
+  SELECT a.stage AS from_stage, b.stage AS to_stage, a.users AS from_users, b.users AS to_users,
+         CASE WHEN a.users > 0
+              THEN {sql_round("(1.0::DOUBLE - b.users / a.users) * 100.0::DOUBLE")}
+              ELSE 0.0::DOUBLE END AS dropoff_pct
+  FROM counts a JOIN counts b ON b.stage_order = a.stage_order + 1)"""
+
+FUNNEL_DROPOFFS_SQL = f"""WITH {DROPOFFS_SQL}
+SELECT *, CASE WHEN dropoff_pct < 0 THEN 'reactivation' ELSE 'drop-off' END AS label
+FROM drops"""
+
+CART_ABANDONERS_SQL = """SELECT user_id FROM user_events WHERE user_id IS NOT NULL
+GROUP BY user_id
+HAVING bool_or(event_type = 'add_to_cart') AND NOT bool_or(event_type = 'purchase')"""
+
+USER_PRODUCT_SUMMARY_SQL = f"""WITH {PAIR_TIERS_SQL}
+SELECT user_id, name, email, phone, product_id, product_name, cost_price, selling_price,
+       category, view_count, cart_count, checkout_count, purchase_count FROM summary"""
+
+TOP_ABANDONED_PRODUCTS_SQL = """WITH pairs AS (
+  SELECT user_id, product_id FROM user_events
+  WHERE user_id IS NOT NULL AND product_id IS NOT NULL
+  GROUP BY user_id, product_id
+  HAVING bool_or(event_type = 'add_to_cart') AND NOT bool_or(event_type = 'purchase')),
+named AS (SELECT p.name AS product, count(DISTINCT a.user_id) AS users
+          FROM pairs a JOIN products p ON p.product_id = a.product_id GROUP BY p.name)
+SELECT CAST(row_number() OVER (ORDER BY users DESC, product) AS INTEGER) AS rank,
+       product, users FROM named ORDER BY users DESC, product LIMIT 5"""
+
+DAILY_FUNNEL_STAGE_COUNTS_SQL = f"""WITH {STAGES_SQL},
+days AS (SELECT DISTINCT CAST(timezone('UTC', "timestamp") AS DATE) AS day FROM user_events),
+reach AS (SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, event_type,
+                 count(DISTINCT user_id) AS users
+          FROM user_events WHERE user_id IS NOT NULL GROUP BY ALL)
+SELECT d.day, s.stage, CAST(s.stage_order AS INTEGER) AS stage_order,
+       CAST(coalesce(r.users, 0) AS BIGINT) AS users
+FROM days d CROSS JOIN stages s
+LEFT JOIN reach r ON r.day = d.day AND r.event_type = s.stage"""
+
+TIER_COLUMNS_SQL = ("user_id, product_id, view_count, cart_count, checkout_count, "
+                    "purchase_count, intent_tier")
+
+INTENT_TIERS_SQL = f"WITH {PAIR_TIERS_SQL} SELECT {TIER_COLUMNS_SQL} FROM tiers"
+
+ACTIONABLE_PAIRS_SQL = (f"WITH {PAIR_TIERS_SQL} SELECT {TIER_COLUMNS_SQL} FROM tiers "
+                        "WHERE intent_tier <> 'Converted'")
+
+TIER_NAMES_SQL = """tier_names AS (SELECT * FROM (VALUES ('Very High Intent'), ('High Intent'),
+  ('Low Intent'), ('Converted')) t(intent_tier))"""
+
+INTENT_TIER_COUNTS_SQL = f"""WITH {PAIR_TIERS_SQL}, {TIER_NAMES_SQL}
+SELECT n.intent_tier, CAST(count(t.user_id) AS BIGINT) AS pairs
+FROM tier_names n LEFT JOIN tiers t ON t.intent_tier = n.intent_tier GROUP BY n.intent_tier"""
+
+USER_TIERS_SQL = f"""{UNIQUE_EVENTS_SQL}, {TIER_NAMES_SQL},
+per_user AS (
+  SELECT user_id,
+         count(*) FILTER (WHERE event_type = 'product_view') AS views,
+         count(*) FILTER (WHERE event_type = 'add_to_cart') AS carts,
+         count(*) FILTER (WHERE event_type = 'checkout_started') AS checkouts,
+         count(*) FILTER (WHERE event_type = 'purchase') AS purchases
+  FROM ev WHERE user_id IS NOT NULL GROUP BY user_id),
+labelled AS (
+  SELECT CASE WHEN purchases > 0 THEN 'Converted'
+              WHEN views >= 10 AND carts >= 1 AND checkouts >= 1 THEN 'Very High Intent'
+              WHEN views >= 5 AND carts >= 1 THEN 'High Intent'
+              ELSE 'Low Intent' END AS intent_tier FROM per_user),
+seg AS (SELECT n.intent_tier, CAST(count(l.intent_tier) AS BIGINT) AS users
+        FROM tier_names n LEFT JOIN labelled l ON l.intent_tier = n.intent_tier
+        GROUP BY n.intent_tier)"""
+
+USER_SEGMENT_COUNTS_SQL = f"WITH {USER_TIERS_SQL} SELECT * FROM seg"
+
+USER_SEGMENT_SHARES_SQL = f"""WITH {USER_TIERS_SQL}
+SELECT intent_tier, users,
+       CAST(CASE WHEN sum(users) OVER () > 0
+                 THEN floor(users / sum(users) OVER () * 100.0::DOUBLE + 0.5::DOUBLE)
+                 ELSE 0 END AS BIGINT) AS share_pct
+FROM seg"""
+

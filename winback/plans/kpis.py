@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from winback.operators import kpis as k
 from winback.operators.ledger import offer_repeat_counts
-from winback.plans.common import tables
+from winback.plans.common import (DISCOUNT_BUCKET_SQL, KPI_INPUTS_SQL, LEDGER_SQL,
+                                   LEDGER_TOTALS_SQL, UNIQUE_EVENTS_SQL, sql_round, tables)
 
 
 def core_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,3 +72,112 @@ def health_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def executive_briefing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     return k.executive_briefing(t.user_events, t.sent_offers)
+
+
+# Reference SQL (DuckDB) for the jobs above; see ``winback.plans.common``.
+
+CORE_KPIS_SQL = f"""WITH {KPI_INPUTS_SQL}
+SELECT revenue, total_users, purchasers, carters, abandoners, cvr, abandonment_rate,
+       {sql_round("100.0::DOUBLE - abandonment_rate")} AS retention_rate FROM k"""
+
+CORE_KPIS_BY_DAY_SQL = f"""WITH ev AS (
+  SELECT DISTINCT *, CAST(timezone('UTC', "timestamp") AS DATE) AS day FROM user_events),
+flags AS (
+  SELECT day, user_id, bool_or(event_type = 'add_to_cart') AS carted,
+         bool_or(event_type = 'purchase') AS purchased
+  FROM ev WHERE user_id IS NOT NULL GROUP BY day, user_id),
+u AS (
+  SELECT day, count(*) AS total_users, count(*) FILTER (WHERE purchased) AS purchasers,
+         count(*) FILTER (WHERE carted) AS carters,
+         count(*) FILTER (WHERE carted AND NOT purchased) AS abandoners
+  FROM flags GROUP BY day),
+m AS (
+  SELECT day, coalesce(CAST(sum(product_price) FILTER (WHERE event_type = 'purchase')
+                            AS DOUBLE), 0.0::DOUBLE) AS revenue
+  FROM ev GROUP BY day)
+SELECT m.day, m.revenue, coalesce(u.total_users, 0) AS total_users,
+       coalesce(u.purchasers, 0) AS purchasers, coalesce(u.carters, 0) AS carters,
+       coalesce(u.abandoners, 0) AS abandoners,
+       CASE WHEN u.total_users > 0
+            THEN {sql_round("u.purchasers / u.total_users * 100.0::DOUBLE")}
+            ELSE 0.0::DOUBLE END AS cvr,
+       CASE WHEN u.carters > 0 THEN {sql_round("u.abandoners / u.carters * 100.0::DOUBLE")}
+            ELSE 0.0::DOUBLE END AS abandonment_rate
+FROM m LEFT JOIN u ON u.day = m.day"""
+
+CHANNEL_TOTALS_SQL = f"WITH {LEDGER_TOTALS_SQL} SELECT * FROM lt"
+
+CHANNEL_COSTS_SQL = f"""WITH {LEDGER_SQL},
+c AS (SELECT * FROM (VALUES ('email', 0.001::DOUBLE), ('sms', 0.01::DOUBLE),
+                            ('whatsapp', 0.02::DOUBLE)) t(channel, unit_cost))
+SELECT c.channel, count(l.offer_id) AS volume, c.unit_cost,
+       count(l.offer_id) * c.unit_cost AS cost
+FROM c LEFT JOIN led l ON l.channel = c.channel GROUP BY c.channel, c.unit_cost"""
+
+CHANNEL_TOTALS_BY_DAY_SQL = f"""WITH {LEDGER_SQL}
+SELECT CAST(timezone('UTC', sent_at) AS DATE) AS day, channel, count(*) AS sent,
+       count(*) FILTER (WHERE converted) AS conversions,
+       count(*) * CASE channel WHEN 'email' THEN 0.001::DOUBLE WHEN 'sms' THEN 0.01::DOUBLE
+                               WHEN 'whatsapp' THEN 0.02::DOUBLE ELSE 0.0::DOUBLE END AS cost
+FROM led GROUP BY 1, 2"""
+
+CAMPAIGN_ROAS_SQL = f"""WITH {KPI_INPUTS_SQL}, {LEDGER_TOTALS_SQL}
+SELECT k.revenue, {sql_round("cost.cost", 4)} AS notification_cost,
+       CASE WHEN cost.cost > 0 THEN {sql_round("k.revenue / cost.cost")}
+            ELSE 0.0::DOUBLE END AS roas
+FROM k, cost"""
+
+OFFER_PERFORMANCE_SQL = f"""WITH {LEDGER_SQL}
+SELECT {DISCOUNT_BUCKET_SQL} AS discount_tier, count(*) AS messages_sent,
+       count(*) FILTER (WHERE converted) AS conversions,
+       {sql_round("count(*) FILTER (WHERE converted) / count(*) * 100.0::DOUBLE")}
+         AS conversion_rate
+FROM led GROUP BY 1"""
+
+OFFER_PERFORMANCE_BY_CHANNEL_SQL = f"""WITH {LEDGER_SQL}
+SELECT channel, {DISCOUNT_BUCKET_SQL} AS discount_tier, count(*) AS messages_sent,
+       count(*) FILTER (WHERE converted) AS conversions,
+       {sql_round("count(*) FILTER (WHERE converted) / count(*) * 100.0::DOUBLE")}
+         AS conversion_rate
+FROM led GROUP BY 1, 2"""
+
+OFFER_REPEAT_COUNTS_SQL = f"""WITH {LEDGER_SQL}
+SELECT user_id, product_id,
+       count(DISTINCT CAST(timezone('UTC', sent_at) AS DATE)) AS runs,
+       count(*) AS messages, min(sent_at) AS first_sent, max(sent_at) AS last_sent,
+       bool_or(converted) AS converted
+FROM led GROUP BY user_id, product_id"""
+
+REVENUE_BY_CATEGORY_SQL = f"""WITH {UNIQUE_EVENTS_SQL},
+c AS (SELECT product_category AS category, sum(product_price) AS revenue
+      FROM ev WHERE event_type = 'purchase' GROUP BY product_category)
+SELECT category, {sql_round("coalesce(CAST(revenue AS DOUBLE), 0.0::DOUBLE)")} AS revenue,
+       {sql_round("coalesce(CAST(sum(revenue) OVER () AS DOUBLE), 0.0::DOUBLE)")}
+         AS total_revenue
+FROM c ORDER BY revenue DESC"""
+
+REVENUE_TARGET_SQL = f"""WITH {KPI_INPUTS_SQL}
+SELECT revenue, 50000.0::DOUBLE AS target,
+       {sql_round("revenue / 50000.0::DOUBLE * 100.0::DOUBLE")} AS achievement_pct,
+       {sql_round("revenue - 50000.0::DOUBLE")} AS gap FROM k"""
+
+RISK_SQL = f"""{KPI_INPUTS_SQL},
+r AS (
+  SELECT abandoners, CASE WHEN cart_n > 0 THEN CAST(cart_sum AS DOUBLE) / cart_n
+                          ELSE 0.0::DOUBLE END AS avg_cart_price FROM k),
+r2 AS (SELECT *, {sql_round("abandoners * avg_cart_price")} AS revenue_at_risk FROM r)"""
+
+REVENUE_AT_RISK_SQL = f"""WITH {RISK_SQL}
+SELECT abandoners, avg_cart_price, revenue_at_risk,
+       {sql_round("revenue_at_risk * 0.30::DOUBLE")} AS recovery_low,
+       {sql_round("revenue_at_risk * 0.50::DOUBLE")} AS recovery_high FROM r2"""
+
+HEALTH_SCORE_SQL = f"""WITH {KPI_INPUTS_SQL},
+h AS (SELECT {sql_round("100.0::DOUBLE - abandonment_rate")} AS retention_rate,
+             {sql_round("revenue / 50000.0::DOUBLE * 100.0::DOUBLE")} AS achievement_pct
+      FROM k),
+s AS (SELECT *, CAST(floor(0.6::DOUBLE * retention_rate
+                           + 0.4::DOUBLE * least(achievement_pct, 100.0::DOUBLE)
+                           + 0.5::DOUBLE) AS BIGINT) AS score FROM h)
+SELECT *, CASE WHEN score >= 90 THEN 'Excellent Health' WHEN score < 75 THEN 'Risk Detected'
+               ELSE 'Good Health' END AS status FROM s"""

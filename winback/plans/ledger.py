@@ -116,3 +116,36 @@ def setup_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     store = TableStore(spark, work_dir(spark, "setup_tables"))
     return store.setup(t.users, t.products, t.user_events)
+
+
+# Reference SQL (DuckDB) for the jobs above; see ``winback.plans.common``.
+
+PENDING_OFFERS_SQL = """SELECT DISTINCT offer_id, user_id, product_id FROM sent_offers
+WHERE NOT converted"""
+
+APPLIED_LEDGER_SQL = """led AS (SELECT DISTINCT * FROM sent_offers),
+first_seen AS (SELECT offer_id, min(converted_at) AS first_at FROM conversions
+               WHERE converted_at IS NOT NULL GROUP BY offer_id),
+applied AS (
+  SELECT l.offer_id, l.user_id, l.product_id, l.discount_applied, l.message_type, l.channel,
+         l.message_text, l.sent_at,
+         l.converted OR (NOT l.converted AND f.first_at IS NOT NULL) AS converted,
+         CASE WHEN NOT l.converted AND f.first_at IS NOT NULL THEN f.first_at
+              ELSE l.conversion_timestamp END AS conversion_timestamp,
+         NOT l.converted AND f.first_at IS NOT NULL AS newly
+  FROM led l LEFT JOIN first_seen f ON f.offer_id = l.offer_id)"""
+
+APPLY_CONVERSIONS_SQL = f"""WITH {APPLIED_LEDGER_SQL}
+SELECT offer_id, user_id, product_id, discount_applied, message_type, channel, message_text,
+       sent_at, converted, conversion_timestamp FROM applied"""
+
+RECORD_CONVERSIONS_SQL = f"""WITH {APPLIED_LEDGER_SQL}
+SELECT (SELECT count(DISTINCT offer_id) FROM led WHERE NOT converted) AS pending_before,
+       (SELECT count(*) FROM applied WHERE newly) AS converted_now,
+       (SELECT count(*) FROM applied a JOIN products p ON p.product_id = a.product_id
+        WHERE a.newly) AS events_added"""
+
+SETUP_TABLES_SQL = """SELECT 'users' AS table_name, count(*) AS row_count FROM users
+UNION ALL SELECT 'products', count(*) FROM products
+UNION ALL SELECT 'user_events', count(*) FROM user_events
+UNION ALL SELECT 'sent_offers', 0"""

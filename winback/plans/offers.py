@@ -9,7 +9,7 @@ from winback.operators import messages as msg
 from winback.operators import offers as of
 from winback.operators.intent import intent_tiers
 from winback.operators.ledger import ledger_rows
-from winback.plans.common import DEFAULT_RUN_TS, tables, tiered_summary
+from winback.plans.common import DEFAULT_RUN_TS, PAIR_TIERS_SQL, tables, tiered_summary
 from winback.policy import DEFAULT_POLICY, Policy
 
 
@@ -75,3 +75,47 @@ def run_summary(offers: DataFrame) -> DataFrame:
 
 def run_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_summary(offers_for(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the jobs above; see ``winback.plans.common``.
+
+PURCHASE_PROBABILITY_SQL = f"""WITH {PAIR_TIERS_SQL}
+SELECT user_id, product_id, intent_tier, probability AS purchase_probability FROM raw"""
+
+DISCOUNT_TIER_SQL = f"""WITH {PAIR_TIERS_SQL}
+SELECT user_id, product_id, probability AS purchase_probability, raw0 AS raw_discount_pct
+FROM raw"""
+
+LIST_MARGIN_SQL = """SELECT product_id,
+  CASE WHEN CAST(selling_price AS DOUBLE) > 0
+       THEN ((CAST(selling_price AS DOUBLE) - CAST(cost_price AS DOUBLE))
+             / CAST(selling_price AS DOUBLE)) * 100.0::DOUBLE
+       ELSE 0.0::DOUBLE END AS margin_pct
+FROM products"""
+
+POST_DISCOUNT_MARGIN_SQL = """WITH d AS (
+  SELECT p.product_id, t.discount_pct,
+         CAST(p.selling_price AS DOUBLE) * (1.0::DOUBLE - t.discount_pct / 100.0::DOUBLE) AS d,
+         CAST(p.cost_price AS DOUBLE) AS cost
+  FROM products p, (VALUES (5.0::DOUBLE), (10.0::DOUBLE), (15.0::DOUBLE)) t(discount_pct))
+SELECT product_id, discount_pct,
+       CASE WHEN d > 0 THEN ((d - cost) / d) * 100.0::DOUBLE ELSE 0.0::DOUBLE END AS margin_pct
+FROM d"""
+
+DECISION_COLUMNS_SQL = ("user_id, product_id, intent_tier, purchase_probability, "
+                        "raw_discount_pct, final_discount_pct, message_type, original_margin, "
+                        "post_discount_margin")
+
+OFFER_DECISIONS_SQL = f"WITH {PAIR_TIERS_SQL} SELECT {DECISION_COLUMNS_SQL} FROM decisions"
+
+ACTIONABLE_OFFERS_SQL = f"""WITH {PAIR_TIERS_SQL}
+SELECT user_id, product_id, name, email, phone, product_name, category, selling_price,
+       intent_tier, purchase_probability, raw_discount_pct, final_discount_pct, message_type,
+       original_margin, post_discount_margin
+FROM decisions WHERE message_type <> 'skip'"""
+
+RUN_SUMMARY_SQL = f"""WITH {PAIR_TIERS_SQL}
+SELECT count(*) AS offers, count(DISTINCT user_id) AS users_reached,
+       count(*) FILTER (WHERE message_type = 'discount') AS discounts,
+       count(*) FILTER (WHERE message_type = 'nudge') AS nudges
+FROM decisions WHERE message_type <> 'skip'"""

@@ -44,3 +44,54 @@ def validate_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_clean_events(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(USER_EVENTS).parquet(f"{out_dir}/clean_events")
+
+
+# Reference SQL (DuckDB) for the jobs above; see ``winback.plans.common``.
+
+READ_TABLES_SQL = """SELECT 'users' AS table_name, count(*) AS row_count FROM users
+UNION ALL SELECT 'products', count(*) FROM products
+UNION ALL SELECT 'user_events', count(*) FROM user_events
+UNION ALL SELECT 'sent_offers', count(*) FROM sent_offers
+UNION ALL SELECT 'conversions', count(*) FROM conversions"""
+
+
+def _not_null_sql(table: str, cols: tuple) -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT '{table}' AS table_name, 'not_null' AS rule, '{c}' AS column_name, "
+        f'count(*) FILTER (WHERE "{c}" IS NULL) AS violations FROM {table}' for c in cols)
+
+
+def _constraint_sql() -> str:
+    from winback.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED_COLUMNS
+    parts = [_not_null_sql(t, cols) for t, cols in REQUIRED_COLUMNS.items()]
+    parts += [f"SELECT '{t}', 'duplicate_key', '{k}', count({k}) - count(DISTINCT {k}) "
+              f"FROM {t}" for t, k in PRIMARY_KEYS.items()]
+    parts += [f"SELECT '{c}', 'orphan', '{col}', count(*) FROM {c} "
+              f"WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {pk} FROM {p} "
+              f"WHERE {pk} IS NOT NULL)" for c, col, p, pk in FOREIGN_KEYS]
+    return "\nUNION ALL ".join(parts)
+
+
+CONSTRAINT_VIOLATIONS_SQL = _constraint_sql()
+
+VALIDATE_EVENTS_SQL = """WITH ev AS (SELECT DISTINCT * FROM user_events),
+r AS (
+  SELECT event_id, user_id, product_id, event_type, "timestamp",
+         unnest([
+           CASE WHEN user_id IS NULL THEN 'null_user' END,
+           CASE WHEN product_id IS NULL THEN 'null_product' END,
+           CASE WHEN product_price IS NULL THEN 'null_price' END,
+           CASE WHEN product_category IS NULL THEN 'null_category' END,
+           CASE WHEN session_id IS NULL THEN 'null_session' END,
+           CASE WHEN event_type NOT IN ('product_view', 'add_to_cart', 'remove_from_cart',
+                                        'checkout_started', 'purchase') THEN 'bad_type' END,
+           CASE WHEN user_id IS NOT NULL
+                 AND user_id NOT IN (SELECT user_id FROM users WHERE user_id IS NOT NULL)
+                THEN 'unknown_user' END,
+           CASE WHEN product_id IS NOT NULL
+                 AND product_id NOT IN (SELECT product_id FROM products
+                                        WHERE product_id IS NOT NULL)
+                THEN 'unknown_product' END]) AS rule
+  FROM ev)
+SELECT event_id, rule, user_id, product_id, event_type, "timestamp" FROM r
+WHERE rule IS NOT NULL"""

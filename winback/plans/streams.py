@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from winback.plans.common import tables
+from winback.plans.common import PAIR_TIERS_SQL, tables
+from winback.plans.funnel import FUNNEL_STAGE_COUNTS_SQL
+from winback.plans.kpis import CORE_KPIS_SQL
+from winback.plans.ledger import APPLY_CONVERSIONS_SQL
 from winback.session import work_dir
 from winback.streaming import conversions, funnel, ingest, offers
 from winback.streaming.common import read_stream, run_until_caught_up
@@ -55,3 +58,14 @@ def stream_conversion_updates_job(spark: SparkSession, tables_dir: str) -> DataF
     run_until_caught_up(conversions.start_conversion_updates(
         stream, t.sent_offers, folder, f"{folder}/checkpoint"))
     return conversions.read_current_ledger(spark, t.sent_offers, folder)
+
+
+# Reference SQL (DuckDB): each stream, once caught up, equals its batch job.
+
+STREAM_INGEST_EVENTS_SQL = "SELECT DISTINCT * FROM user_events"
+STREAM_FUNNEL_COUNTS_SQL = FUNNEL_STAGE_COUNTS_SQL
+STREAM_CORE_KPIS_SQL = CORE_KPIS_SQL
+STREAM_CONVERSION_UPDATES_SQL = APPLY_CONVERSIONS_SQL
+INCREMENTAL_OFFERS_SQL = f"""WITH {PAIR_TIERS_SQL}
+SELECT user_id, product_id, intent_tier, purchase_probability, final_discount_pct, message_type
+FROM decisions WHERE message_type <> 'skip'"""
