@@ -1,9 +1,12 @@
 """Event-level helpers: de-duplication and exact type tests.
 
-Redelivered copies of an event share its ``event_id`` and every value, so
-``dropDuplicates(["event_id"])`` over just the needed columns removes them
-with one hash shuffle on the (evenly spread) event id.  Jobs that only ask
-"did this user ever do X" skip it: a copy cannot change a distinct set.
+Redelivered copies of an event share its ``event_id`` and every value, so a
+``distinct()`` over ``event_id`` and just the needed columns removes them:
+a hash aggregate that drops copies map-side before one shuffle keyed by the
+(evenly spread) event id.  (``dropDuplicates(["event_id"])`` would give the
+same rows but keeps ``first()`` of every other column, which Spark can only
+run as a sort-based aggregate.)  Jobs that only ask "did this user ever do
+X" skip de-duplication: a copy cannot change a distinct set.
 """
 
 from __future__ import annotations
@@ -27,9 +30,9 @@ def is_type(event_type: str) -> Column:
 
 
 def unique_events(events: DataFrame, *cols: str) -> DataFrame:
-    """``event_id`` plus ``cols``, one row per event id."""
+    """``event_id`` plus ``cols``, one row per event id (copies are identical)."""
     wanted = ["event_id"] + [c for c in cols if c != "event_id"]
-    return events.select(*wanted).dropDuplicates(["event_id"])
+    return events.select(*wanted).distinct()
 
 
 MICROS_PER_DAY = 86_400_000_000

@@ -125,15 +125,16 @@ def multi_run_ledger_rows(offers: DataFrame, text_col: str = "message",
 
 
 def unique_ledger(ledger: DataFrame) -> DataFrame:
-    """One row per offer id (retried appends wrote identical copies)."""
-    return ledger.dropDuplicates(["offer_id"])
+    """One row per offer id: retried appends wrote identical copies, so a
+    hash ``distinct`` removes them (map-side first)."""
+    return ledger.distinct()
 
 
 def pending_offers(ledger: DataFrame) -> DataFrame:
     """Unconverted ledger rows: ``offer_id, user_id, product_id``."""
     return (ledger.where(~F.col("converted"))
             .select("offer_id", "user_id", "product_id")
-            .dropDuplicates(["offer_id"]))
+            .distinct())
 
 
 def earliest_conversions(conversions: DataFrame) -> DataFrame:

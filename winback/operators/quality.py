@@ -74,7 +74,7 @@ def _known(df: DataFrame, key: str, flag: str) -> DataFrame:
 
 def flag_events(events: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """One row per event id with an array of the rules it breaks."""
-    unique = events.dropDuplicates(["event_id"])
+    unique = events.distinct()  # copies of an event id are identical rows
     joined = (unique.join(_known(users, "user_id", "__user_known"), "user_id", "left")
               .join(_known(products, "product_id", "__product_known"), "product_id", "left"))
     rules: list[tuple[str, Column]] = [
