@@ -176,3 +176,60 @@ def approx_funnel_stage_counts(events: DataFrame, policy: Policy = DEFAULT_POLIC
             .agg(*[F.approx_count_distinct(F.when(is_type(s), F.col("user_id")), rsd)
                    .alias(_stage_col(i)) for i, s in enumerate(stages)]))
     return stage_counts_from_wide(wide, policy).orderBy("stage_order")
+
+
+class FunnelAnalysis:
+    """Stage counts, drop-offs, abandoners and the pair summary from one read.
+
+    Events are read and de-duplicated once into a per (user, product)
+    aggregate that keeps events without a product; that aggregate is
+    checkpointed (written to the shared checkpoint folder), and all four
+    results are derived from it without touching the events again.
+    """
+
+    def __init__(self, events: DataFrame, users: DataFrame, products: DataFrame,
+                 policy: Policy = DEFAULT_POLICY):
+        self.policy = policy
+        stages = list(policy.stages)
+        per_pair = (unique_events(events, "user_id", "product_id", "event_type")
+                    .where(F.col("user_id").isNotNull())
+                    .groupBy("user_id", "product_id")
+                    .agg(*[F.count_if(is_type(s)).alias(_stage_col(i))
+                           for i, s in enumerate(stages)]))
+        self.per_pair = per_pair.checkpoint()
+        self.users = users
+        self.products = products
+
+    def _per_user(self) -> DataFrame:
+        n = len(self.policy.stages)
+        return self.per_pair.groupBy("user_id").agg(
+            *[F.sum(_stage_col(i)).alias(_stage_col(i)) for i in range(n)])
+
+    def wide(self) -> DataFrame:
+        n = len(self.policy.stages)
+        return self._per_user().agg(*[F.count_if(F.col(_stage_col(i)) > 0).alias(_stage_col(i))
+                                      for i in range(n)])
+
+    def stage_counts(self) -> DataFrame:
+        return stage_counts_from_wide(self.wide(), self.policy).orderBy("stage_order")
+
+    def dropoffs(self) -> DataFrame:
+        return dropoffs_from_wide(self.wide(), self.policy)
+
+    def cart_abandoners(self) -> DataFrame:
+        cart = _stage_col(self.policy.stages.index(CART))
+        purchase = _stage_col(self.policy.stages.index(PURCHASE))
+        return (self._per_user().where((F.col(cart) > 0) & (F.col(purchase) == 0))
+                .select("user_id"))
+
+    def pair_summary(self) -> DataFrame:
+        cols = {VIEW: "view_count", CART: "cart_count", CHECKOUT: "checkout_count",
+                PURCHASE: "purchase_count"}
+        counts = self.per_pair.where(F.col("product_id").isNotNull()).select(
+            "user_id", "product_id",
+            *[F.col(_stage_col(self.policy.stages.index(t))).alias(c) for t, c in cols.items()])
+        people = self.users.select("user_id", "name", "email", "phone")
+        catalogue = self.products.select("product_id", F.col("name").alias("product_name"),
+                                         "cost_price", "selling_price", "category")
+        return (counts.join(people, "user_id").join(catalogue, "product_id")
+                .select(*PAIR_SUMMARY_COLUMNS))

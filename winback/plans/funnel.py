@@ -57,6 +57,26 @@ def user_segment_shares_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return intent.user_segment_shares(tables(spark, tables_dir).user_events)
 
 
+def funnel_analysis(spark: SparkSession, tables_dir: str,
+                    out_dir: str | None = None) -> fn.FunnelAnalysis:
+    """The whole funnel job; writes the three side outputs when ``out_dir`` is given."""
+    from winback.session import checkpoint_root
+    checkpoint_root(spark)
+    t = tables(spark, tables_dir)
+    analysis = fn.FunnelAnalysis(t.user_events, t.users, t.products)
+    if out_dir:
+        analysis.stage_counts().write.mode("overwrite").parquet(f"{out_dir}/stage_counts")
+        analysis.dropoffs().write.mode("overwrite").parquet(f"{out_dir}/dropoffs")
+        analysis.cart_abandoners().write.mode("overwrite").parquet(f"{out_dir}/cart_abandoners")
+    return analysis
+
+
+def funnel_analysis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pair summary of the one-pass funnel job; its side outputs are written alongside."""
+    from winback.session import work_dir
+    return funnel_analysis(spark, tables_dir, work_dir(spark, "funnel_analysis")).pair_summary()
+
+
 def approx_funnel_stage_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fn.approx_funnel_stage_counts(tables(spark, tables_dir).user_events)
 
@@ -156,3 +176,5 @@ SELECT intent_tier, users,
                  ELSE 0 END AS BIGINT) AS share_pct
 FROM seg"""
 
+
+FUNNEL_ANALYSIS_SQL = USER_PRODUCT_SUMMARY_SQL

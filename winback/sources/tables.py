@@ -8,8 +8,6 @@ exported by either SQL dialect of the shop's database load the same way.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,24 +53,32 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The shop's five stored tables as typed DataFrames."""
+    """The shop's five stored tables as typed DataFrames, read on first use."""
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+        self._spark, self._root, self._fmt = spark, root, fmt
+        self._frames: dict[str, DataFrame] = {}
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            self._frames[name] = read_table(self._spark, table_path(self._root, name, self._fmt),
+                                            name, self._fmt)
+        return self._frames[name]
 
-    users: DataFrame
-    products: DataFrame
-    user_events: DataFrame
-    sent_offers: DataFrame
-    conversions: DataFrame
+    users = property(lambda self: self._get("users"))
+    products = property(lambda self: self._get("products"))
+    user_events = property(lambda self: self._get("user_events"))
+    sent_offers = property(lambda self: self._get("sent_offers"))
+    conversions = property(lambda self: self._get("conversions"))
 
     def as_dict(self) -> dict:
-        return {name: getattr(self, name) for name in TABLE_NAMES}
+        return {name: self._get(name) for name in TABLE_NAMES}
 
 
 def load_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> Tables:
-    """Read the five tables stored as ``<root>/<name>.<fmt>``."""
-    return Tables(**{name: read_table(spark, table_path(root, name, fmt), name, fmt)
-                     for name in TABLE_NAMES})
+    """The five tables stored as ``<root>/<name>.<fmt>``."""
+    return Tables(spark, root, fmt)
 
 
 def register_views(tables: Tables) -> None:
