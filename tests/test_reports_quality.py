@@ -86,3 +86,35 @@ def test_backfill_matches_brute_force(spark, small_dir):
                            F.count_if(F.col("message_type") == "discount"),
                            F.count_if(F.col("message_type") == "nudge")).first()
         assert summary[day] == tuple(brute)
+
+
+def test_shop_summary_equals_single_purpose_operators(spark, odd_dir):
+    from winback.operators import funnel as fn
+    from winback.operators import kpis as k
+    from winback.operators.intent import user_segment_counts
+    from winback.operators.shop import ShopSummary
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    events = tables(spark, odd_dir).user_events
+    shop = ShopSummary(events)
+    assert rows(fn.stage_counts_from_wide(shop.funnel_wide())) == rows(
+        fn.funnel_stage_counts(events))
+    assert rows(shop.segment_counts()) == rows(user_segment_counts(events))
+    assert rows(shop.kpi_inputs()) == rows(k.kpi_inputs(events))
+    assert rows(shop.revenue_by_category()) == rows(k.revenue_by_category(events))
+
+
+def test_dashboard_document_is_one_nested_row(spark, small_dir):
+    t = tables(spark, small_dir)
+    doc = reports.dashboard_document(t.user_events, t.users, t.products, t.sent_offers,
+                                     dt.datetime(2026, 12, 1, 9)).collect()
+    assert len(doc) == 1
+    row = doc[0]
+    assert [s.stage for s in row.funnel] == ["product_view", "add_to_cart", "checkout_started",
+                                             "purchase"]
+    assert len(row.dropoffs) == 3 and len(row.executive_briefing) == 4
+    assert set(row.segments) == {"Very High Intent", "High Intent", "Low Intent", "Converted"}
+    assert len(row.top_abandoned_products) <= 5
+    assert row.kpis.total_offers_sent == t.sent_offers.distinct().count()

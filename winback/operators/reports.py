@@ -39,9 +39,10 @@ FUNNEL_FILE_SCHEMA = T.StructType([
     T.StructField("dropoff_to_next_pct", T.DoubleType())])
 
 
-def funnel_summary_rows(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def funnel_summary_rows(events: DataFrame, policy: Policy = DEFAULT_POLICY,
+                        wide: DataFrame | None = None) -> DataFrame:
     """Stage, users and the drop-off to the next stage (null for the last)."""
-    wide = fn.funnel_wide(events, policy)
+    wide = fn.funnel_wide(events, policy) if wide is None else wide
     stages = fn.stage_counts_from_wide(wide, policy)
     drops = fn.dropoffs_from_wide(wide, policy).select(
         F.col("from_stage").alias("stage"), F.col("dropoff_pct").alias("dropoff_to_next_pct"))
@@ -50,9 +51,10 @@ def funnel_summary_rows(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> D
             .orderBy("stage_order").select("stage", "users", "dropoff_to_next_pct"))
 
 
-def export_funnel_summary(spark: SparkSession, events: DataFrame, out_dir: str) -> DataFrame:
+def export_funnel_summary(spark: SparkSession, events: DataFrame, out_dir: str,
+                          wide: DataFrame | None = None) -> DataFrame:
     path = f"{out_dir}/funnel_summary.csv"
-    write_csv(funnel_summary_rows(events), path, single_file=True)
+    write_csv(funnel_summary_rows(events, wide=wide), path, single_file=True)
     return read_csv(spark, path, FUNNEL_FILE_SCHEMA)
 
 
@@ -99,9 +101,10 @@ KPI_FILE_SCHEMA = T.StructType([T.StructField("kpi", T.StringType()),
 
 
 def export_kpi_summary(spark: SparkSession, events: DataFrame, ledger: DataFrame,
-                       out_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+                       out_dir: str, policy: Policy = DEFAULT_POLICY,
+                       inputs: DataFrame | None = None) -> DataFrame:
     path = f"{out_dir}/kpi_summary.csv"
-    lines = kpis.kpi_summary_lines(events, ledger, policy).orderBy("row_order")
+    lines = kpis.kpi_summary_lines(events, ledger, policy, inputs).orderBy("row_order")
     write_csv(lines.select("kpi", "value"), path, single_file=True)
     order = F.create_map(*[x for i, name in enumerate(kpis.KPI_SUMMARY_ITEMS)
                            for x in (F.lit(name), F.lit(i + 1))])
@@ -114,14 +117,19 @@ def export_all(spark: SparkSession, events: DataFrame, tiered_summary: DataFrame
                ledger: DataFrame, out_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Write the four reports; the segments file is skipped with no pairs.
 
-    Returns ``file_name, data_rows`` for each file written.
+    Returns ``file_name, data_rows`` for each file written.  The funnel and
+    KPI figures share one ``ShopSummary`` (two reads of the events).
     """
-    written = [("funnel_summary.csv", export_funnel_summary(spark, events, out_dir))]
+    from winback.operators.shop import ShopSummary
+    shop = ShopSummary(events, policy)
+    written = [("funnel_summary.csv",
+                export_funnel_summary(spark, events, out_dir, wide=shop.funnel_wide()))]
     segments = export_segments(spark, tiered_summary, out_dir, skip_empty=True)
     if segments is not None:
         written.append(("segments.csv", segments))
     written.append(("offer_performance.csv", export_offer_performance(spark, ledger, out_dir)))
-    written.append(("kpi_summary.csv", export_kpi_summary(spark, events, ledger, out_dir, policy)))
+    written.append(("kpi_summary.csv", export_kpi_summary(spark, events, ledger, out_dir, policy,
+                                                          inputs=shop.kpi_inputs())))
     parts = [df.agg(F.count(F.lit(1)).alias("data_rows"))
              .select(F.lit(name).alias("file_name"), "data_rows") for name, df in written]
     out = parts[0]
@@ -135,12 +143,16 @@ def dashboard_document(events: DataFrame, users: DataFrame, products: DataFrame,
                        briefing: DataFrame | None = None) -> DataFrame:
     """The one-row nested dashboard document.
 
-    Every list in it has a size fixed by the policy (stages, tiers, top five,
-    four insights, discount buckets) except category revenue, which has one
-    entry per recorded category.
+    Figures come from a ``ShopSummary`` (two reads of the events), the
+    top-abandoned pass and the ledger; the KPI row is checkpointed because
+    both the ``kpis`` block and the briefing use it.  Every list has a size
+    fixed by the policy (stages, tiers, top five, four insights, discount
+    buckets) except category revenue, which has one entry per category.
     """
-    kpi_row = kpis.dashboard_kpis(events, ledger, policy)
-    wide = fn.funnel_wide(events, policy)
+    from winback.operators.shop import ShopSummary
+    shop = ShopSummary(events, policy)
+    kpi_row = kpis.dashboard_kpis(events, ledger, policy, inputs=shop.kpi_inputs()).checkpoint()
+    wide = shop.funnel_wide()
     funnel = fn.stage_counts_from_wide(wide, policy).agg(
         F.transform(F.sort_array(F.collect_list(F.struct("stage_order", "stage", "users"))),
                     lambda s: F.struct(s["stage"].alias("stage"), s["users"].alias("users")))
@@ -151,9 +163,9 @@ def dashboard_document(events: DataFrame, users: DataFrame, products: DataFrame,
     offer_perf = kpis.offer_performance(ledger).agg(
         F.sort_array(F.collect_list(F.struct("discount_tier", "messages_sent", "conversions",
                                              "conversion_rate"))).alias("offer_performance"))
-    segments = intent.user_segment_counts(events, policy).agg(
+    segments = shop.segment_counts().agg(
         F.map_from_entries(F.collect_list(F.struct("intent_tier", "users"))).alias("segments"))
-    categories = kpis.revenue_by_category(events).agg(
+    categories = shop.revenue_by_category().agg(
         F.transform(F.sort_array(F.collect_list(F.struct(
             (-F.col("revenue")).alias("k"), F.col("category"), F.col("revenue")))),
             lambda s: F.struct(s["category"].alias("category"), s["revenue"].alias("revenue")))
