@@ -95,7 +95,8 @@ def test_shop_summary_equals_single_purpose_operators(spark, odd_dir):
     from winback.operators.shop import ShopSummary
 
     def rows(df):
-        return sorted(tuple(r) for r in df.collect())
+        return sorted((tuple(r) for r in df.collect()),
+                      key=lambda t: tuple((x is None, str(x)) for x in t))
 
     events = tables(spark, odd_dir).user_events
     shop = ShopSummary(events)
