@@ -93,3 +93,24 @@ def test_record_conversions_rerun_adds_nothing(spark):
     assert second == {"pending_before": 1, "converted_now": 0, "events_added": 0}
     assert store.events().count() == 2
     assert store.current_ledger().where(F.col("converted")).count() == 2
+
+
+def test_run_campaign_rerun_gives_same_rows_and_ledger(spark, small_dir):
+    from winback.plans.campaign import run_campaign
+    from winback.plans.common import tables
+
+    t = tables(spark, small_dir)
+    store = TableStore.attached(spark, work_dir(spark, "test_campaign"), {
+        "users": t.users, "products": t.products, "user_events": t.user_events,
+        "sent_offers": t.sent_offers})
+    exports = f"{store.root}/exports"
+    first = sorted(tuple(r) for r in run_campaign(store, RUN, exports).collect())
+    ledger_first = sorted(tuple(r) for r in store.read("sent_offers").collect())
+    second = sorted(tuple(r) for r in run_campaign(store, RUN, exports).collect())
+    ledger_second = sorted(tuple(r) for r in store.read("sent_offers").collect())
+    assert first == second and ledger_first == ledger_second
+    run_rows = store.read("sent_offers").where(F.col("run_id") == lg.run_id(RUN))
+    assert run_rows.count() == 3 * len(first)
+    assert store.read("delivery_log").count() == 3 * len(first)
+    assert store.read("sent_offers").where(F.col("run_id") == "imported").count() == \
+        t.sent_offers.count()

@@ -89,11 +89,11 @@ def tiered_summary_from(events, users, products, policy: Policy = DEFAULT_POLICY
 
 
 def _store_with(spark: SparkSession, tables_dir: str, job: str) -> TableStore:
+    """A store over the given tables, read in place; runs append under its folder."""
     t = tables(spark, tables_dir)
-    store = TableStore(spark, work_dir(spark, job))
-    store.setup(t.users, t.products, t.user_events)
-    store.import_ledger(t.sent_offers)
-    return store
+    return TableStore.attached(spark, work_dir(spark, job), {
+        "users": t.users, "products": t.products, "user_events": t.user_events,
+        "sent_offers": t.sent_offers})
 
 
 def run_campaign_job(spark: SparkSession, tables_dir: str,

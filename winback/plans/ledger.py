@@ -43,8 +43,8 @@ def append_ledger_job(spark: SparkSession, tables_dir: str,
                       run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """The stored ledger after appending one run's rows at ``run_ts``."""
     t = tables(spark, tables_dir)
-    store = TableStore(spark, work_dir(spark, "append_ledger"))
-    store.import_ledger(t.sent_offers)
+    store = TableStore.attached(spark, work_dir(spark, "append_ledger"),
+                                {"sent_offers": t.sent_offers})
     append_run(store, ledger_rows(with_template(offers_for(spark, tables_dir)), run_ts), run_ts)
     return ledger_with_run_ts(store.read("sent_offers"))
 
@@ -105,10 +105,8 @@ def counts_frame(spark: SparkSession, counts: dict) -> DataFrame:
 def record_conversions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record the conversions table against a store holding the given ledger."""
     t = tables(spark, tables_dir)
-    store = TableStore(spark, work_dir(spark, "record_conversions"))
-    store.replace("products", t.products)
-    store.replace("user_events", t.user_events.withColumn("batch", F.lit("load")))
-    store.import_ledger(t.sent_offers)
+    store = TableStore.attached(spark, work_dir(spark, "record_conversions"), {
+        "products": t.products, "user_events": t.user_events, "sent_offers": t.sent_offers})
     return counts_frame(spark, record_conversions(store, t.conversions))
 
 
