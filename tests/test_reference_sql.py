@@ -42,6 +42,8 @@ CASES = {
     "offer_performance_by_channel": (kpis.offer_performance_by_channel_job,
                                      kpis.OFFER_PERFORMANCE_BY_CHANNEL_SQL),
     "offer_repeat_counts": (kpis.offer_repeat_counts_job, kpis.OFFER_REPEAT_COUNTS_SQL),
+    "offer_conversion_lag": (kpis.offer_conversion_lag_job, kpis.OFFER_CONVERSION_LAG_SQL),
+    "funnel_analysis": (funnel.funnel_analysis_job, funnel.FUNNEL_ANALYSIS_SQL),
     "revenue_by_category": (kpis.revenue_by_category_job, kpis.REVENUE_BY_CATEGORY_SQL),
     "revenue_at_risk": (kpis.revenue_at_risk_job, kpis.REVENUE_AT_RISK_SQL),
     "health_score": (kpis.health_score_job, kpis.HEALTH_SCORE_SQL),

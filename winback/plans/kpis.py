@@ -181,3 +181,18 @@ s AS (SELECT *, CAST(floor(0.6::DOUBLE * retention_rate
                            + 0.5::DOUBLE) AS BIGINT) AS score FROM h)
 SELECT *, CASE WHEN score >= 90 THEN 'Excellent Health' WHEN score < 75 THEN 'Risk Detected'
                ELSE 'Good Health' END AS status FROM s"""
+
+
+def offer_conversion_lag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return k.offer_conversion_lag(tables(spark, tables_dir).sent_offers)
+
+
+OFFER_CONVERSION_LAG_SQL = f"""WITH {LEDGER_SQL},
+s AS (SELECT channel, {DISCOUNT_BUCKET_SQL} AS discount_tier,
+             (epoch_us(conversion_timestamp) - epoch_us(sent_at)) / 3600000000.0::DOUBLE AS lag
+      FROM led WHERE converted AND conversion_timestamp IS NOT NULL)
+SELECT channel, discount_tier, count(*) AS conversions,
+       count(*) FILTER (WHERE lag <= 24) AS within_24h,
+       count(*) FILTER (WHERE lag < 0) AS before_send,
+       avg(lag) AS mean_hours, min(lag) AS min_hours, max(lag) AS max_hours
+FROM s GROUP BY 1, 2"""
