@@ -119,3 +119,17 @@ def test_dashboard_document_is_one_nested_row(spark, small_dir):
     assert set(row.segments) == {"Very High Intent", "High Intent", "Low Intent", "Converted"}
     assert len(row.top_abandoned_products) <= 5
     assert row.kpis.total_offers_sent == t.sent_offers.distinct().count()
+
+
+def test_validate_events_writes_clean_table_and_quarantine(spark, odd_dir):
+    from winback.plans.quality import read_clean_events, validate_events
+
+    t = tables(spark, odd_dir)
+    out = work_dir(spark, "test_validate")
+    bad = validate_events(spark, t.user_events, t.users, t.products, out)
+    clean = read_clean_events(spark, out)
+    bad_ids = {r.event_id for r in bad.select("event_id").distinct().collect()}
+    clean_ids = [r.event_id for r in clean.select("event_id").collect()]
+    assert len(clean_ids) == len(set(clean_ids))
+    assert not bad_ids & set(clean_ids)
+    assert len(bad_ids) + len(clean_ids) == t.user_events.select("event_id").distinct().count()

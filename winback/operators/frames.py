@@ -8,17 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def rows_from_literals(anchor: DataFrame, schema: str, rows: list[tuple]) -> DataFrame:
-    """A constant table of ``rows`` (for stage, tier or channel lists).
-
-    Built with ``inline`` on a one-row range, so it needs no driver-side
-    data and Catalyst folds it to a ``LocalRelation``.
-    """
-    names = [part.strip().split(" ")[0] for part in schema.split(",")]
-    structs = [F.struct(*[F.lit(v).alias(n) for v, n in zip(row, names)]) for row in rows]
-    return anchor.sparkSession.range(1).select(F.inline(F.array(*structs)))
-
-
 def unpivot_row(row: DataFrame, items: list[tuple[list, Column]], names: list[str],
                 keep: list[str] | None = None) -> DataFrame:
     """Turn a wide aggregate into one output row per item.

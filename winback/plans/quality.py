@@ -25,14 +25,21 @@ def constraint_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def validate_events(spark: SparkSession, events: DataFrame, users: DataFrame,
                     products: DataFrame, out_dir: str) -> DataFrame:
-    """Write the clean event table and the quarantine; return the quarantine.
+    """Write the checked events once, split by status; return the quarantine.
 
-    The flagged events are checkpointed once so both outputs come from one
-    pass over the events.
+    ``<out_dir>/checked/status=clean`` is the clean event table (each event
+    id once); the failing rows, usually few, are read back from
+    ``status=quarantined`` and written one row per broken rule to
+    ``<out_dir>/quarantine``.  One pass over the events, no extra copy.
     """
-    flagged = q.flag_events(events, users, products).checkpoint()
-    q.clean_events(flagged).write.mode("overwrite").parquet(f"{out_dir}/clean_events")
-    q.quarantine(flagged).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    from pyspark.sql import functions as F
+    flagged = q.flag_events(events, users, products)
+    status = F.when(F.size("broken_rules") == 0, F.lit("clean")).otherwise(F.lit("quarantined"))
+    (flagged.withColumn("status", status).write.mode("overwrite").partitionBy("status")
+     .parquet(f"{out_dir}/checked"))
+    checked = spark.read.parquet(f"{out_dir}/checked")
+    failing = checked.where(F.col("status") == "quarantined")
+    q.quarantine(failing).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/quarantine")
 
 
@@ -43,7 +50,8 @@ def validate_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_clean_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(USER_EVENTS).parquet(f"{out_dir}/clean_events")
+    """The clean event table written by ``validate_events``."""
+    return spark.read.schema(USER_EVENTS).parquet(f"{out_dir}/checked/status=clean")
 
 
 # Reference SQL (DuckDB) for the jobs above; see ``winback.plans.common``.
