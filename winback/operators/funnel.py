@@ -16,6 +16,7 @@ from winback.operators.events import (CART, CHECKOUT, PURCHASE, VIEW, is_type,
                                       unique_events)
 from winback.operators.frames import unpivot_row
 from winback.policy import DEFAULT_POLICY, Policy
+from winback.session import reliable_checkpoint
 
 
 def _stage_col(i: int) -> str:
@@ -196,7 +197,7 @@ class FunnelAnalysis:
                     .groupBy("user_id", "product_id")
                     .agg(*[F.count_if(is_type(s)).alias(_stage_col(i))
                            for i, s in enumerate(stages)]))
-        self.per_pair = per_pair.checkpoint()
+        self.per_pair = reliable_checkpoint(per_pair)
         self.users = users
         self.products = products
 

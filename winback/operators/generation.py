@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from winback.operators.kpis import BRIEFING_COLUMNS, briefing_from_kpis
 from winback.operators.messages import offer_prompts, template_text
 from winback.policy import DEFAULT_POLICY, Policy
+from winback.session import reliable_checkpoint
 
 
 def _completions(model_factory: Callable, key_cols: list[str], temperature: float,
@@ -99,10 +100,10 @@ def generated_briefings(kpis: DataFrame, context: DataFrame,
         return briefing_from_kpis(kpis).withColumn("source", F.lit("template"))
     # Fix the row ids and cut lineage before calling out, so the replies are
     # requested once and joined back to the rows that asked for them.
-    rows = kpis.withColumn("__row", F.monotonically_increasing_id()).checkpoint()
+    rows = reliable_checkpoint(kpis.withColumn("__row", F.monotonically_increasing_id()))
     prompts = briefing_prompt(rows, context)
-    texts = model_text(prompts, ["__row"], model_factory, temperature=0.4,
-                       max_tokens=1024).checkpoint()
+    texts = reliable_checkpoint(model_text(prompts, ["__row"], model_factory,
+                                           temperature=0.4, max_tokens=1024))
     unfenced = F.regexp_replace(F.regexp_replace(F.trim(F.col("model_text")),
                                                  r"^```(json)?\s*", ""), r"\s*```$", "")
     parsed = texts.select("__row", F.slice(F.from_json(unfenced, BRIEFING_SCHEMA), 1, 4)

@@ -17,6 +17,7 @@ from winback.operators import funnel as fn
 from winback.operators import intent, kpis
 from winback.operators.frames import combine_rows
 from winback.policy import DEFAULT_POLICY, Policy
+from winback.session import reliable_checkpoint
 
 CSV_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "multiLine": "true",
@@ -151,7 +152,8 @@ def dashboard_document(events: DataFrame, users: DataFrame, products: DataFrame,
     """
     from winback.operators.shop import ShopSummary
     shop = ShopSummary(events, policy)
-    kpi_row = kpis.dashboard_kpis(events, ledger, policy, inputs=shop.kpi_inputs()).checkpoint()
+    kpi_row = reliable_checkpoint(
+        kpis.dashboard_kpis(events, ledger, policy, inputs=shop.kpi_inputs()))
     wide = shop.funnel_wide()
     funnel = fn.stage_counts_from_wide(wide, policy).agg(
         F.transform(F.sort_array(F.collect_list(F.struct("stage_order", "stage", "users"))),

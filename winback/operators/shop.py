@@ -19,6 +19,7 @@ from winback.operators.frames import combine_rows
 from winback.operators.funnel import _stage_col
 from winback.operators.intent import INTENT_TIERS, tier_expr
 from winback.policy import DEFAULT_POLICY, Policy
+from winback.session import reliable_checkpoint
 
 
 class ShopSummary:
@@ -33,13 +34,13 @@ class ShopSummary:
                          F.count_if(is_type(PURCHASE)).alias("purchases"),
                          *[F.count_if(is_type(s)).alias(_stage_col(i))
                            for i, s in enumerate(policy.stages)]))
-        self.per_user = per_user.checkpoint()
+        self.per_user = reliable_checkpoint(per_user)
         money = (unique_events(events.where(F.col("event_type").isin(PURCHASE, CART)),
                                "event_type", "product_price", "product_category")
                  .groupBy("event_type", "product_category")
                  .agg(F.sum("product_price").alias("price_sum"),
                       F.count("product_price").alias("price_n")))
-        self.money = money.checkpoint()
+        self.money = reliable_checkpoint(money)
 
     def funnel_wide(self) -> DataFrame:
         return self.per_user.agg(*[F.count_if(F.col(_stage_col(i)) > 0).alias(_stage_col(i))

@@ -12,7 +12,7 @@ from winback.operators.ledger import (LEDGER_COLUMNS, RUN_SHIFT, ledger_rows, ru
                                       run_id)
 from winback.plans.common import DEFAULT_RUN_TS, tables
 from winback.plans.offers import offers_for, with_template
-from winback.session import checkpoint_root, work_dir
+from winback.session import reliable_checkpoint, work_dir
 from winback.sources.store import IMPORTED_RUN, TableStore
 
 
@@ -76,11 +76,10 @@ def record_conversions(store: TableStore, conversions: DataFrame) -> dict:
     replace their own partition.  A rerun after a stop rewrites the same
     partitions; a rerun after success finds nothing new.
     """
-    checkpoint_root(store.spark)
     ledger = store.current_ledger().drop("run_id")
     pending_before = lg.pending_offers(ledger).count()
-    transitions = (lg.conversion_transitions(ledger, conversions)
-                   .where(F.col("newly_converted")).checkpoint())
+    transitions = reliable_checkpoint(lg.conversion_transitions(ledger, conversions)
+                                      .where(F.col("newly_converted")))
     digest = transitions.agg(
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.bit_xor(F.xxhash64("offer_id", "conversion_timestamp")), F.lit(0))

@@ -75,3 +75,9 @@ def work_dir(spark: SparkSession, job: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def reliable_checkpoint(df):
+    """``df.checkpoint()`` into the shared folder: cuts lineage and survives lost executors."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
