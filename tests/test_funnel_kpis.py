@@ -102,3 +102,36 @@ def test_revenue_at_risk_uses_all_cart_prices(spark):
     row = k.revenue_at_risk(events).first()
     assert (row.abandoners, row.avg_cart_price, row.revenue_at_risk, row.recovery_low,
             row.recovery_high) == (2, 75.0, 150.0, 45.0, 75.0)
+
+
+def test_briefing_states_figures_with_separators(spark):
+    # Made-up KPI figures taken from a sample dashboard state.
+    row = spark.createDataFrame(
+        [(34566.0, 50000.0, 69.13, -15434.0, 6.67, 1, 1099.0, 329.7, 549.5, 21, 72, 46459.68)],
+        "revenue double, revenue_target double, revenue_achievement double, revenue_gap double, "
+        "abandonment_rate double, abandoners long, revenue_at_risk double, recovery_low double, "
+        "recovery_high double, total_conversions long, total_offers_sent long, roas double")
+    items = {r.priority: r for r in k.briefing_from_kpis(row).collect()}
+    assert sorted(items) == [1, 2, 3, 4]
+    one = items[1].description
+    assert "$34,566" in one and "$15,434 below" in one and "$50,000" in one and "69.13" in one
+    assert "6.67" in items[2].description and "$1,099" in items[2].description
+    assert "21" in items[3].description and "72" in items[3].description
+    assert "46,460" in items[3].description
+    assert "$330" in items[4].description and "$550" in items[4].description
+    assert [items[p].impact for p in (1, 2, 3, 4)] == ["HIGH IMPACT", "HIGH IMPACT",
+                                                       "MEDIUM IMPACT", "MEDIUM IMPACT"]
+    assert [items[p].confidence for p in (1, 2, 3, 4)] == ["90%", "85%", "80%", "75%"]
+
+
+def test_approximate_counts_stay_within_five_percent(spark, odd_dir):
+    from winback.plans.common import tables
+    events = tables(spark, odd_dir).user_events
+    exact = {r.stage: r.users for r in fn.funnel_stage_counts(events).collect()}
+    approx = {r.stage: r.users for r in fn.approx_funnel_stage_counts(events).collect()}
+    for stage, n in exact.items():
+        assert abs(approx[stage] - n) <= 0.05 * n
+    e, a = k.core_kpis(events).first(), k.approx_core_kpis(events).first()
+    assert a.revenue == e.revenue
+    for col in ("total_users", "purchasers", "carters"):
+        assert abs(a[col] - e[col]) <= 0.05 * e[col]
