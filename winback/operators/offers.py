@@ -60,15 +60,19 @@ def _rule_key(tier: Column, many_views: Column, many_carts: Column) -> Column:
 
 def probability_lookup(tier: Column, views: Column, carts: Column,
                        policy: Policy = DEFAULT_POLICY) -> Column:
-    """``struct(p, raw)`` for a pair, looked up in the precomputed rule map."""
+    """``struct(p, raw)`` for a pair, looked up in the precomputed rule map.
+
+    The map is one SQL literal (``repr`` of a double round-trips exactly),
+    so building it costs one call instead of one per entry.
+    """
     many_views = views > policy.many_views_above
     many_carts = carts >= policy.many_carts_at_least
-    known, unknown = [], []
+    entries = []
     for rule_tier, mv, mc, p, raw in probability_rules(policy):
-        value = F.struct(F.lit(p).alias("p"), F.lit(raw).alias("raw"))
-        key = f"{rule_tier if rule_tier is not None else '?'}|{str(mv).lower()}|{str(mc).lower()}"
-        (known if rule_tier is not None else unknown).extend([F.lit(key), value])
-    table = F.create_map(*known, *unknown)
+        name = "?" if rule_tier is None else rule_tier.replace("'", "\\'")
+        entries.append(f"'{name}|{str(mv).lower()}|{str(mc).lower()}', "
+                       f"named_struct('p', {p!r}D, 'raw', {raw!r}D)")
+    table = F.expr(f"map({', '.join(entries)})")
     hit = F.try_element_at(table, _rule_key(tier, many_views, many_carts))
     fallback = F.try_element_at(table, _rule_key(F.lit("?"), many_views, many_carts))
     return F.coalesce(hit, fallback)
@@ -139,33 +143,36 @@ def with_offer_decision(pairs: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
     margins).  Otherwise a discount is kept only when the unrounded
     post-discount margin stays at or above the policy floor; if not, the
     offer becomes a nudge with no discount.  Margins are rounded last.
+    Built as two projections (inputs, then decisions), so the plan stays
+    small and every expression is evaluated once per row.
     """
     converted = F.col("intent_tier") == F.lit(CONVERTED)
     rule = probability_lookup(F.col("intent_tier"), F.col("view_count"),
                               F.col("cart_count"), policy)
-    staged = pairs.withColumn("__rule", rule).withColumn(
-        "__raw", F.when(converted, F.lit(0.0)).otherwise(F.col("__rule.raw")))
+    raw = F.when(converted, F.lit(0.0)).otherwise(rule.getField("raw"))
     sell, cost = F.col("selling_price"), F.col("cost_price")
-    staged = staged.withColumn("__listed", margin_expr(sell, cost)).withColumn(
-        "__at_raw", discounted_margin_expr(sell, cost, F.col("__raw")))
-    discount_ok = (F.col("__raw") > 0) & (F.col("__at_raw") >= F.lit(float(policy.margin_floor)))
+    staged = pairs.select(
+        "*", rule.alias("__rule"), raw.alias("__raw"),
+        margin_expr(sell, cost).alias("__listed"),
+        discounted_margin_expr(sell, cost, raw).alias("__at_raw"))
+    discount_ok = (~converted & (F.col("__raw") > 0)
+                   & (F.col("__at_raw") >= F.lit(float(policy.margin_floor))))
     no_margin = F.lit(None).cast("double")
-    return (staged
-            .withColumn("message_type", F.when(converted, F.lit("skip"))
-                        .when(discount_ok, F.lit("discount")).otherwise(F.lit("nudge")))
-            .withColumn("purchase_probability",
-                        F.when(converted, F.lit(1.0)).otherwise(F.col("__rule.p")))
-            .withColumn("raw_discount_pct", F.col("__raw"))
-            .withColumn("final_discount_pct",
-                        F.when(F.col("message_type") == "discount", F.col("__raw"))
-                        .otherwise(F.lit(0.0)))
-            .withColumn("original_margin",
-                        F.when(converted, no_margin).otherwise(py_round(F.col("__listed"), 2)))
-            .withColumn("post_discount_margin",
-                        F.when(converted, no_margin).otherwise(py_round(
-                            F.when(F.col("message_type") == "discount", F.col("__at_raw"))
-                            .otherwise(F.col("__listed")), 2)))
-            .drop("__rule", "__raw", "__listed", "__at_raw"))
+    kept = [c for c in pairs.columns if c not in (
+        "purchase_probability", "raw_discount_pct", "final_discount_pct", "message_type",
+        "original_margin", "post_discount_margin")]
+    return staged.select(
+        *kept,
+        F.when(converted, F.lit("skip")).when(discount_ok, F.lit("discount"))
+        .otherwise(F.lit("nudge")).alias("message_type"),
+        F.when(converted, F.lit(1.0)).otherwise(F.col("__rule.p")).alias("purchase_probability"),
+        F.col("__raw").alias("raw_discount_pct"),
+        F.when(discount_ok, F.col("__raw")).otherwise(F.lit(0.0)).alias("final_discount_pct"),
+        F.when(converted, no_margin).otherwise(py_round(F.col("__listed"), 2))
+        .alias("original_margin"),
+        F.when(converted, no_margin).otherwise(py_round(
+            F.when(discount_ok, F.col("__at_raw")).otherwise(F.col("__listed")), 2))
+        .alias("post_discount_margin"))
 
 
 def offer_decisions(tiered_summary: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
