@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from winback.functions import fixed_text
 from winback.operators import funnel as fn
-from winback.operators import intent, kpis
+from winback.operators import kpis
 from winback.operators.frames import combine_rows
 from winback.policy import DEFAULT_POLICY, Policy
 from winback.session import reliable_checkpoint
