@@ -52,7 +52,8 @@ def dense_sequence(df: DataFrame, order_cols: list[str], name: str = "seq",
     broadcast stay small).  With ``partition_cols`` each group of those
     columns is numbered from 0 on its own.  The numbering depends only on
     the data, so retries reproduce it; ``order_cols`` must identify a row
-    within its group.
+    within its group.  ``df`` is read twice (numbering and bucket sizes), so
+    pass a written or checkpointed input when it is expensive to compute.
     """
     parts = partition_cols or []
     bucket = F.pmod(F.xxhash64(*order_cols), F.lit(buckets))

@@ -64,7 +64,8 @@ def apply_conversions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conversion_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
-    transitions = lg.conversion_transitions(t.sent_offers, t.conversions)
+    transitions = reliable_checkpoint(lg.conversion_transitions(t.sent_offers, t.conversions)
+                                      .where(F.col("newly_converted")))
     return lg.conversion_events(transitions, t.products, t.user_events)
 
 

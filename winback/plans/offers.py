@@ -61,7 +61,11 @@ def with_template(offers: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
 
 
 def ledger_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ledger_rows(with_template(offers_for(spark, tables_dir)), DEFAULT_RUN_TS)
+    """Ledger rows of one run; the offers are written once, then numbered."""
+    from winback.session import work_dir
+    path = f"{work_dir(spark, 'ledger_rows')}/offers"
+    with_template(offers_for(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return ledger_rows(spark.read.parquet(path), DEFAULT_RUN_TS)
 
 
 def run_summary(offers: DataFrame) -> DataFrame:
