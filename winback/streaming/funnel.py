@@ -53,12 +53,21 @@ FACT_SCHEMA = T.StructType([T.StructField("kind", T.StringType()),
                             T.StructField("key", T.StringType()),
                             T.StructField("amount", T.DecimalType(10, 2))])
 
+DELTA_SCHEMA = T.StructType([T.StructField("kind", T.StringType()),
+                             T.StructField("n", T.LongType()),
+                             T.StructField("amount", T.DecimalType(30, 2)),
+                             T.StructField("batch_id", T.LongType())])
 
-def kpi_facts(events: DataFrame) -> DataFrame:
-    """First-seen facts behind the KPIs: users seen, carting, buying; purchase prices.
 
-    Each event expands to at most four ``(kind, key, amount)`` facts; facts
-    are de-duplicated on ``(kind, key)`` so copies and repeats never count twice.
+def kpi_facts(events: DataFrame) -> DataFrame:
+    """First-seen facts behind the KPIs.
+
+    Each event expands to at most five ``(kind, key, amount)`` facts: the
+    user was seen, carted, bought, carted-or-bought, and (keyed by event id)
+    a purchase price.  Facts are de-duplicated on ``(kind, key)`` in state,
+    so each fact is emitted exactly once, in the batch where it first
+    appears.  Abandoners are then ``carted-or-bought - bought`` users, so
+    every KPI is a running sum of per-batch counts.
     """
     user, etype = F.col("user_id"), F.col("event_type")
     no_amount = F.lit(None).cast("decimal(10,2)")
@@ -71,24 +80,24 @@ def kpi_facts(events: DataFrame) -> DataFrame:
         F.when(user.isNotNull(), fact("user", user, no_amount)),
         F.when(user.isNotNull() & (etype == CART), fact("cart", user, no_amount)),
         F.when(user.isNotNull() & (etype == PURCHASE), fact("purchase", user, no_amount)),
+        F.when(user.isNotNull() & etype.isin(CART, PURCHASE),
+               fact("cart_or_purchase", user, no_amount)),
         F.when(etype == PURCHASE, fact("revenue", F.col("event_id"), F.col("product_price"))))
     return (events.select(F.inline(F.filter(facts, lambda f: f.isNotNull())))
             .dropDuplicates(["kind", "key"]))
 
 
-def kpis_from_facts(facts: DataFrame) -> DataFrame:
-    """The core KPI row from the first-seen facts."""
-    carts = facts.where(F.col("kind") == "cart").select("key")
-    buyers = facts.where(F.col("kind") == "purchase").select("key")
-    abandoners = carts.join(buyers, "key", "left_anti").agg(F.count(F.lit(1)).alias("abandoners"))
-    totals = facts.agg(
+def kpis_from_deltas(deltas: DataFrame) -> DataFrame:
+    """The core KPI row from the per-batch fact counts."""
+    def total(kind: str):
+        return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0))
+
+    row = deltas.agg(
         F.coalesce(F.sum(F.when(F.col("kind") == "revenue", F.col("amount"))).cast("double"),
                    F.lit(0.0)).alias("revenue"),
-        F.count_if(F.col("kind") == "user").alias("total_users"),
-        F.count_if(F.col("kind") == "purchase").alias("purchasers"),
-        F.count_if(F.col("kind") == "cart").alias("carters"))
-    from winback.operators.frames import combine_rows
-    row = combine_rows(totals, abandoners)
+        total("user").alias("total_users"), total("purchase").alias("purchasers"),
+        total("cart").alias("carters"),
+        (total("cart_or_purchase") - total("purchase")).alias("abandoners"))
     abandonment = py_round(safe_ratio("abandoners", "carters", 100.0), 2)
     return row.select("revenue", "total_users", "purchasers", "carters", "abandoners",
                       py_round(safe_ratio("purchasers", "total_users", 100.0), 2).alias("cvr"),
@@ -97,16 +106,18 @@ def kpis_from_facts(facts: DataFrame) -> DataFrame:
 
 
 def start_core_kpis(events: DataFrame, folder: str, checkpoint: str) -> StreamingQuery:
-    """Append new facts per batch and refresh the one-row KPI table.
+    """Count each batch's new facts into ``deltas/batch_id=<n>``; refresh ``current``.
 
-    Facts of batch ``n`` go to ``facts/batch_id=n`` (a replay rewrites the
-    same folder); the KPI row is then recomputed from all facts, whose size
-    is bounded by distinct users plus purchase events, not by raw events.
+    Work per micro-batch is proportional to the batch (its new facts and a
+    handful of delta rows), not to the history.  A replayed batch rewrites
+    its own delta folder, so restarts never double count.
     """
     spark = events.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        overwrite_path(batch, f"{folder}/facts/batch_id={batch_id}")
+        counts = batch.groupBy("kind").agg(F.count(F.lit(1)).alias("n"),
+                                           F.sum("amount").cast("decimal(30,2)").alias("amount"))
+        overwrite_path(counts, f"{folder}/deltas/batch_id={batch_id}")
         overwrite_path(read_core_kpis(spark, folder), f"{folder}/current")
 
     return (kpi_facts(events).writeStream.outputMode("append")
@@ -115,5 +126,5 @@ def start_core_kpis(events: DataFrame, folder: str, checkpoint: str) -> Streamin
 
 
 def read_core_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """The current KPI row, computed from every committed batch of facts."""
-    return kpis_from_facts(read_optional(spark, f"{folder}/facts", FACT_SCHEMA))
+    """The current KPI row: the sum of every committed batch's fact counts."""
+    return kpis_from_deltas(read_optional(spark, f"{folder}/deltas", DELTA_SCHEMA))
