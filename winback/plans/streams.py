@@ -56,7 +56,7 @@ def stream_conversion_updates_job(spark: SparkSession, tables_dir: str) -> DataF
     folder = work_dir(spark, "stream_conversion_updates")
     stream = read_stream(spark, tables_dir, "conversions", file_glob="conversions*.parquet")
     run_until_caught_up(conversions.start_conversion_updates(
-        stream, t.sent_offers, folder, f"{folder}/checkpoint"))
+        stream, folder, f"{folder}/checkpoint"))
     return conversions.read_current_ledger(spark, t.sent_offers, folder)
 
 

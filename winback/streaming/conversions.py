@@ -1,30 +1,36 @@
 """Conversion observations applied to the offer ledger as they stream in.
 
 State keeps the earliest observation time per offer.  Each micro-batch
-re-applies the conversion rule to the offers whose earliest time changed,
-against the stored ledger, and writes those ledger rows to
-``updates/batch_id=<n>``; the current ledger is the stored ledger with each
-offer's latest update laid over it.
+writes only the offers whose earliest time changed to
+``updates/batch_id=<n>`` (work proportional to the batch, and a replayed
+batch rewrites its own folder).  The current ledger merges those updates
+into the stored ledger on read: a stored row that is not converted takes
+the earliest observed time; converted rows keep their values; updates for
+unknown offers match nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from winback.operators.ledger import LEDGER_COLUMNS, apply_conversions, unique_ledger
-from winback.streaming.common import overwrite_path
+from winback.operators.ledger import apply_conversions
+from winback.streaming.common import overwrite_path, read_optional
 
+UPDATE_SCHEMA = T.StructType([T.StructField("offer_id", T.LongType()),
+                              T.StructField("converted_at", T.TimestampType()),
+                              T.StructField("batch_id", T.LongType())])
 
-def start_conversion_updates(conversions: DataFrame, ledger: DataFrame, folder: str,
+
+def start_conversion_updates(conversions: DataFrame, folder: str,
                              checkpoint: str) -> StreamingQuery:
     earliest = (conversions.where(F.col("converted_at").isNotNull())
                 .groupBy("offer_id").agg(F.min("converted_at").alias("converted_at")))
 
     def merge(changed: DataFrame, batch_id: int) -> None:
-        touched = unique_ledger(ledger).join(changed.select("offer_id"), "offer_id", "left_semi")
-        overwrite_path(apply_conversions(touched, changed), f"{folder}/updates/batch_id={batch_id}")
+        overwrite_path(changed, f"{folder}/updates/batch_id={batch_id}")
 
     return (earliest.writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
@@ -32,16 +38,6 @@ def start_conversion_updates(conversions: DataFrame, ledger: DataFrame, folder:
 
 
 def read_current_ledger(spark: SparkSession, ledger: DataFrame, folder: str) -> DataFrame:
-    """One row per offer id: the latest streamed update, else the stored row."""
-    from winback.sources.schemas import SENT_OFFERS
-    from winback.streaming.common import read_optional
-    from pyspark.sql import types as T
-    schema = T.StructType(SENT_OFFERS.fields + [T.StructField("batch_id", T.LongType())])
-    updates = read_optional(spark, f"{folder}/updates", schema)
-    latest = (updates.groupBy("offer_id")
-              .agg(F.max_by(F.struct(*LEDGER_COLUMNS[1:]), F.col("batch_id")).alias("u")))
-    base = unique_ledger(ledger)
-    merged = base.join(latest, "offer_id", "left")
-    return merged.select("offer_id", *[
-        F.when(F.col("u").isNotNull(), F.col(f"u.{c}")).otherwise(F.col(c)).alias(c)
-        for c in LEDGER_COLUMNS[1:]])
+    """One row per offer id: the stored ledger with streamed conversions applied."""
+    updates = read_optional(spark, f"{folder}/updates", UPDATE_SCHEMA).drop("batch_id")
+    return apply_conversions(ledger, updates)
