@@ -55,16 +55,19 @@ def model_text(prompts: DataFrame, key_cols: list[str], model_factory: Callable
 
 def generated_messages(offers: DataFrame, model_factory: Callable | None = None,
                        policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Per offer: model text, or the template when the model is absent or fails."""
-    keys = ["user_id", "product_id"]
-    prompts = offer_prompts(offers, policy)
+    """Per offer: model text, or the template when the model is absent or fails.
+
+    Prompts and the template travel together through one ``mapInPandas``
+    pass, so the offers are computed once and no join is needed.
+    """
+    keys = ["user_id", "product_id", "message_type", "template"]
+    prompts = (offer_prompts(offers.withColumn("template", template_text(policy)), policy,
+                             extra=["template"]))
     texts = model_text(prompts, keys, model_factory, temperature=0.7, max_tokens=256)
-    fallback = offers.select(*keys, "message_type", template_text(policy).alias("template"))
-    joined = fallback.join(texts, keys, "left")
-    return joined.select(*keys, "message_type",
-                         F.coalesce("model_text", "template").alias("generated_message"),
-                         F.when(F.col("model_text").isNotNull(), F.lit("model"))
-                         .otherwise(F.lit("template")).alias("source"))
+    return texts.select("user_id", "product_id", "message_type",
+                        F.coalesce("model_text", "template").alias("generated_message"),
+                        F.when(F.col("model_text").isNotNull(), F.lit("model"))
+                        .otherwise(F.lit("template")).alias("source"))
 
 
 BRIEFING_SCHEMA = T.ArrayType(T.StructType([
