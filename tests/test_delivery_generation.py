@@ -111,3 +111,25 @@ def test_generated_briefings_accept_only_complete_replies(spark):
     bad = generated_briefings(kpis, context, lambda: BriefingModel(False)).collect()
     assert len(bad) == 4 and {r.source for r in bad} == {"template"}
     assert sorted(r.confidence for r in bad) == ["75%", "80%", "85%", "90%"]
+
+
+def test_campaign_with_model_and_sender_keeps_one_text_per_offer(spark, small_dir):
+    from winback.plans.campaign import run_campaign
+    from winback.plans.common import tables
+
+    t = tables(spark, small_dir)
+    store = TableStore.attached(spark, work_dir(spark, "test_model_campaign"), {
+        "users": t.users, "products": t.products, "user_events": t.user_events,
+        "sent_offers": t.sent_offers})
+    offers = run_campaign(store, RUN, f"{store.root}/exports", model_factory=EchoModel,
+                          sender_factory=FlakySms).collect()
+    by_pair = {(r.user_id, r.product_id): r.message for r in offers}
+    for offer in offers:
+        from_model = offer.message.startswith("Customer name:")
+        assert from_model == (offer.message_type == "discount")
+    ledger = store.read("sent_offers").where(F.col("run_id") == "20261201T090000").collect()
+    assert len(ledger) == 3 * len(offers)
+    assert all(r.message_text == by_pair[(r.user_id, r.product_id)] for r in ledger)
+    log = store.read("delivery_log").collect()
+    assert len(log) == 3 * len(offers)
+    assert {r.ok for r in log if r.channel == "sms" and r.user_id == "u1"} <= {False}

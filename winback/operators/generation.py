@@ -53,23 +53,35 @@ def model_text(prompts: DataFrame, key_cols: list[str], model_factory: Callable
         _completions(model_factory, key_cols, temperature, max_tokens), schema)
 
 
-def generated_messages(offers: DataFrame, model_factory: Callable | None = None,
+def with_model_message(offers: DataFrame, model_factory: Callable | None = None,
                        policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Per offer: model text, or the template when the model is absent or fails.
+    """The offers plus ``message`` (model text, else the template) and ``source``.
 
-    Prompts and the template travel together through one ``mapInPandas``
-    pass, so the offers are computed once and no join is needed.
+    Every offer column, the prompts and the template travel through one
+    ``mapInPandas`` pass, so the offers are computed once and no join is
+    needed to bring the text back.
     """
-    keys = ["user_id", "product_id", "message_type", "template"]
-    prompts = (offer_prompts(offers.withColumn("template", template_text(policy)), policy,
-                             extra=["template"]))
+    carried = [c for c in offers.columns if c not in ("user_id", "product_id", "message_type")]
+    prompts = offer_prompts(offers.withColumn("template", template_text(policy)), policy,
+                            extra=carried + ["template"])
+    keys = ["user_id", "product_id", "message_type", *carried, "template"]
     texts = model_text(prompts, keys, model_factory, temperature=0.7, max_tokens=256)
-    return texts.select("user_id", "product_id", "message_type",
-                        F.coalesce("model_text", "template").alias("generated_message"),
+    return texts.select(*offers.columns,
+                        F.coalesce("model_text", "template").alias("message"),
                         F.when(F.col("model_text").isNotNull(), F.lit("model"))
                         .otherwise(F.lit("template")).alias("source"))
 
 
+def generated_messages(offers: DataFrame, model_factory: Callable | None = None,
+                       policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per offer: model text, or the template when the model is absent or fails."""
+    return (with_model_message(offers.select("user_id", "product_id", "message_type", "name",
+                                             "product_name", "category", "final_discount_pct"),
+                               model_factory, policy)
+            .select("user_id", "product_id", "message_type",
+                    F.col("message").alias("generated_message"), "source"))
+
+
 BRIEFING_SCHEMA = T.ArrayType(T.StructType([
     T.StructField("icon", T.StringType()), T.StructField("title", T.StringType()),
     T.StructField("description", T.StringType()), T.StructField("impact", T.StringType()),

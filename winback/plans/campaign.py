@@ -66,10 +66,7 @@ def run_campaign(store: TableStore, run_ts: dt.datetime, exports_dir: str,
     if model_factory is None:
         offers = offers.withColumn("message", template_text(policy))
     else:
-        texts = generation.generated_messages(offers, model_factory, policy)
-        offers = offers.join(texts.select("user_id", "product_id",
-                                          F.col("generated_message").alias("message")),
-                             ["user_id", "product_id"])
+        offers = generation.with_model_message(offers, model_factory, policy).drop("source")
     rid = run_id(run_ts)
     offers_path = f"{store.root}/runs/run_id={rid}/offers"
     offers.write.mode("overwrite").parquet(offers_path)
@@ -243,10 +240,11 @@ BACKFILL_LAST_DAY = dt.date(2026, 11, 30)
 def daily_campaign_backfill_job(spark: SparkSession, tables_dir: str,
                                 first_day: dt.date = BACKFILL_FIRST_DAY,
                                 last_day: dt.date = BACKFILL_LAST_DAY) -> DataFrame:
-    """Daily 09:00 runs over November 2026 against a fresh store of the tables."""
+    """Daily 09:00 runs over November 2026; the tables are read in place and the
+    replayed runs go to a new, empty ledger."""
     t = tables(spark, tables_dir)
-    store = TableStore(spark, work_dir(spark, "daily_campaign_backfill"))
-    store.setup(t.users, t.products, t.user_events)
+    store = TableStore.attached(spark, work_dir(spark, "daily_campaign_backfill"), {
+        "users": t.users, "products": t.products, "user_events": t.user_events})
     return daily_campaign_backfill(store, first_day, last_day)
 
 
