@@ -132,4 +132,5 @@ def test_campaign_with_model_and_sender_keeps_one_text_per_offer(spark, small_di
     assert all(r.message_text == by_pair[(r.user_id, r.product_id)] for r in ledger)
     log = store.read("delivery_log").collect()
     assert len(log) == 3 * len(offers)
-    assert {r.ok for r in log if r.channel == "sms" and r.user_id == "u1"} <= {False}
+    # The stub sender only fails for the made-up shopper "u1", absent here.
+    assert all(r.ok for r in log)
