@@ -54,6 +54,8 @@ CASES = {
     "daily_campaign_backfill": (campaign.daily_campaign_backfill_job,
                                 campaign.DAILY_CAMPAIGN_BACKFILL_SQL),
     "incremental_offers": (streams.incremental_offers_job, streams.INCREMENTAL_OFFERS_SQL),
+    "intent_tier_transitions": (campaign.intent_tier_transitions_job,
+                                campaign.INTENT_TIER_TRANSITIONS_SQL),
 }
 
 

@@ -248,6 +248,15 @@ def daily_campaign_backfill_job(spark: SparkSession, tables_dir: str,
     return daily_campaign_backfill(store, first_day, last_day)
 
 
+def intent_tier_transitions_job(spark: SparkSession, tables_dir: str,
+                                first_day: dt.date = BACKFILL_FIRST_DAY,
+                                last_day: dt.date = BACKFILL_LAST_DAY) -> DataFrame:
+    """Tier changes between the daily 09:00 runs of November 2026."""
+    from winback.operators.backfill import intent_tier_transitions
+    t = tables(spark, tables_dir)
+    return intent_tier_transitions(t.user_events, t.users, t.products, first_day, last_day)
+
+
 # Reference SQL (DuckDB) for the jobs above; see ``winback.plans.common``.
 
 EXPORT_FUNNEL_SUMMARY_SQL = f"""WITH {DROPOFFS_SQL}
@@ -328,3 +337,18 @@ per_day AS (
 SELECT d.run_day, coalesce(p.offers, 0) AS offers, coalesce(p.users_reached, 0) AS users_reached,
        coalesce(p.discounts, 0) AS discounts, coalesce(p.nudges, 0) AS nudges
 FROM days d LEFT JOIN per_day p ON p.run_day = d.run_day ORDER BY d.run_day"""
+
+INTENT_TIER_TRANSITIONS_SQL = f"""WITH days AS (
+  SELECT CAST(d AS DATE) AS run_day, CAST(d AS TIMESTAMP) + INTERVAL 9 HOUR AS run_ts
+  FROM generate_series(TIMESTAMP '{BACKFILL_FIRST_DAY}', TIMESTAMP '{BACKFILL_LAST_DAY}',
+                       INTERVAL 1 DAY) t(d)),
+{UNIQUE_EVENTS_SQL},
+seen AS (SELECT days.run_day, ev.* FROM days JOIN ev
+         ON timezone('UTC', ev."timestamp") < days.run_ts),
+{pair_tiers_sql(key="run_day", source="seen")},
+moves AS (
+  SELECT run_day, intent_tier AS to_tier,
+         lag(intent_tier) OVER (PARTITION BY user_id, product_id ORDER BY run_day) AS from_tier
+  FROM tiers)
+SELECT run_day, from_tier, to_tier, count(*) AS pairs FROM moves
+WHERE from_tier IS DISTINCT FROM to_tier GROUP BY ALL"""
