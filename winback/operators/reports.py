@@ -70,8 +70,11 @@ def export_segments(spark: SparkSession, tiered_summary: DataFrame, out_dir: str
                     skip_empty: bool = False) -> DataFrame | None:
     """Every tiered pair with contact, product and counts; partitioned CSV."""
     rows = tiered_summary.select(*SEGMENT_COLUMNS)
-    if skip_empty and rows.isEmpty():
-        return None
+    if skip_empty:
+        # Checkpoint first so the emptiness test and the write share one computation.
+        rows = reliable_checkpoint(rows)
+        if rows.isEmpty():
+            return None
     path = f"{out_dir}/segments.csv"
     write_csv(rows, path, single_file=False)
     return read_csv(spark, path, SEGMENT_FILE_SCHEMA)
