@@ -28,6 +28,8 @@ CASES = {
     "user_segment_shares": (funnel.user_segment_shares_job, funnel.USER_SEGMENT_SHARES_SQL),
     "offer_decisions": (offers.offer_decisions_job, offers.OFFER_DECISIONS_SQL),
     "actionable_offers": (offers.actionable_offers_job, offers.ACTIONABLE_OFFERS_SQL),
+    "channel_outbox": (offers.channel_outbox_job, offers.CHANNEL_OUTBOX_SQL),
+    "run_campaign": (campaign.run_campaign_job, campaign.RUN_CAMPAIGN_SQL),
     "post_discount_margin": (offers.post_discount_margin_job, offers.POST_DISCOUNT_MARGIN_SQL),
     "read_tables": (quality.read_tables_job, quality.READ_TABLES_SQL),
     "constraint_violations": (quality.constraint_violations_job,

@@ -22,7 +22,7 @@ from winback.plans.common import (DEFAULT_RUN_TS, DISCOUNT_BUCKET_SQL, KPI_INPUT
                                    tiered_summary)
 from winback.plans.funnel import DROPOFFS_SQL
 from winback.plans.ledger import append_run, record_conversions
-from winback.plans.offers import offers_for
+from winback.plans.offers import CHANNEL_OUTBOX_SQL, MESSAGE_SQL, offers_for
 from winback.policy import DEFAULT_POLICY, Policy
 from winback.session import work_dir
 from winback.sources.store import TableStore
@@ -352,3 +352,14 @@ moves AS (
   FROM tiers)
 SELECT run_day, from_tier, to_tier, count(*) AS pairs FROM moves
 WHERE from_tier IS DISTINCT FROM to_tier GROUP BY ALL"""
+
+RUN_CAMPAIGN_SQL = f"""WITH {PAIR_TIERS_SQL}
+SELECT user_id, product_id, intent_tier, final_discount_pct, message_type,
+       {MESSAGE_SQL} AS message
+FROM decisions WHERE message_type <> 'skip'"""
+
+DELIVERY_LOG_SQL = f"""WITH outbox AS ({CHANNEL_OUTBOX_SQL})
+SELECT user_id, product_id, channel, recipient, body,
+       TIMESTAMP '{DEFAULT_RUN_TS:%Y-%m-%d %H:%M:%S}' AS sent_at, true AS ok,
+       CAST(NULL AS VARCHAR) AS error
+FROM outbox"""

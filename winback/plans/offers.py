@@ -123,3 +123,41 @@ SELECT count(*) AS offers, count(DISTINCT user_id) AS users_reached,
        count(*) FILTER (WHERE message_type = 'discount') AS discounts,
        count(*) FILTER (WHERE message_type = 'nudge') AS nudges
 FROM decisions WHERE message_type <> 'skip'"""
+
+
+def template_sql(template: str) -> str:
+    """A policy template as a DuckDB string expression over offer columns."""
+    import re
+    slots = {"name": "coalesce(name, 'Customer')",
+             "product": "coalesce(product_name, 'our product')",
+             "pct": "printf('%.1f', final_discount_pct)",
+             "category": "coalesce(category, '')"}
+    parts, pos = [], 0
+    for match in re.finditer(r"\{(name|product|pct|category)\}", template):
+        if match.start() > pos:
+            parts.append("'" + template[pos:match.start()].replace("'", "''") + "'")
+        parts.append(slots[match.group(1)])
+        pos = match.end()
+    if pos < len(template):
+        parts.append("'" + template[pos:].replace("'", "''") + "'")
+    return "concat(" + ", ".join(parts) + ")"
+
+
+MESSAGE_SQL = (f"CASE WHEN message_type = 'discount' "
+               f"THEN {template_sql(DEFAULT_POLICY.discount_template)} "
+               f"ELSE {template_sql(DEFAULT_POLICY.nudge_template)} END")
+
+TEMPLATE_MESSAGES_SQL = f"""WITH {PAIR_TIERS_SQL}
+SELECT user_id, product_id, message_type, {MESSAGE_SQL} AS message
+FROM decisions WHERE message_type <> 'skip'"""
+
+CHANNEL_OUTBOX_SQL = f"""WITH {PAIR_TIERS_SQL},
+o AS (SELECT *, {MESSAGE_SQL} AS body FROM decisions WHERE message_type <> 'skip')
+SELECT user_id, product_id, 'email' AS channel, email AS recipient,
+       {template_sql(DEFAULT_POLICY.email_subject_template)} AS subject, body FROM o
+UNION ALL
+SELECT user_id, product_id, 'sms', phone, NULL, body FROM o
+UNION ALL
+SELECT user_id, product_id, 'whatsapp',
+       CASE WHEN starts_with(phone, 'whatsapp:') THEN phone ELSE 'whatsapp:' || phone END,
+       NULL, body FROM o"""
