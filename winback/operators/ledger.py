@@ -125,10 +125,16 @@ def multi_run_ledger_rows(offers: DataFrame, text_col: str = "message",
         F.lit(None).cast("timestamp").alias("conversion_timestamp"))
 
 
-def unique_ledger(ledger: DataFrame) -> DataFrame:
-    """One row per offer id: retried appends wrote identical copies, so a
-    hash ``distinct`` removes them (map-side first)."""
-    return ledger.distinct()
+def unique_ledger(ledger: DataFrame, *cols: str) -> DataFrame:
+    """One row per offer id, with ``offer_id`` and ``cols`` (all columns if none).
+
+    Retried appends wrote identical copies, so a hash ``distinct`` over just
+    the needed columns removes them map-side first and shuffles no more than
+    the report needs (message texts stay behind).
+    """
+    if not cols:
+        return ledger.distinct()
+    return ledger.select("offer_id", *[c for c in cols if c != "offer_id"]).distinct()
 
 
 def pending_offers(ledger: DataFrame) -> DataFrame:
@@ -196,7 +202,7 @@ def conversion_events(transitions: DataFrame, products: DataFrame,
 def offer_repeat_counts(ledger: DataFrame) -> DataFrame:
     """Per ledger pair: runs (distinct send days), messages, first/last send, converted."""
     from winback.operators.events import utc_day
-    return (unique_ledger(ledger)
+    return (unique_ledger(ledger, "user_id", "product_id", "sent_at", "converted")
             .groupBy("user_id", "product_id")
             .agg(F.count_distinct(utc_day("sent_at")).alias("runs"),
                  F.count(F.lit(1)).alias("messages"),
