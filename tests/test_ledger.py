@@ -55,6 +55,9 @@ def test_append_run_retry_replaces_only_its_run(spark):
     assert ledger.where(F.col("run_id") == "imported").count() == 2
     append_run(store, rows.limit(0), dt.datetime(2026, 12, 2, 9))
     assert store.read("sent_offers").count() == 14
+    from winback.plans.ledger import ledger_with_run_ts
+    stamps = {r.run_ts for r in ledger_with_run_ts(store.read("sent_offers")).collect()}
+    assert stamps == {None, RUN}
 
 
 def test_apply_conversions_earliest_time_and_idempotent(spark):

@@ -77,8 +77,25 @@ def run_base_col(run_ts: Column) -> Column:
 
 
 def run_id_col(run_ts: Column) -> Column:
-    """Column form of ``run_id`` (sessions run in UTC)."""
-    return F.date_format(run_ts, "yyyyMMdd'T'HHmmss")
+    """Column form of ``run_id``, rendered in UTC whatever the session time zone."""
+    secs = F.floor(F.unix_micros(run_ts) / F.lit(1_000_000))
+    day = F.date_from_unix_date(F.floor(secs / F.lit(86_400)).cast("int"))
+    tod = F.pmod(secs, F.lit(86_400))
+
+    def two(x):
+        return F.lpad(x.cast("string"), 2, "0")
+
+    return F.concat(F.date_format(day, "yyyyMMdd"), F.lit("T"), two(F.floor(tod / 3600)),
+                    two(F.floor(F.pmod(tod, F.lit(3600)) / 60)), two(F.pmod(tod, F.lit(60))))
+
+
+def run_ts_from_id(run_id_column: Column) -> Column:
+    """The UTC run time named by a ``run_id`` value (null if it is not one)."""
+    def part(start: int, length: int) -> Column:
+        return F.substring(run_id_column, start, length).cast("int")
+
+    return F.make_timestamp(part(1, 4), part(5, 2), part(7, 2), part(10, 2), part(12, 2),
+                            part(14, 2).cast("decimal(8,6)"), F.lit("UTC"))
 
 
 def ledger_rows(offers: DataFrame, run_ts: dt.datetime, text_col: str = "message",

@@ -13,7 +13,7 @@ from winback.sources import Tables, load_tables
 
 # Default campaign run time for jobs that take one: 09:00 UTC, the day after
 # the sample activity window.
-DEFAULT_RUN_TS = dt.datetime(2026, 12, 1, 9, 0, 0)
+DEFAULT_RUN_TS = dt.datetime(2026, 12, 1, 9, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def tables(spark: SparkSession, tables_dir: str) -> Tables:

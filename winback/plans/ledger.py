@@ -35,7 +35,7 @@ def append_run(store: TableStore, rows: DataFrame, run_ts: dt.datetime) -> None:
 def ledger_with_run_ts(ledger: DataFrame) -> DataFrame:
     """Ledger columns plus ``run_ts`` (null for imported rows)."""
     ts = F.when(F.col("run_id") == F.lit(IMPORTED_RUN), F.lit(None).cast("timestamp")).otherwise(
-        F.to_timestamp(F.col("run_id"), "yyyyMMdd'T'HHmmss"))
+        lg.run_ts_from_id(F.col("run_id")))
     return ledger.select(*LEDGER_COLUMNS, ts.alias("run_ts"))
 
 
