@@ -142,6 +142,7 @@ def delivery_log_job(spark: SparkSession, tables_dir: str,
 
 
 def delivery_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per offer, whether each channel's message went out."""
     return delivery_status(delivery_log_job(spark, tables_dir))
 
 
@@ -151,26 +152,31 @@ def _exports(spark: SparkSession, tables_dir: str, job: str):
 
 
 def export_funnel_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes funnel_summary.csv and returns it read back."""
     t, out = _exports(spark, tables_dir, "export_funnel_summary")
     return reports.export_funnel_summary(spark, t.user_events, out)
 
 
 def export_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes segments.csv (every tiered pair) and returns it read back."""
     t, out = _exports(spark, tables_dir, "export_segments")
     return reports.export_segments(spark, tiered_summary(t), out)
 
 
 def export_offer_performance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes offer_performance.csv and returns it read back."""
     t, out = _exports(spark, tables_dir, "export_offer_performance")
     return reports.export_offer_performance(spark, t.sent_offers, out)
 
 
 def export_kpi_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the eleven-line kpi_summary.csv and returns it read back."""
     t, out = _exports(spark, tables_dir, "export_kpi_summary")
     return reports.export_kpi_summary(spark, t.user_events, t.sent_offers, out)
 
 
 def export_all_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes all four reports from shared aggregates; lists files and row counts."""
     t, out = _exports(spark, tables_dir, "export_all")
     return reports.export_all(spark, t.user_events, tiered_summary(t), t.sent_offers, out)
 

@@ -11,49 +11,60 @@ from winback.plans.common import (PAIR_TIERS_SQL, UNIQUE_EVENTS_SQL, sql_round,
 
 
 def funnel_stage_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct shoppers at each funnel stage (view, cart, checkout, purchase), in order."""
     return fn.funnel_stage_counts(tables(spark, tables_dir).user_events)
 
 
 def funnel_dropoffs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percentage of shoppers lost between adjacent stages; negative means a later stage is larger."""
     return fn.funnel_dropoffs(tables(spark, tables_dir).user_events)
 
 
 def daily_funnel_stage_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage counts per UTC day, four rows for every day with any event."""
     return fn.daily_funnel_stage_counts(tables(spark, tables_dir).user_events)
 
 
 def cart_abandoners_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shoppers who added anything to a cart and never bought anything."""
     return fn.cart_abandoners(tables(spark, tables_dir).user_events)
 
 
 def user_product_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shopper and product: view, cart, checkout and purchase counts with contact and prices."""
     t = tables(spark, tables_dir)
     return fn.user_product_summary(t.user_events, t.users, t.products)
 
 
 def top_abandoned_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five product names carted and not bought by the most shoppers."""
     t = tables(spark, tables_dir)
     return fn.top_abandoned_products(t.user_events, t.products, k=5)
 
 
 def intent_tiers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every shopper-product pair with its counts and purchase-intent tier."""
     return intent.intent_tiers(tiered_summary(tables(spark, tables_dir)))
 
 
 def intent_tier_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs per intent tier, all four tiers present."""
     return intent.intent_tier_counts(tiered_summary(tables(spark, tables_dir)))
 
 
 def actionable_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tiered pairs that have not converted, so can still be won back."""
     tiers = intent.intent_tiers(tiered_summary(tables(spark, tables_dir)))
     return intent.actionable_pairs(tiers)
 
 
 def user_segment_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shoppers per intent tier at shopper grain (events summed over products)."""
     return intent.user_segment_counts(tables(spark, tables_dir).user_events)
 
 
 def user_segment_shares_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each shopper-grain tier's whole-percent share of all shoppers."""
     return intent.user_segment_shares(tables(spark, tables_dir).user_events)
 
 
@@ -78,6 +89,7 @@ def funnel_analysis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_funnel_stage_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage reach estimated with HyperLogLog++ sketches (well within 5%)."""
     return fn.approx_funnel_stage_counts(tables(spark, tables_dir).user_events)
 
 

@@ -11,65 +11,80 @@ from winback.plans.common import (DISCOUNT_BUCKET_SQL, KPI_INPUTS_SQL, LEDGER_SQ
 
 
 def core_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, shoppers, purchasers, carters, abandoners, conversion, abandonment and retention."""
     return k.core_kpis(tables(spark, tables_dir).user_events)
 
 
 def core_kpis_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline KPIs within each UTC day of activity."""
     return k.core_kpis_by_day(tables(spark, tables_dir).user_events)
 
 
 def approx_core_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact revenue with sketch-estimated shopper counts."""
     return k.approx_core_kpis(tables(spark, tables_dir).user_events)
 
 
 def channel_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows per channel, all rows and converted rows."""
     return k.channel_totals(tables(spark, tables_dir).sent_offers)
 
 
 def channel_costs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message volume, unit cost and cost per channel."""
     return k.channel_costs(tables(spark, tables_dir).sent_offers)
 
 
 def channel_totals_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows, conversions and messaging cost per send day and channel."""
     return k.channel_totals_by_day(tables(spark, tables_dir).sent_offers)
 
 
 def campaign_roas_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messaging spend and all purchase revenue divided by it."""
     t = tables(spark, tables_dir)
     return k.campaign_roas(t.user_events, t.sent_offers)
 
 
 def offer_performance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages, conversions and conversion rate per discount level."""
     return k.offer_performance(tables(spark, tables_dir).sent_offers)
 
 
 def offer_performance_by_channel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conversion rate per discount level and channel."""
     out = k.offer_performance(tables(spark, tables_dir).sent_offers, by=["channel"])
     return out.select("channel", "discount_tier", "messages_sent", "conversions",
                       "conversion_rate")
 
 
 def offer_repeat_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each pair was offered across runs, and whether it converted."""
     return offer_repeat_counts(tables(spark, tables_dir).sent_offers)
 
 
 def revenue_by_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase revenue per recorded event category, with the grand total."""
     return k.revenue_by_category(tables(spark, tables_dir).user_events)
 
 
 def revenue_target_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue against the 50,000 target: achievement and gap."""
     return k.revenue_target(tables(spark, tables_dir).user_events)
 
 
 def revenue_at_risk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Abandoners times the mean cart price, and the 30-50% recoverable range."""
     return k.revenue_at_risk(tables(spark, tables_dir).user_events)
 
 
 def health_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One health score from retention and target achievement, with its label."""
     return k.health_score(tables(spark, tables_dir).user_events)
 
 
 def executive_briefing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four templated executive insights from the KPIs."""
     t = tables(spark, tables_dir)
     return k.executive_briefing(t.user_events, t.sent_offers)
 
@@ -184,6 +199,7 @@ SELECT *, CASE WHEN score >= 90 THEN 'Excellent Health' WHEN score < 75 THEN 'Ri
 
 
 def offer_conversion_lag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours from send to conversion per channel and discount level."""
     return k.offer_conversion_lag(tables(spark, tables_dir).sent_offers)
 
 

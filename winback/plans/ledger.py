@@ -50,6 +50,7 @@ def append_ledger_job(spark: SparkSession, tables_dir: str,
 
 
 def pending_offers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows still waiting for a conversion."""
     return lg.pending_offers(tables(spark, tables_dir).sent_offers)
 
 
@@ -63,6 +64,7 @@ def apply_conversions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conversion_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One purchase event, at catalogue price, per newly converted ledger row."""
     t = tables(spark, tables_dir)
     transitions = reliable_checkpoint(lg.conversion_transitions(t.sent_offers, t.conversions)
                                       .where(F.col("newly_converted")))
@@ -111,6 +113,7 @@ def record_conversions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def setup_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load users, products and events into a fresh store with an empty ledger."""
     t = tables(spark, tables_dir)
     store = TableStore(spark, work_dir(spark, "setup_tables"))
     return store.setup(t.users, t.products, t.user_events)

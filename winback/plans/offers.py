@@ -19,40 +19,49 @@ def offers_for(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_PO
 
 
 def purchase_probability_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heuristic chance that each tiered pair buys without help."""
     return of.purchase_probability(intent_tiers(tiered_summary(tables(spark, tables_dir))))
 
 
 def discount_tier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Discount band each pair's probability calls for, before the margin guard."""
     probabilities = of.purchase_probability(
         intent_tiers(tiered_summary(tables(spark, tables_dir))))
     return of.discount_tier(probabilities)
 
 
 def list_margin_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gross margin percentage of each product at list price."""
     return of.list_margin(tables(spark, tables_dir).products)
 
 
 def post_discount_margin_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Margin each product keeps after 5, 10 and 15 percent off."""
     return of.post_discount_margin(tables(spark, tables_dir).products)
 
 
 def offer_decisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Skip, nudge or margin-safe discount for every tiered pair."""
     return of.offer_decisions(tiered_summary(tables(spark, tables_dir)))
 
 
 def actionable_offers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The offers to send: every non-skip decision with contact and product details."""
     return offers_for(spark, tables_dir)
 
 
 def offer_prompts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """System and user prompt a text model would get for each offer."""
     return msg.offer_prompts(offers_for(spark, tables_dir))
 
 
 def template_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deterministic message text for each offer."""
     return msg.template_messages(offers_for(spark, tables_dir))
 
 
 def channel_outbox_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each offer expanded to email, SMS and WhatsApp messages with recipients."""
     return msg.channel_outbox(offers_for(spark, tables_dir))
 
 
@@ -78,6 +87,7 @@ def run_summary(offers: DataFrame) -> DataFrame:
 
 
 def run_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offers, shoppers reached, discounts and nudges of one run."""
     return run_summary(offers_for(spark, tables_dir))
 
 

@@ -19,6 +19,7 @@ def read_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def constraint_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations of the declared not-null, key and reference rules, per check."""
     t = tables(spark, tables_dir)
     return q.constraint_violations(t.as_dict())
 
@@ -44,6 +45,7 @@ def validate_events(spark: SparkSession, events: DataFrame, users: DataFrame,
 
 
 def validate_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine of events that break a rule (with the rule); clean table written too."""
     t = tables(spark, tables_dir)
     return validate_events(spark, t.user_events, t.users, t.products,
                            work_dir(spark, "validate_events"))

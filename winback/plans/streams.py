@@ -23,6 +23,7 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_ingest_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams events into an event table, each event id once, restartable."""
     folder = work_dir(spark, "stream_ingest_events")
     run_until_caught_up(ingest.start_event_ingest(
         _events(spark, tables_dir), f"{folder}/user_events", f"{folder}/checkpoint"))
@@ -30,6 +31,7 @@ def stream_ingest_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_funnel_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keeps the four stage counts current from an event stream."""
     folder = work_dir(spark, "stream_funnel_counts")
     run_until_caught_up(funnel.start_funnel_counts(
         _events(spark, tables_dir), f"{folder}/counts", f"{folder}/checkpoint"))
@@ -37,6 +39,7 @@ def stream_funnel_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_core_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keeps the headline KPIs current from an event stream."""
     folder = work_dir(spark, "stream_core_kpis")
     run_until_caught_up(funnel.start_core_kpis(
         _events(spark, tables_dir), folder, f"{folder}/checkpoint"))
@@ -44,6 +47,7 @@ def stream_core_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_offers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keeps pair counts, tiers and offers current from an event stream."""
     t = tables(spark, tables_dir)
     folder = work_dir(spark, "incremental_offers")
     run_until_caught_up(offers.start_incremental_offers(
@@ -52,6 +56,7 @@ def incremental_offers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_conversion_updates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applies streamed conversion observations to the ledger."""
     t = tables(spark, tables_dir)
     folder = work_dir(spark, "stream_conversion_updates")
     stream = read_stream(spark, tables_dir, "conversions", file_glob="conversions*.parquet")
