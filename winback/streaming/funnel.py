@@ -49,10 +49,6 @@ def read_funnel_counts(spark: SparkSession, counts_path: str,
     return out.withColumn("stage_order", F.col("stage_order").cast("int")).orderBy("stage_order")
 
 
-FACT_SCHEMA = T.StructType([T.StructField("kind", T.StringType()),
-                            T.StructField("key", T.StringType()),
-                            T.StructField("amount", T.DecimalType(10, 2))])
-
 DELTA_SCHEMA = T.StructType([T.StructField("kind", T.StringType()),
                              T.StructField("n", T.LongType()),
                              T.StructField("amount", T.DecimalType(30, 2)),
