@@ -63,3 +63,34 @@ def test_text_exports_of_either_dialect_read_typed(spark):
         assert got[0].sent_at == dt.datetime(2026, 10, 1, 9)
         assert got[0].conversion_timestamp == dt.datetime(2026, 10, 2, 10)
         assert got[0].message_text == "hi, there" and got[1].message_text is None
+
+
+def test_hot_keys_aggregate_map_side_and_count_exactly(spark):
+    import collections
+
+    from pyspark.sql import functions as F
+
+    from tests import builders as b
+    from winback.operators import kpis as k
+
+    # Made-up skewed log: one shopper and one product each hold a third of the events.
+    rows = []
+    for i in range(3000):
+        uid = "hot" if i % 3 == 0 else f"u{i % 97}"
+        pid = "flash" if i % 3 == 1 else f"p{i % 13}"
+        rows.append((i, uid, pid, ["product_view", "add_to_cart", "purchase"][i % 7 % 3]))
+    rows += rows[:50]  # redelivered copies
+    events = b.events(spark, rows).repartition(8)
+    pairs = fn.pair_counts(events)
+    plan = _plan(pairs)
+    assert "partial_count" in plan
+    counts = {(r.user_id, r.product_id): (r.view_count, r.cart_count, r.purchase_count)
+              for r in pairs.collect()}
+    brute = collections.defaultdict(lambda: [0, 0, 0])
+    for eid, uid, pid, etype in rows[:3000]:
+        brute[(uid, pid)][["product_view", "add_to_cart", "purchase"].index(etype)] += 1
+    assert counts == {key: tuple(v) for key, v in brute.items()}
+    kpi = k.core_kpis(events).first()
+    assert kpi.total_users == len({r[1] for r in rows})
+    assert kpi.revenue == 10.0 * sum(1 for r in rows[:3000] if r[3] == "purchase")
+    assert events.where(F.col("user_id") == "hot").count() > 1000
