@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from winback.operators.events import EVENT_TYPES_EXACT
 from winback.operators.frames import unpivot_row
+from winback.session import reliable_checkpoint
 from winback.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED_COLUMNS
 
 CHECK_COLUMNS = ["table_name", "rule", "column_name", "violations"]
@@ -37,29 +38,43 @@ def duplicate_key_violations(name: str, df: DataFrame) -> DataFrame:
         (F.coalesce(F.sum("n"), F.lit(0)) - F.count(F.lit(1))).alias("violations"))
 
 
-def orphan_violations(child_name: str, child: DataFrame, column: str,
-                      parent: DataFrame, parent_key: str) -> DataFrame:
+def orphan_violations(child_name: str, child: DataFrame, refs: list[tuple],
+                      parents: dict[str, DataFrame]) -> list[DataFrame]:
     """Rows whose non-null reference has no exactly equal parent key.
 
-    The child is first reduced to (value, rows) so the anti-join shuffles
-    one row per distinct value, however skewed the reference is.
+    The child is read once and reduced to (reference values..., rows),
+    checkpointed when several checks share it; each check then shuffles one
+    row per distinct value, however skewed the references are.  ``refs``
+    holds ``(column, parent table, parent key)``.
     """
-    values = (child.where(F.col(column).isNotNull())
-              .groupBy(F.col(column).alias("__ref")).agg(F.count(F.lit(1)).alias("n")))
-    keys = parent.select(F.col(parent_key).alias("__ref")).where(F.col("__ref").isNotNull())
-    missing = values.join(keys.distinct(), "__ref", "left_anti")
-    return missing.agg(
-        F.lit(child_name).alias("table_name"), F.lit("orphan").alias("rule"),
-        F.lit(column).alias("column_name"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations"))
+    cols = [column for column, _, _ in refs]
+    grouped = child.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    if len(refs) > 1:
+        # Several checks read the compact pre-aggregate; write it once.
+        grouped = reliable_checkpoint(grouped)
+    out = []
+    for column, parent_name, parent_key in refs:
+        values = (grouped.where(F.col(column).isNotNull())
+                  .groupBy(F.col(column).alias("__ref")).agg(F.sum("n").alias("n")))
+        keys = (parents[parent_name].select(F.col(parent_key).alias("__ref"))
+                .where(F.col("__ref").isNotNull()).distinct())
+        missing = values.join(keys, "__ref", "left_anti")
+        out.append(missing.agg(
+            F.lit(child_name).alias("table_name"), F.lit("orphan").alias("rule"),
+            F.lit(column).alias("column_name"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations")))
+    return out
 
 
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """All declared checks, one row each, zero-filled."""
     parts = [not_null_violations(n, tables[n]) for n in REQUIRED_COLUMNS]
     parts += [duplicate_key_violations(n, tables[n]) for n in PRIMARY_KEYS]
-    parts += [orphan_violations(c, tables[c], col, tables[p], pk)
-              for c, col, p, pk in FOREIGN_KEYS]
+    by_child: dict[str, list[tuple]] = {}
+    for child, column, parent, parent_key in FOREIGN_KEYS:
+        by_child.setdefault(child, []).append((column, parent, parent_key))
+    for child, refs in by_child.items():
+        parts += orphan_violations(child, tables[child], refs, tables)
     parts = [p.select(*CHECK_COLUMNS).withColumn("violations", F.col("violations").cast("long"))
              for p in parts]
     return reduce(DataFrame.unionByName, parts)
