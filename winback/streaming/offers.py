@@ -4,7 +4,7 @@ The stream de-duplicates events by id and keeps running counts per (user,
 product) in state.  Each micro-batch re-decides only the pairs whose counts
 changed and writes those decisions to ``changes/batch_id=<n>``; the current
 offers are the latest decision per pair, where a pair whose latest decision
-is "skip" (it converted) or that lost its user or product has no offer.
+is "skip" (it converted) has no offer.
 """
 
 from __future__ import annotations
@@ -35,15 +35,16 @@ def running_pair_counts(events: DataFrame) -> DataFrame:
 
 def decide_changed(changed: DataFrame, users: DataFrame, products: DataFrame,
                    policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Decisions for the pairs of one batch; ``is_offer`` false for skips and orphans."""
-    known_users = users.select("user_id").distinct().withColumn("__u", F.lit(True))
+    """Decisions for the pairs of one batch; ``is_offer`` is false for skips.
+
+    Pairs of unknown shoppers or products are dropped (a left-semi and an
+    inner join): they can never hold an offer, so nothing has to be retracted.
+    """
     catalogue = products.select("product_id", "cost_price", "selling_price")
-    joined = (changed.join(known_users, "user_id", "left")
-              .join(catalogue, "product_id", "left"))
-    decided = with_offer_decision(with_intent_tier(joined, policy), policy)
-    exists = F.col("__u").isNotNull() & F.col("selling_price").isNotNull()
-    return decided.select(*OFFER_COLUMNS,
-                          (exists & (F.col("message_type") != "skip")).alias("is_offer"))
+    known = (changed.join(users.select("user_id"), "user_id", "left_semi")
+             .join(catalogue, "product_id"))
+    decided = with_offer_decision(with_intent_tier(known, policy), policy)
+    return decided.select(*OFFER_COLUMNS, (F.col("message_type") != "skip").alias("is_offer"))
 
 
 def start_incremental_offers(events: DataFrame, users: DataFrame, products: DataFrame,
