@@ -50,17 +50,19 @@ def funnel_stage_counts(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> D
 
 
 def daily_funnel_stage_counts(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Stage counts per UTC day; every day with any event gets all four stages."""
+    """Stage counts per UTC day; every day with any event gets all four stages.
+
+    One distinct pass over (day, type, user) keeps days whose events are all
+    of other types or anonymous, so no second scan or join is needed to
+    zero-fill them.
+    """
     from winback.operators.events import utc_day
 
-    dated = events.withColumn("day", utc_day())
-    active_days = dated.select("day").distinct()
-    wide = funnel_wide(dated, policy, by=["day"])
-    # Days whose events are all of non-stage types still get four zero rows.
-    zero = [F.coalesce(F.col(_stage_col(i)), F.lit(0)).alias(_stage_col(i))
-            for i in range(len(policy.stages))]
-    filled = active_days.join(wide, "day", "left").select("day", *zero)
-    return stage_counts_from_wide(filled, policy, by=["day"])
+    seen = events.select(utc_day().alias("day"), "event_type", "user_id").distinct()
+    known = F.col("user_id").isNotNull()
+    wide = seen.groupBy("day").agg(*[F.count_if(is_type(s) & known).alias(_stage_col(i))
+                                     for i, s in enumerate(policy.stages)])
+    return stage_counts_from_wide(wide, policy, by=["day"])
 
 
 def dropoffs_from_wide(wide: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
