@@ -212,3 +212,42 @@ SELECT channel, discount_tier, count(*) AS conversions,
        count(*) FILTER (WHERE lag < 0) AS before_send,
        avg(lag) AS mean_hours, min(lag) AS min_hours, max(lag) AS max_hours
 FROM s GROUP BY 1, 2"""
+
+
+def _briefing_sql() -> str:
+    def money(x: str) -> str:
+        return f"concat('$', format('{{:,.0f}}', {x}))"
+
+    texts = {
+        1: ("concat('Revenue of ', " + money("revenue") + ", ' is ', " + money("abs(gap)")
+            + ", CASE WHEN gap >= 0 THEN ' above' ELSE ' below' END, ' the ', "
+            + money("50000.0::DOUBLE") + ", ' target (', CAST(achievement AS VARCHAR), "
+            "'% achievement).')"),
+        2: ("concat('Cart abandonment is ', CAST(abandonment_rate AS VARCHAR), '%: ', "
+            "CAST(abandoners AS VARCHAR), ' shoppers carted without buying, leaving ', "
+            + money("revenue_at_risk") + ", ' of revenue at risk.')"),
+        3: ("concat(CAST(total_conversions AS VARCHAR), ' conversions came from ', "
+            "CAST(total_offers_sent AS VARCHAR), ' channel messages; return on messaging "
+            "spend is ', format('{:,.0f}', roas), 'x.')"),
+        4: ("concat('Targeted follow-ups could recover ', " + money("recovery_low")
+            + ", ' to ', " + money("recovery_high") + ", ' of the revenue at risk.')"),
+    }
+    rows = "\nUNION ALL ".join(
+        f"SELECT {p} AS priority, '{icon}' AS icon, '{title}' AS title, {texts[p]} AS description, "
+        f"'{impact}' AS impact, '{conf}' AS confidence, '{action}' AS action FROM b"
+        for p, icon, title, impact, conf, action in k.BRIEFING_ITEMS)
+    return f"""WITH {RISK_SQL}, {LEDGER_TOTALS_SQL},
+b AS (
+  SELECT k.revenue, {sql_round("k.revenue - 50000.0::DOUBLE")} AS gap,
+         {sql_round("k.revenue / 50000.0::DOUBLE * 100.0::DOUBLE")} AS achievement,
+         k.abandonment_rate, k.abandoners, r2.revenue_at_risk,
+         {sql_round("r2.revenue_at_risk * 0.30::DOUBLE")} AS recovery_low,
+         {sql_round("r2.revenue_at_risk * 0.50::DOUBLE")} AS recovery_high,
+         lt.total_conversions, lt.total_offers_sent,
+         CASE WHEN cost.cost > 0 THEN {sql_round("k.revenue / cost.cost")} ELSE 0.0::DOUBLE END
+           AS roas
+  FROM k, r2, lt, cost)
+{rows}"""
+
+
+EXECUTIVE_BRIEFING_SQL = _briefing_sql()
