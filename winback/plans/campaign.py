@@ -21,6 +21,7 @@ from winback.plans.common import (DEFAULT_RUN_TS, DISCOUNT_BUCKET_SQL, KPI_INPUT
                                    UNIQUE_EVENTS_SQL, pair_tiers_sql, tables,
                                    tiered_summary)
 from winback.plans.funnel import DROPOFFS_SQL
+from winback.plans.kpis import EXECUTIVE_BRIEFING_SQL
 from winback.plans.ledger import append_run, record_conversions
 from winback.plans.offers import CHANNEL_OUTBOX_SQL, MESSAGE_SQL, offers_for
 from winback.policy import DEFAULT_POLICY, Policy
@@ -369,3 +370,10 @@ SELECT user_id, product_id, channel, recipient, body,
        TIMESTAMP '{DEFAULT_RUN_TS:%Y-%m-%d %H:%M:%S}' AS sent_at, true AS ok,
        CAST(NULL AS VARCHAR) AS error
 FROM outbox"""
+
+GENERATED_MESSAGES_SQL = f"""WITH {PAIR_TIERS_SQL}
+SELECT user_id, product_id, message_type, {MESSAGE_SQL} AS generated_message,
+       'template' AS source
+FROM decisions WHERE message_type <> 'skip'"""
+
+GENERATED_BRIEFINGS_SQL = f"""SELECT *, 'template' AS source FROM ({EXECUTIVE_BRIEFING_SQL})"""

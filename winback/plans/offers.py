@@ -171,3 +171,14 @@ UNION ALL
 SELECT user_id, product_id, 'whatsapp',
        CASE WHEN starts_with(phone, 'whatsapp:') THEN phone ELSE 'whatsapp:' || phone END,
        NULL, body FROM o"""
+
+_P = DEFAULT_POLICY
+
+OFFER_PROMPTS_SQL = f"""WITH {PAIR_TIERS_SQL}
+SELECT user_id, product_id, message_type,
+       CASE WHEN message_type = 'discount' THEN {template_sql(_P.discount_system_prompt)}
+            ELSE {template_sql(_P.nudge_system_prompt)} END AS system_prompt,
+       concat({template_sql(_P.prompt_head_template)},
+              CASE WHEN message_type = 'discount' THEN {template_sql(_P.prompt_discount_template)}
+                   ELSE {template_sql(_P.prompt_nudge_template)} END) AS user_prompt
+FROM decisions WHERE message_type <> 'skip'"""

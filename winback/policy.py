@@ -89,6 +89,13 @@ class Policy:
         "the product, highlight its benefits and end with a gentle call to "
         "action. Never mention a discount.")
 
+    # The request half of a model prompt: a head for every offer, then the
+    # discount or nudge ask.
+    prompt_head_template: str = ("Customer name: {name}\nProduct: {product} "
+                                 "(Category: {category})\n")
+    prompt_discount_template: str = "Discount: {pct}% off\nWrite a discount offer message."
+    prompt_nudge_template: str = "Write a nudge message about the product's benefits."
+
     stages: tuple = FUNNEL_STAGES
 
     @property
