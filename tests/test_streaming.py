@@ -84,3 +84,12 @@ def test_conversion_stream_takes_later_earlier_times(spark):
             stream, f"{root}/out", f"{root}/ck"))
     got = _sorted(conversions.read_current_ledger(spark, ledger, f"{root}/out"))
     assert got == _sorted(apply_conversions(ledger, b.conversions(spark, all_rows)))
+
+
+def test_stream_results_before_any_batch_are_empty_or_zero(spark):
+    folder = work_dir(spark, "test_no_batches")
+    assert offers.read_current_offers(spark, folder).count() == 0
+    kpis = funnel.read_core_kpis(spark, folder).first()
+    assert (kpis.total_users, kpis.revenue, kpis.retention_rate) == (0, 0.0, 100.0)
+    assert [r.users for r in funnel.read_funnel_counts(spark, f"{folder}/counts").collect()] == [
+        0, 0, 0, 0]

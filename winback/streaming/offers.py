@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from winback.operators.events import CART, CHECKOUT, PURCHASE, VIEW, is_type
 from winback.operators.intent import with_intent_tier
 from winback.operators.offers import with_offer_decision
 from winback.policy import DEFAULT_POLICY, Policy
-from winback.streaming.common import overwrite_path
+from winback.streaming.common import overwrite_path, read_optional
 
 OFFER_COLUMNS = ["user_id", "product_id", "intent_tier", "purchase_probability",
                  "final_discount_pct", "message_type"]
@@ -59,9 +60,18 @@ def start_incremental_offers(events: DataFrame, users: DataFrame, products: Data
             .foreachBatch(merge).trigger(availableNow=True).start())
 
 
+CHANGE_SCHEMA = T.StructType([
+    T.StructField("user_id", T.StringType()), T.StructField("product_id", T.StringType()),
+    T.StructField("intent_tier", T.StringType()),
+    T.StructField("purchase_probability", T.DoubleType()),
+    T.StructField("final_discount_pct", T.DoubleType()),
+    T.StructField("message_type", T.StringType()), T.StructField("is_offer", T.BooleanType()),
+    T.StructField("batch_id", T.LongType())])
+
+
 def read_current_offers(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest decision per pair, kept when it is an offer."""
-    changes = spark.read.parquet(f"{folder}/changes")
+    """Latest decision per pair, kept when it is an offer (empty before any batch)."""
+    changes = read_optional(spark, f"{folder}/changes", CHANGE_SCHEMA)
     latest = (changes.groupBy("user_id", "product_id")
               .agg(F.max_by(F.struct(*OFFER_COLUMNS[2:], "is_offer"), F.col("batch_id"))
                    .alias("d")))
