@@ -119,6 +119,12 @@ def test_dashboard_document_is_one_nested_row(spark, small_dir):
     assert set(row.segments) == {"Very High Intent", "High Intent", "Low Intent", "Converted"}
     assert len(row.top_abandoned_products) <= 5
     assert row.kpis.total_offers_sent == t.sent_offers.distinct().count()
+    assert row.kpis.health_status in {"Excellent Health", "Good Health", "Risk Detected"}
+    assert sum(row.segments.values()) == row.kpis.total_users
+    assert set(row.segment_shares) == set(row.segments)
+    costs = {c.channel: c for c in row.channel_costs}
+    assert costs["sms"].volume == row.kpis.sms_sent
+    assert costs["email"].cost == row.kpis.emails_sent * 0.001
 
 
 def test_validate_events_writes_clean_table_and_quarantine(spark, odd_dir):

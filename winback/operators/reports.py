@@ -8,11 +8,11 @@ schema, so what a caller sees is what a reporting tool will load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from winback.functions import fixed_text
+from winback.functions import fixed_text, js_round
 from winback.operators import funnel as fn
 from winback.operators import kpis
 from winback.operators.frames import combine_rows
@@ -148,15 +148,20 @@ def dashboard_document(events: DataFrame, users: DataFrame, products: DataFrame,
     """The one-row nested dashboard document.
 
     Figures come from a ``ShopSummary`` (two reads of the events), the
-    top-abandoned pass and the ledger; the KPI row is checkpointed because
-    both the ``kpis`` block and the briefing use it.  Every list has a size
+    top-abandoned pass and the ledger; the KPI row (with the health score) is
+    checkpointed because the ``kpis`` block, the channel costs and the
+    briefing all use it.  Segment shares are whole percentages of all
+    shoppers, as dashboards show them.  Every list has a size
     fixed by the policy (stages, tiers, top five, four insights, discount
     buckets) except category revenue, which has one entry per category.
     """
     from winback.operators.shop import ShopSummary
     shop = ShopSummary(events, policy)
+    kpi_base = kpis.dashboard_kpis(events, ledger, policy, inputs=shop.kpi_inputs())
+    health = kpis.health_cols(F.col("retention_rate"), F.col("revenue_achievement"), policy)
     kpi_row = reliable_checkpoint(
-        kpis.dashboard_kpis(events, ledger, policy, inputs=shop.kpi_inputs()))
+        kpi_base.select("*", *health)
+        .withColumnRenamed("score", "health_score").withColumnRenamed("status", "health_status"))
     wide = shop.funnel_wide()
     funnel = fn.stage_counts_from_wide(wide, policy).agg(
         F.transform(F.sort_array(F.collect_list(F.struct("stage_order", "stage", "users"))),
@@ -168,8 +173,22 @@ def dashboard_document(events: DataFrame, users: DataFrame, products: DataFrame,
     offer_perf = kpis.offer_performance(ledger).agg(
         F.sort_array(F.collect_list(F.struct("discount_tier", "messages_sent", "conversions",
                                              "conversion_rate"))).alias("offer_performance"))
-    segments = shop.segment_counts().agg(
-        F.map_from_entries(F.collect_list(F.struct("intent_tier", "users"))).alias("segments"))
+    seg = shop.segment_counts()
+    total = F.sum("users").over(Window.partitionBy())
+    # Four tier rows at most, so one window partition is fine.
+    shares = seg.select("intent_tier", "users", F.when(total > 0, js_round(
+        F.col("users").cast("double") / total.cast("double") * F.lit(100.0)))
+        .otherwise(F.lit(0)).cast("long").alias("share_pct"))
+    segments = shares.agg(
+        F.map_from_entries(F.collect_list(F.struct("intent_tier", "users"))).alias("segments"),
+        F.map_from_entries(F.collect_list(F.struct("intent_tier", "share_pct")))
+        .alias("segment_shares"))
+    channel_costs = kpi_row.select(F.array(*[
+        F.struct(F.lit(c).alias("channel"), F.col(f"{c if c != 'email' else 'emails'}_sent")
+                 .alias("volume"), F.lit(float(u)).alias("unit_cost"),
+                 (F.col(f"{c if c != 'email' else 'emails'}_sent").cast("double")
+                  * F.lit(float(u))).alias("cost"))
+        for c, u in policy.channel_costs]).alias("channel_costs"))
     categories = shop.revenue_by_category().agg(
         F.transform(F.sort_array(F.collect_list(F.struct(
             (-F.col("revenue")).alias("k"), F.col("category"), F.col("revenue")))),
@@ -182,6 +201,6 @@ def dashboard_document(events: DataFrame, users: DataFrame, products: DataFrame,
     brief_row = brief.agg(F.sort_array(F.collect_list(F.struct(
         *kpis.BRIEFING_COLUMNS))).alias("executive_briefing"))
     kpi_struct = kpi_row.select(F.struct(*kpi_row.columns).alias("kpis"))
-    doc = combine_rows(kpi_struct, funnel, dropoffs, offer_perf, segments, categories, top,
-                       brief_row)
+    doc = combine_rows(kpi_struct, funnel, dropoffs, offer_perf, segments, channel_costs,
+                       categories, top, brief_row)
     return doc.select(F.lit(generated_at).cast("timestamp").alias("generated_at"), "*")
