@@ -38,3 +38,23 @@ def test_js_round_and_safe_ratio(spark):
                      safe_ratio("a", "z", 100.0).alias("guarded")).collect()
     assert [r.share for r in rows] == [7, 93]
     assert rows[0].guarded == 0.0 and rows[1].guarded == 1400.0
+
+
+def test_py_round_property_over_arbitrary_doubles(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    values = []
+
+    @settings(max_examples=400, deadline=None)
+    @given(st.floats(min_value=-1e12, max_value=1e12, allow_nan=False, allow_infinity=False))
+    def collect(x):
+        values.append(x)
+
+    collect()
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    rows = df.select("x", *[py_round("x", d).alias(f"r{d}") for d in (0, 1, 2, 4)]).collect()
+    for row in rows:
+        for d in (0, 1, 2, 4):
+            want = round(row.x, d) + 0.0
+            assert row[f"r{d}"] == want, (row.x, d, row[f"r{d}"], want)
