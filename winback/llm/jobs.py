@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from winback.llm import language, lattice_lm, packing, piece_codec, quality, token_counts
+from winback.llm import language, lattice_lm, near_duplicates, packing, piece_codec, quality, token_counts
 from winback.llm.vocabulary import read_file
 
 
@@ -33,6 +33,11 @@ def sequence_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of similar documents that each document belongs to."""
+    return near_duplicates.classify(table(spark, tables_dir, "documents")).drop("text_hash")
+
+
 def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality figures and verdict for each document."""
     return quality.judge_quality(table(spark, tables_dir, "documents"), vocabulary("piece_bpe_32k.model"))
