@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from winback.llm.texts import Memo, annotate, keep_where
+from winback.llm.texts import Memo, annotate, keep_where, packed
 
 UNKNOWN = "und"
 
@@ -92,7 +92,7 @@ class LanguageModel:
     def _count(self, word: bytes) -> bytes:
         """Letters of the word, then its phrases in each language."""
         if text := letters(word.decode()):
-            return np.array([len(text) - 1, *(a.phrases(text) for a in self.automata)], "<u4").tobytes()
+            return packed([len(text) - 1, *(a.phrases(text) for a in self.automata)])
         return bytes(4 * (len(self.automata) + 1))
 
     def predict(self, text: bytes) -> tuple[str, float]:

@@ -23,41 +23,42 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from winback.llm.texts import Memo, batch_of, slices, utf8
+from winback.llm.texts import Memo, batch_of, packed, slices, utf8
 
-#: Put between words to encode many in one call.
-SEPARATOR = "\x01"
+#: Punctuation that ends words, encoded apart from them.
+ENDINGS = b".,;:!?%*&$#"
 
 
 class WordTokenizer:
-    """Ids of texts by a tokenizer that splits at white space, each distinct word encoded once."""
+    """Ids of texts, each distinct word encoded once.
+
+    For tokenizers that lower-case, split at white space and keep letters apart from
+    punctuation. Words of plain Latin letters go straight to the tokenizer's model.
+    """
 
     def __init__(self, definition: bytes) -> None:
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_str(definition.decode())
-        self.known = Memo(self._encode)
-        self.separator = self._encode(SEPARATOR.encode())
-
-    def _encode(self, word: bytes) -> bytes:
-        return np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-
-    def learn(self, words: set[bytes]) -> None:
-        """Encodes the words not met before, joined into one text."""
-        new = [w for w in words if w not in self.known and SEPARATOR.encode() not in w]
-        if len(self.known) + len(new) > self.known.limit:
-            self.known.clear()
-            new = [w for w in words if SEPARATOR.encode() not in w]
-        data = self._encode(f" {SEPARATOR} ".encode().join([*new, b""]))
-        ends = np.flatnonzero(np.frombuffer(data, "<u4") == np.frombuffer(self.separator, "<u4")[0]) * 4
-        starts = [0, *(ends + 4).tolist()]
-        self.known.update(zip(new, (data[a:b] for a, b in zip(starts, ends.tolist(), strict=False)), strict=True))
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        words = [text.split() for text in texts]
-        self.learn(set().union(*words))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        self.split = self.tokenizer.model.tokenize
+        self.byte_letters = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.words = Memo(self._encode_word, limit=500_000)
+
+    def _encode_word(self, word: bytes) -> bytes:
+        """Little-endian 32-bit ids of a word."""
+        stem = word.rstrip(ENDINGS)
+        if len(stem) < len(word) and stem[-1:].isalnum():
+            return self.words[stem] + self.words[word[len(stem) :]]
+        text = word.decode()
+        if text.isalpha() and (text.isascii() or max(text) < "\u0100"):
+            text = text.lower()
+            tokens = self.split(text if text.isascii() else self.byte_letters(text)[0][0])
+            return packed([t.id for t in tokens])
+        return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def encode(self, text: bytes) -> bytes:
+        return b"".join(map(self.words.__getitem__, text.split()))
 
 
 @lru_cache(maxsize=1)
@@ -188,12 +189,12 @@ def pack_documents(
             T.StructField("ids", T.BinaryType()),
         ]
     )
-    end = np.array([end_id], "<u4").tobytes()
+    end = packed([end_id])
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         encoder = tokenizer_of(tokenizer)
         for part in slices(batches):
-            for name, ids in zip(part.column(0).to_pylist(), encoder.encode(utf8(part.column(1))), strict=True):
+            for name, ids in zip(part.column(0).to_pylist(), map(encoder.encode, utf8(part.column(1))), strict=True):
                 yield Piece((name, len(ids) // 4 + 1), 0, ids + end)
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Piece]]:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from winback.llm.texts import Memo, annotate
+from winback.llm.texts import Memo, annotate, packed
 from winback.llm.vocabulary import SPACE, pieces_of
 
 SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -72,7 +72,7 @@ class PieceCodec:
             else:
                 ids.append(self.pieces.ids[token])
                 end -= len(token)
-        return np.array(ids[::-1], "<i4").tobytes()
+        return packed(ids[::-1])
 
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(b"".join(map(self.segment_ids.__getitem__, segments(text))), "<i4")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from winback.llm.texts import Memo, annotate, keep_where
+from winback.llm.texts import Memo, annotate, keep_where, packed
 
 
 class Band(NamedTuple):
@@ -96,7 +96,7 @@ class QualityRules:
 
     def _word_facts(self, word: bytes) -> tuple[bytes, str]:
         text = word.decode()
-        return np.array(self.processor.encode(text), "<i4").tobytes(), script_of(text)
+        return packed(self.processor.encode(text)), script_of(text)
 
     def judge(self, text: bytes) -> tuple:
         """The values of ``FIELDS`` for one text."""

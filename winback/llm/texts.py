@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -30,6 +31,11 @@ class Memo(dict):
         return value
 
 
+def packed(numbers: Sequence[int]) -> bytes:
+    """Little-endian unsigned 32-bit numbers."""
+    return struct.pack(f"<{len(numbers)}I", *numbers)
+
+
 def utf8(column: pa.Array) -> list[bytes]:
     """The texts of a string column as UTF-8; a null is an empty text."""
     return column.fill_null("").cast(pa.large_binary()).to_pylist()
