@@ -10,8 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from winback.llm import language, lattice_lm, near_duplicates, packing, piece_codec, quality, token_counts
+from winback.llm import archives, language, lattice_lm, near_duplicates, packing, piece_codec, quality, token_counts
 from winback.llm.vocabulary import read_file
+from winback.session import work_dir
 
 
 def vocabulary(name: str) -> bytes:
@@ -27,6 +28,14 @@ def fold(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
 
 
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes all pages to web archives and lists the records read back from them."""
+    folder = work_dir(spark, "archives")
+    archives.write_archives(table(spark, tables_dir, "pages"), folder)
+    records = archives.read_archives(spark, folder, payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def sequence_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     pieces = packing.pack_documents(table(spark, tables_dir, "documents"), vocabulary("word_bpe_49k.json"))

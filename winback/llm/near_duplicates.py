@@ -207,7 +207,7 @@ def classify(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     copies = reliable_checkpoint(stored.join(firsts, "digest", "left").select("row", "id", "text_hash", F.coalesce("first", "row").alias("first")))
     distinct = copies.where("row = first").select("row")
     pairs = reliable_checkpoint(candidate_pairs(stored.select("row", "buckets").join(distinct, "row")))
-    roots = connected(similar_pairs(pairs, stored.select("row", "shingles")))
+    roots = connected(reliable_checkpoint(similar_pairs(pairs, stored.select("row", "shingles"))))
     members = copies.join(roots.withColumnRenamed("row", "first"), "first", "left").select(
         "row", "id", "text_hash", F.coalesce("root", "first").alias("root")
     )
