@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from winback.llm import archives, language, lattice_lm, near_duplicates, packing, piece_codec, quality, token_counts
+from winback.llm import archives, language, lattice_lm, near_duplicates, neighbours, packing, personal_data, piece_codec, quality, token_counts
 from winback.llm.vocabulary import read_file
 from winback.session import work_dir
 
@@ -28,6 +28,26 @@ def fold(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
 
 
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return neighbours.nearest(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and positions of personal data in each document."""
+    docs = table(spark, tables_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.learn_tagger(docs))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["base"])
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes all pages to web archives and lists the records read back from them."""
     folder = work_dir(spark, "archives")
