@@ -64,7 +64,7 @@ def sequence_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of similar documents that each document belongs to."""
-    return near_duplicates.classify(table(spark, tables_dir, "documents")).drop("text_hash")
+    return near_duplicates.classify(table(spark, tables_dir, "documents")).drop("identity")
 
 
 def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from winback.llm.texts import Memo, annotate, keep_where, packed
+from winback.llm.texts import Memo, annotate, keep_where, packed, prepared
 
 UNKNOWN = "und"
 
@@ -105,31 +104,30 @@ class LanguageModel:
         return self.languages[first], 1 - phrases[first] / phrases[others[0]] if others else 1.0
 
 
-@lru_cache(maxsize=1)
-def model_of(samples: Samples) -> LanguageModel:
-    return LanguageModel(samples)
-
-
 def learn_languages(
     labelled: DataFrame,
     text: str = "text",
     language: str = "lang",
+    languages: int = 200,
     texts_per_language: int = 100,
     letters_per_language: int = 60_000,
 ) -> Samples:
     """Sample words of each language in the column ``language``.
 
-    The sample is bounded: for each language the ``texts_per_language`` texts of at most
+    The sample is bounded: for each of at most ``languages`` labels the ``texts_per_language`` texts of at most
     100,000 characters with the smallest hashes, and of their words the most frequent, up to
-    ``letters_per_language`` letters. Null texts and labels are not learned from.
+    ``letters_per_language`` letters. Equal texts count once. Null texts and labels are not learned from.
     """
-    order = Window.partitionBy("language").orderBy(F.xxhash64("sample"), "sample")
-    rows = (
+    texts = (
         labelled.select(F.col(language).cast("string").alias("language"), F.col(text).cast("string").alias("sample"))
         .where("language is not null and length(sample) between 1 and 100000")
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= texts_per_language)
+        .withColumn("order", F.xxhash64("sample"))
     )
+    first = Window.partitionBy("language").orderBy("order")
+    ranked = texts.select("language", "order").distinct().withColumn("place", F.row_number().over(first))
+    sampled = ranked.where(F.col("place") <= texts_per_language).groupBy("language")
+    last = sampled.agg(F.max("order").alias("last"), F.count("*").alias("n")).orderBy(F.desc("n"), "language").limit(languages)
+    rows = texts.join(F.broadcast(last), "language").where("order <= last").select("language", "sample").distinct()
     words: dict[str, Counter[str]] = {}
     for row in rows.toLocalIterator():
         words.setdefault(row.language, Counter()).update(filter(None, map(letters, row.sample.split())))
@@ -150,7 +148,7 @@ def identify_languages(docs: DataFrame, samples: Samples, keep: Sequence[str] =
     """
 
     def run(texts: list[bytes]) -> list[pa.Array]:
-        names, scores = zip(*map(model_of(samples).predict, texts), strict=True)
+        names, scores = zip(*map(prepared(LanguageModel, samples).predict, texts), strict=True)
         return [pa.array(names, pa.string()), pa.array(scores, pa.float64())]
 
     fields = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
@@ -161,7 +159,7 @@ def keep_identified(docs: DataFrame, samples: Samples, text: str = "text", min_s
     """The rows, with all columns, whose text is clearly in one of the learned languages."""
 
     def clear(texts: list[bytes]) -> pa.Array:
-        found = map(model_of(samples).predict, texts)
+        found = map(prepared(LanguageModel, samples).predict, texts)
         return pa.array([name != UNKNOWN and score >= min_score for name, score in found], pa.bool_())
 
     return keep_where(docs, text, clear)

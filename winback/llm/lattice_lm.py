@@ -15,7 +15,6 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from winback.llm.texts import annotate, batch_of, slices, utf8
+from winback.llm.texts import annotate, batch_of, prepared, slices, utf8
 from winback.llm.vocabulary import SPACE, log_probabilities
 from winback.session import reliable_checkpoint
 
@@ -62,11 +61,6 @@ class Lattice:
         return total[-1]
 
 
-@lru_cache(maxsize=1)
-def lattice_of(model: bytes) -> Lattice:
-    return Lattice(model)
-
-
 def tokens(text: bytes) -> list[bytes]:
     """Words split at ASCII white space, A to Z in lower case, and the end token."""
     return [*text.lower().split(), END]
@@ -125,7 +119,7 @@ def score_documents(
         counted,
         ["token", "count"],
         "token",
-        lambda words: [pa.array(map(lattice_of(model).log_probability, words), pa.float64())],
+        lambda words: [pa.array(map(prepared(Lattice, model).log_probability, words), pa.float64())],
         [T.StructField("lattice", T.DoubleType())],
     )
     words = reliable_checkpoint(lattice)

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -190,8 +190,13 @@ def connected(links: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("row"), F.col("b").alias("root"))
 
 
+def identity_of(key: str, text: str) -> Column:
+    """Tells rows apart by key and text; 96 bits, never null."""
+    return F.struct(F.xxhash64(key, text).alias("long"), F.hash(text, key).alias("short"))
+
+
 def classify(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per row of ``docs``: ``key``, ``text_hash``, ``class_id`` and ``kept``.
+    """One row per row of ``docs``: ``key``, ``identity``, ``class_id`` and ``kept``.
 
     ``class_id`` is the ``key`` of the one row of the class that is ``kept``. A row whose text
     is null or has no word is a class of its own, and so is a text that nothing resembles.
@@ -200,24 +205,23 @@ def classify(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     """
     spark = docs.sparkSession
     path = f"{work_dir(spark, 'near_duplicates')}/features"
-    source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text))
-    annotate(source, ["row", "id", "text_hash"], text, features, FEATURES).write.parquet(path)
+    source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("id"), identity_of(key, text).alias("identity"), F.col(text))
+    annotate(source, ["row", "id", "identity"], text, features, FEATURES).write.parquet(path)
     stored = spark.read.parquet(path)
     firsts = stored.where("digest is not null").groupBy("digest").agg(F.min("row").alias("first"))
-    copies = reliable_checkpoint(stored.join(firsts, "digest", "left").select("row", "id", "text_hash", F.coalesce("first", "row").alias("first")))
+    copies = reliable_checkpoint(stored.join(firsts, "digest", "left").select("row", "id", "identity", F.coalesce("first", "row").alias("first")))
     distinct = copies.where("row = first").select("row")
     pairs = reliable_checkpoint(candidate_pairs(stored.select("row", "buckets").join(distinct, "row")))
     roots = connected(reliable_checkpoint(similar_pairs(pairs, stored.select("row", "shingles"))))
     members = copies.join(roots.withColumnRenamed("row", "first"), "first", "left").select(
-        "row", "id", "text_hash", F.coalesce("root", "first").alias("root")
+        "row", "id", "identity", F.coalesce("root", "first").alias("root")
     )
     names = members.where("row = root").select("root", F.col("id").alias("class_id"))
-    return members.join(names, "root").select(F.col("id").alias(key), "text_hash", "class_id", (F.col("row") == F.col("root")).alias("kept"))
+    return members.join(names, "root").select(F.col("id").alias(key), "identity", "class_id", (F.col("row") == F.col("root")).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of each class, with all columns of ``docs``."""
-    kept = classify(docs, key, text).where("kept").select(F.col(key).alias("kept id"), F.col("text_hash").alias("kept hash"))
-    hashed = docs.withColumn("text hash", F.xxhash64(text))
-    same = hashed[key].eqNullSafe(kept["kept id"]) & (hashed["text hash"] == kept["kept hash"])
-    return hashed.join(kept, same, "left_semi").dropDuplicates([key, "text hash"]).drop("text hash")
+    name = "_".join(["identity", *docs.columns])  # longer than each other name
+    kept = classify(docs, key, text).where("kept").select(F.col("identity").alias(name))
+    return docs.withColumn(name, identity_of(key, text)).join(kept, name, "left_semi").dropDuplicates([name]).drop(name)

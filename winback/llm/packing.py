@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections import defaultdict, deque
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from winback.llm.texts import Memo, batch_of, packed, slices, utf8
+from winback.llm.texts import Memo, batch_of, packed, prepared, slices, utf8
 
 #: Punctuation that ends words, encoded apart from them.
 ENDINGS = b".,;:!?%*&$#"
@@ -61,11 +60,6 @@ class WordTokenizer:
         return b"".join(map(self.words.__getitem__, text.split()))
 
 
-@lru_cache(maxsize=1)
-def tokenizer_of(definition: bytes) -> WordTokenizer:
-    return WordTokenizer(definition)
-
-
 class Piece(NamedTuple):
     """Consecutive ids of a document: ``start`` counts the document's ids before them."""
 
@@ -192,7 +186,7 @@ def pack_documents(
     end = packed([end_id])
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        encoder = tokenizer_of(tokenizer)
+        encoder = prepared(WordTokenizer, tokenizer)
         for part in slices(batches):
             for name, ids in zip(part.column(0).to_pylist(), map(encoder.encode, utf8(part.column(1))), strict=True):
                 yield Piece((name, len(ids) // 4 + 1), 0, ids + end)

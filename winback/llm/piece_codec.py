@@ -13,7 +13,6 @@ into the space behind it, and each run of spaces with its word is encoded once a
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -21,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from winback.llm.texts import Memo, annotate, packed
+from winback.llm.texts import Memo, annotate, packed, prepared
 from winback.llm.vocabulary import SPACE, pieces_of
 
 SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -83,11 +82,6 @@ class PieceCodec:
         return data.removeprefix(b" ").decode(errors="replace")
 
 
-@lru_cache(maxsize=1)
-def codec_of(model: bytes) -> PieceCodec:
-    return PieceCodec(model)
-
-
 def encode_and_decode(docs: DataFrame, model: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Token ids of every whole text, and the text decoded from them again.
 
@@ -97,7 +91,7 @@ def encode_and_decode(docs: DataFrame, model: bytes, key: str = "doc_id", text:
     """
 
     def run(texts: list[bytes]) -> list[pa.Array]:
-        codec = codec_of(model)
+        codec = prepared(PieceCodec, model)
         ids = [codec.encode(t.decode()) for t in texts]
         offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return [pa.ListArray.from_arrays(offsets, np.concatenate(ids)), pa.array(map(codec.decode, ids), pa.string())]

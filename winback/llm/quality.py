@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import unicodedata
 from collections import Counter
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from winback.llm.texts import Memo, annotate, keep_where, packed
+from winback.llm.texts import Memo, annotate, keep_where, packed, prepared
 
 
 class Band(NamedTuple):
@@ -138,11 +137,6 @@ class QualityRules:
         )
 
 
-@lru_cache(maxsize=1)
-def rules_of(model: bytes) -> QualityRules:
-    return QualityRules(model)
-
-
 def judge_quality(docs: DataFrame, model: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and the columns of ``FIELDS`` for every whole text.
 
@@ -151,11 +145,11 @@ def judge_quality(docs: DataFrame, model: bytes, key: str = "doc_id", text: str
     """
 
     def run(texts: list[bytes]) -> list[pa.Array]:
-        return [pa.array(column) for column in zip(*map(rules_of(model).judge, texts), strict=True)]
+        return [pa.array(column) for column in zip(*map(prepared(QualityRules, model).judge, texts), strict=True)]
 
     return annotate(docs, [key], text, run, [T.StructField(name, kind) for name, kind in FIELDS.items()])
 
 
 def keep_good(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
     """The rows whose text passes all rules, with all their columns."""
-    return keep_where(docs, text, lambda texts: pa.array([rules_of(model).judge(t)[-1] for t in texts]))
+    return keep_where(docs, text, lambda texts: pa.array([prepared(QualityRules, model).judge(t)[-1] for t in texts]))

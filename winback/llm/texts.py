@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,6 +32,12 @@ class Memo(dict):
         return value
 
 
+@lru_cache(maxsize=1)
+def prepared(kind: Callable, argument):
+    """``kind(argument)``, kept for the next task; only the latest, so that a worker holds one model."""
+    return kind(argument)
+
+
 def packed(numbers: Sequence[int]) -> bytes:
     """Little-endian unsigned 32-bit numbers."""
     return struct.pack(f"<{len(numbers)}I", *numbers)

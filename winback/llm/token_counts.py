@@ -9,7 +9,6 @@ piece and counts as its UTF-8 bytes.
 
 from __future__ import annotations
 
-from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from winback.llm.piece_codec import segments
-from winback.llm.texts import Memo, annotate
+from winback.llm.texts import Memo, annotate, prepared
 from winback.llm.vocabulary import log_probabilities
 
 #: How much less likely than the rarest piece an unknown character is (natural log).
@@ -59,11 +58,6 @@ class TokenCounter:
         return sum(map(self.segment_count.__getitem__, segments(text)))
 
 
-@lru_cache(maxsize=1)
-def counter_of(model: bytes) -> TokenCounter:
-    return TokenCounter(model)
-
-
 def count_tokens(docs: DataFrame, model: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``n_tokens`` of every whole text.
 
@@ -72,7 +66,7 @@ def count_tokens(docs: DataFrame, model: bytes, key: str = "doc_id", text: str =
     """
 
     def run(texts: list[bytes]) -> list[pa.Array]:
-        counter = counter_of(model)
+        counter = prepared(TokenCounter, model)
         return [pa.array([counter.count(t.decode()) for t in texts], pa.int64())]
 
     return annotate(docs, [key], text, run, [T.StructField("n_tokens", T.LongType())])
