@@ -73,14 +73,14 @@ class EchoModel:
     """Stub text model: fails for nudges, echoes the first prompt line otherwise."""
 
     def complete(self, system, user, temperature, max_tokens):
-        if "nudge" in user:
+        if "stays the same" in user:
             raise TimeoutError("model timed out")
         return "  " + user.splitlines()[0] + "  "
 
 
 def test_generated_messages_fall_back_per_row(spark):
     got = {r.user_id: r for r in generated_messages(_offers(spark), EchoModel).collect()}
-    assert got["u1"].source == "model" and got["u1"].generated_message == "Customer name: Ana"
+    assert got["u1"].source == "model" and got["u1"].generated_message.startswith("Ana has not paid")
     assert got["u2"].source == "template" and "our product" in got["u2"].generated_message
     none = generated_messages(_offers(spark), None).collect()
     assert {r.source for r in none} == {"template"}
@@ -125,7 +125,7 @@ def test_campaign_with_model_and_sender_keeps_one_text_per_offer(spark, small_di
                           sender_factory=FlakySms).collect()
     by_pair = {(r.user_id, r.product_id): r.message for r in offers}
     for offer in offers:
-        from_model = offer.message.startswith("Customer name:")
+        from_model = "has not paid for this item yet" in offer.message
         assert from_model == (offer.message_type == "discount")
     ledger = store.read("sent_offers").where(F.col("run_id") == "20261201T090000").collect()
     assert len(ledger) == 3 * len(offers)

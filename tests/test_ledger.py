@@ -31,7 +31,9 @@ def test_ledger_rows_three_per_offer_with_stable_unique_ids(spark):
              for r in lg.ledger_rows(_offers(spark, 50).repartition(7), RUN).collect()}
     assert again == {(r.user_id, r.product_id, r.channel): r.offer_id for r in rows}
     base = lg.run_base_id(RUN)
-    assert sorted(r.offer_id - base for r in rows) == list(range(150))
+    assert all(0 <= r.offer_id - base < 1 << lg.RUN_SHIFT for r in rows)
+    later = {r.offer_id for r in lg.ledger_rows(_offers(spark, 50), RUN + dt.timedelta(seconds=30)).collect()}
+    assert not later & {r.offer_id for r in rows}
 
 
 def test_dense_sequence_is_dense_per_group(spark):

@@ -31,11 +31,18 @@ def dry_run_log(outbox: DataFrame, run_ts: dt.datetime) -> DataFrame:
 
 def _send_batches(sender_factory: Callable, run_key: str, sent_at: pd.Timestamp):
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sender = sender_factory()
+        try:
+            sender, broken = sender_factory(), None
+        except Exception as exc:
+            sender, broken = None, f"{type(exc).__name__}: {exc}"
         for batch in batches:
             oks, errors = [], []
             for row in batch.itertuples(index=False):
                 key = f"{row.user_id}|{row.product_id}|{row.channel}|{run_key}"
+                if broken:
+                    oks.append(False)
+                    errors.append(broken)
+                    continue
                 try:
                     ok, error = sender.send(row.channel, row.recipient, row.subject,
                                             row.body, key)

@@ -26,7 +26,10 @@ from winback.session import reliable_checkpoint
 def _completions(model_factory: Callable, key_cols: list[str], temperature: float,
                  max_tokens: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = model_factory()
+        try:
+            model = model_factory()
+        except Exception:  # without a model every call below fails into its own row
+            model = None
         for batch in batches:
             texts = []
             for system, user in zip(batch["system_prompt"], batch["user_prompt"]):
@@ -88,14 +91,16 @@ BRIEFING_SCHEMA = T.ArrayType(T.StructType([
     T.StructField("confidence", T.StringType()), T.StructField("priority", T.IntegerType()),
     T.StructField("action", T.StringType())]))
 
-BRIEFING_SYSTEM = ("You are an e-commerce analytics expert. Answer with a JSON array only.")
+BRIEFING_SYSTEM = "Reply with valid JSON and no other text."
 
 
 def briefing_prompt(kpis: DataFrame, context: DataFrame) -> DataFrame:
     """One prompt per KPI row: the figures as JSON and the required reply shape."""
-    ask = ("Write exactly four executive insights about this shop as a JSON array of "
-           "objects with keys icon, title, description, impact (HIGH IMPACT or MEDIUM "
-           "IMPACT), confidence (like 85%), priority (1-4) and action. Data: ")
+    ask = ("Here are an online shop's figures. Tell its owner the four things that matter "
+           "most, numbered by priority from 1. Reply with a list of four objects. Their "
+           "fields: priority, icon (one word), title, description (with the figures behind "
+           "it), action (one sentence), impact (HIGH IMPACT or MEDIUM IMPACT), confidence "
+           "(a percentage). Figures: ")
     data = F.to_json(F.struct(F.struct(*[F.col(c) for c in kpis.columns]).alias("kpis"),
                               *[F.col(c) for c in context.columns]))
     from winback.operators.frames import broadcast_one_row

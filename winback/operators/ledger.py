@@ -19,9 +19,11 @@ from winback.policy import DEFAULT_POLICY, Policy
 LEDGER_COLUMNS = ["offer_id", "user_id", "product_id", "discount_applied", "message_type",
                   "channel", "message_text", "sent_at", "converted", "conversion_timestamp"]
 
-# Offer ids of a campaign run are (minutes since 2000-01-01 of the run time)
-# shifted left by RUN_SHIFT bits, plus a dense sequence number within the run.
-RUN_SHIFT = 36
+# Offer ids of a campaign run are the seconds from 2000-01-01 to the run time,
+# shifted left by RUN_SHIFT bits, plus a number within the run: a hash bucket
+# and the row's position in it.
+RUN_SHIFT = 31
+BUCKET_SHIFT = 20
 _EPOCH = dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -29,10 +31,10 @@ def run_base_id(run_ts: dt.datetime) -> int:
     """First offer id of the run starting at ``run_ts`` (an aware or UTC datetime)."""
     if run_ts.tzinfo is None:
         run_ts = run_ts.replace(tzinfo=dt.timezone.utc)
-    minutes = int((run_ts - _EPOCH).total_seconds() // 60)
-    if not 0 < minutes < (1 << (63 - RUN_SHIFT)):
+    seconds = int((run_ts - _EPOCH).total_seconds())
+    if not 0 < seconds < (1 << (63 - RUN_SHIFT)):
         raise ValueError(f"run time {run_ts} is outside the id range")
-    return minutes << RUN_SHIFT
+    return seconds << RUN_SHIFT
 
 
 def run_id(run_ts: dt.datetime) -> str:
@@ -69,11 +71,27 @@ def dense_sequence(df: DataFrame, order_cols: list[str], name: str = "seq",
             .drop("__bucket", "__within", "__offset"))
 
 
+def number_in_run(df: DataFrame, keys: list[str], run_cols: list[str] | None = None) -> DataFrame:
+    """``seq``: a number for each row, unique within its run and the same on every retry.
+
+    It joins a hash bucket of ``keys`` and the row's position in that bucket,
+    so one pass over ``df`` is enough.  ``keys`` must identify a row of a run.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(1 << (RUN_SHIFT - BUCKET_SHIFT)))
+    place = F.row_number().over(
+        Window.partitionBy(*(run_cols or []), "__bucket").orderBy(*keys)) - 1
+    fits = F.when(F.col("__place") < (1 << BUCKET_SHIFT), F.col("__place")).otherwise(
+        F.raise_error(F.lit("too many ledger rows for one run")).cast("int"))
+    return (df.withColumn("__bucket", bucket).withColumn("__place", place)
+            .withColumn("seq", F.shiftleft(F.col("__bucket").cast("long"), BUCKET_SHIFT) + fits)
+            .drop("__bucket", "__place"))
+
+
 def run_base_col(run_ts: Column) -> Column:
     """Column form of ``run_base_id`` for rows that carry their own run time."""
-    minutes = F.floor((F.unix_micros(run_ts) - F.lit(int(_EPOCH.timestamp()) * 1_000_000))
-                      / F.lit(60_000_000))
-    return F.shiftleft(minutes.cast("long"), RUN_SHIFT)
+    seconds = F.floor((F.unix_micros(run_ts) - F.lit(int(_EPOCH.timestamp()) * 1_000_000))
+                      / F.lit(1_000_000))
+    return F.shiftleft(seconds.cast("long"), RUN_SHIFT)
 
 
 def run_id_col(run_ts: Column) -> Column:
@@ -113,7 +131,7 @@ def ledger_rows(offers: DataFrame, run_ts: dt.datetime, text_col: str = "message
         F.col("final_discount_pct").cast("decimal(5,2)").alias("discount_applied"),
         "message_type", F.explode(F.array(*[F.lit(c) for c in policy.channels])).alias("channel"),
         F.col(text_col).alias("message_text"))
-    numbered = dense_sequence(fanned, ["user_id", "product_id", "channel"])
+    numbered = number_in_run(fanned, ["user_id", "product_id", "channel"])
     return numbered.select(
         (F.lit(base) + F.col("seq")).cast("long").alias("offer_id"),
         "user_id", "product_id", "discount_applied", "message_type", "channel",
@@ -133,8 +151,7 @@ def multi_run_ledger_rows(offers: DataFrame, text_col: str = "message",
         F.col("final_discount_pct").cast("decimal(5,2)").alias("discount_applied"),
         "message_type", F.explode(F.array(*[F.lit(c) for c in policy.channels])).alias("channel"),
         F.col(text_col).alias("message_text"))
-    numbered = dense_sequence(fanned, ["user_id", "product_id", "channel"],
-                              partition_cols=["run_ts"])
+    numbered = number_in_run(fanned, ["user_id", "product_id", "channel"], ["run_ts"])
     return numbered.select(
         (run_base_col(F.col("run_ts")) + F.col("seq")).cast("long").alias("offer_id"),
         "user_id", "product_id", "discount_applied", "message_type", "channel",
@@ -175,7 +192,8 @@ def conversion_transitions(ledger: DataFrame, conversions: DataFrame) -> DataFra
     unknown offers or without a time are ignored.  Re-applying the same
     observations changes nothing.
     """
-    joined = unique_ledger(ledger).join(earliest_conversions(conversions), "offer_id", "left")
+    # Dealt out by offer id, the rows are in place for both the distinct and the join.
+    joined = unique_ledger(ledger.repartition("offer_id")).join(earliest_conversions(conversions), "offer_id", "left")
     newly = ~F.col("converted") & F.col("first_converted_at").isNotNull()
     return (joined.withColumn("newly_converted", newly)
             .withColumn("converted", F.col("converted") | F.col("newly_converted"))

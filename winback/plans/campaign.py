@@ -199,9 +199,9 @@ def generated_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def briefing_context(events: DataFrame, users: DataFrame, products: DataFrame,
                      ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """One row with the funnel, segments and top products a briefing prompt cites."""
+    """One row with the funnel, drop-offs, segments and top products a briefing prompt cites."""
     from winback.operators.frames import combine_rows
-    from winback.operators.funnel import funnel_stage_counts
+    from winback.operators.funnel import funnel_dropoffs, funnel_stage_counts
     funnel = funnel_stage_counts(events, policy).agg(
         F.sort_array(F.collect_list(F.struct("stage_order", "stage", "users"))).alias("funnel"))
     segments = user_segment_counts(events, policy).agg(
@@ -209,7 +209,9 @@ def briefing_context(events: DataFrame, users: DataFrame, products: DataFrame,
     top = top_abandoned_products(events, products).agg(
         F.sort_array(F.collect_list(F.struct("rank", "product", "users")))
         .alias("top_abandoned_products"))
-    return combine_rows(funnel, segments, top)
+    dropoffs = funnel_dropoffs(events, policy)
+    lost = dropoffs.agg(F.collect_list(F.struct(*dropoffs.columns)).alias("dropoffs"))
+    return combine_rows(funnel, lost, segments, top)
 
 
 def generated_briefings_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -219,18 +219,17 @@ def _briefing_sql() -> str:
         return f"concat('$', format('{{:,.0f}}', {x}))"
 
     texts = {
-        1: ("concat('Revenue of ', " + money("revenue") + ", ' is ', " + money("abs(gap)")
-            + ", CASE WHEN gap >= 0 THEN ' above' ELSE ' below' END, ' the ', "
-            + money("50000.0::DOUBLE") + ", ' target (', CAST(achievement AS VARCHAR), "
-            "'% achievement).')"),
-        2: ("concat('Cart abandonment is ', CAST(abandonment_rate AS VARCHAR), '%: ', "
-            "CAST(abandoners AS VARCHAR), ' shoppers carted without buying, leaving ', "
-            + money("revenue_at_risk") + ", ' of revenue at risk.')"),
-        3: ("concat(CAST(total_conversions AS VARCHAR), ' conversions came from ', "
-            "CAST(total_offers_sent AS VARCHAR), ' channel messages; return on messaging "
-            "spend is ', format('{:,.0f}', roas), 'x.')"),
-        4: ("concat('Targeted follow-ups could recover ', " + money("recovery_low")
-            + ", ' to ', " + money("recovery_high") + ", ' of the revenue at risk.')"),
+        1: ("concat('The shop took ', " + money("revenue") + ", ', ', " + money("abs(gap)")
+            + ", CASE WHEN gap >= 0 THEN ' above' ELSE ' below' END, ' its goal of ', "
+            + money("50000.0::DOUBLE") + ", '. That makes ', format('{:.2f}', achievement), "
+            "'% of the goal.')"),
+        2: ("concat(format('{:.2f}', abandonment_rate), '% of the shoppers who filled a cart "
+            "never paid. Their carts hold about ', " + money("revenue_at_risk") + ", '.')"),
+        3: ("concat(CAST(total_offers_sent AS VARCHAR), ' messages led to ', "
+            "CAST(total_conversions AS VARCHAR), ' purchases. Sales were ', "
+            "format('{:,.0f}', roas), ' times what the messages cost.')"),
+        4: ("concat('Between ', " + money("recovery_low") + ", ' and ', "
+            + money("recovery_high") + ", ' in open carts is within reach.')"),
     }
     rows = "\nUNION ALL ".join(
         f"SELECT {p} AS priority, '{icon}' AS icon, '{title}' AS title, {texts[p]} AS description, "

@@ -90,9 +90,15 @@ def record_conversions(store: TableStore, conversions: DataFrame) -> dict:
     converted_now, events_added = int(digest["n"]), 0
     if converted_now:
         batch = f"conv-{converted_now}-{int(digest['h']) & ((1 << 64) - 1):016x}"
-        events = lg.conversion_events(transitions, store.read("products"), store.events())
-        store.replace_partitions("user_events", events.withColumn("batch", F.lit(batch)))
-        events_added = store.read("user_events").where(F.col("batch") == batch).count()
+        # A run that stopped half-way may have stored some of the purchases already.
+        session = F.concat(F.lit("conv-"), F.col("offer_id").cast("string"))
+        stored = store.events().select("session_id").where(F.col("session_id").startswith("conv-"))
+        fresh = reliable_checkpoint(transitions.withColumn("session_id", session)
+                                    .join(stored, "session_id", "left_anti"))
+        if not fresh.isEmpty():
+            events = lg.conversion_events(fresh, store.read("products"), store.events())
+            store.replace_partitions("user_events", events.withColumn("batch", F.lit(batch)))
+            events_added = store.read("user_events").where(F.col("batch") == batch).count()
         store.replace_partitions("ledger_conversions", transitions.select(
             "offer_id", "conversion_timestamp").withColumn("batch", F.lit(batch)))
     return {"pending_before": pending_before, "converted_now": converted_now,

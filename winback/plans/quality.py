@@ -36,9 +36,10 @@ def validate_events(spark: SparkSession, events: DataFrame, users: DataFrame,
     from pyspark.sql import functions as F
     flagged = q.flag_events(events, users, products)
     status = F.when(F.size("broken_rules") == 0, F.lit("clean")).otherwise(F.lit("quarantined"))
-    (flagged.withColumn("status", status).write.mode("overwrite").partitionBy("status")
+    flagged = flagged.withColumn("status", status)
+    (flagged.write.mode("overwrite").partitionBy("status")
      .parquet(f"{out_dir}/checked"))
-    checked = spark.read.parquet(f"{out_dir}/checked")
+    checked = spark.read.schema(flagged.schema).parquet(f"{out_dir}/checked")
     failing = checked.where(F.col("status") == "quarantined")
     q.quarantine(failing).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/quarantine")

@@ -15,18 +15,14 @@ from winback.plans.kpis import CORE_KPIS_SQL
 from winback.plans.ledger import APPLY_CONVERSIONS_SQL
 from winback.session import work_dir
 from winback.streaming import conversions, funnel, ingest, offers
-from winback.streaming.common import read_stream, run_until_caught_up
-
-
-def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_stream(spark, tables_dir, "user_events", file_glob="user_events*.parquet")
+from winback.streaming.common import run_until_caught_up, stream_table
 
 
 def stream_ingest_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams events into an event table, each event id once, restartable."""
     folder = work_dir(spark, "stream_ingest_events")
     run_until_caught_up(ingest.start_event_ingest(
-        _events(spark, tables_dir), f"{folder}/user_events", f"{folder}/checkpoint"))
+        stream_table(spark, tables_dir, "user_events"), f"{folder}/user_events", f"{folder}/checkpoint"))
     return ingest.read_event_table(spark, f"{folder}/user_events")
 
 
@@ -34,7 +30,7 @@ def stream_funnel_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keeps the four stage counts current from an event stream."""
     folder = work_dir(spark, "stream_funnel_counts")
     run_until_caught_up(funnel.start_funnel_counts(
-        _events(spark, tables_dir), f"{folder}/counts", f"{folder}/checkpoint"))
+        stream_table(spark, tables_dir, "user_events"), f"{folder}/counts", f"{folder}/checkpoint"))
     return funnel.read_funnel_counts(spark, f"{folder}/counts")
 
 
@@ -42,7 +38,7 @@ def stream_core_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keeps the headline KPIs current from an event stream."""
     folder = work_dir(spark, "stream_core_kpis")
     run_until_caught_up(funnel.start_core_kpis(
-        _events(spark, tables_dir), folder, f"{folder}/checkpoint"))
+        stream_table(spark, tables_dir, "user_events"), folder, f"{folder}/checkpoint"))
     return funnel.read_core_kpis(spark, folder)
 
 
@@ -51,7 +47,7 @@ def incremental_offers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     folder = work_dir(spark, "incremental_offers")
     run_until_caught_up(offers.start_incremental_offers(
-        _events(spark, tables_dir), t.users, t.products, folder, f"{folder}/checkpoint"))
+        stream_table(spark, tables_dir, "user_events"), t.users, t.products, folder, f"{folder}/checkpoint"))
     return offers.read_current_offers(spark, folder)
 
 
@@ -59,7 +55,7 @@ def stream_conversion_updates_job(spark: SparkSession, tables_dir: str) -> DataF
     """Applies streamed conversion observations to the ledger."""
     t = tables(spark, tables_dir)
     folder = work_dir(spark, "stream_conversion_updates")
-    stream = read_stream(spark, tables_dir, "conversions", file_glob="conversions*.parquet")
+    stream = stream_table(spark, tables_dir, "conversions")
     run_until_caught_up(conversions.start_conversion_updates(
         stream, folder, f"{folder}/checkpoint"))
     return conversions.read_current_ledger(spark, t.sent_offers, folder)

@@ -67,34 +67,30 @@ class Policy:
 
     # Message templates.  Slots: {name}, {product}, {pct}, {category}.
     discount_template: str = (
-        "Hi {name}, your {product} is still waiting for you, and we have "
-        "taken {pct}% off it just for you. The offer ends soon, so finish "
-        "your order today.")
+        "Good news, {name}: {product} now costs you {pct}% less. Your cart is "
+        "saved, and paying takes a minute.")
     nudge_template: str = (
-        "Hi {name}, you left {product} in your cart. Shoppers love it for "
-        "its quality and value. Come back and complete your order today.")
-    email_subject_template: str = "{name}, {product} is still in your cart"
+        "Hello {name}, we have kept {product} in your cart. If anything about "
+        "it is unclear, just reply to this message.")
+    email_subject_template: str = "{product}: saved for you, {name}"
     default_name: str = "Customer"
     default_product: str = "our product"
 
     # Instructions for a text model writing offer messages.
     discount_system_prompt: str = (
-        "You write short retention messages for an online shop. In at most "
-        "four plain-text sentences, greet the customer by first name, name "
-        "the product, state the exact discount percentage, add urgency and "
-        "end with a clear call to action.")
+        "You answer for a small online shop. A shopper filled a cart, did not "
+        "pay, and now gets a lower price. Tell them so in two or three friendly "
+        "sentences, with the reduction exactly as given. Plain text only.")
     nudge_system_prompt: str = (
-        "You write short retention messages for an online shop. In at most "
-        "four plain-text sentences, greet the customer by first name, name "
-        "the product, highlight its benefits and end with a gentle call to "
-        "action. Never mention a discount.")
-
-    # The request half of a model prompt: a head for every offer, then the
-    # discount or nudge ask.
-    prompt_head_template: str = ("Customer name: {name}\nProduct: {product} "
-                                 "(Category: {category})\n")
-    prompt_discount_template: str = "Discount: {pct}% off\nWrite a discount offer message."
-    prompt_nudge_template: str = "Write a nudge message about the product's benefits."
+        "You answer for a small online shop. A shopper filled a cart and did "
+        "not pay. Remind them in two or three friendly sentences and say what "
+        "the item is good for. The price stays as it is. Plain text only.")
+
+    # The request half of a model prompt: a head for every offer, then what
+    # the shopper gets.
+    prompt_head_template: str = "{name} has not paid for this item yet: {product} ({category})."
+    prompt_discount_template: str = " The price drops by {pct}%."
+    prompt_nudge_template: str = " The price stays the same."
 
     stages: tuple = FUNNEL_STAGES
 

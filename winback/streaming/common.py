@@ -24,6 +24,15 @@ def read_stream(spark: SparkSession, folder: str, name: str,
     return reader.parquet(folder)
 
 
+def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Stream table ``name`` of a tables folder, stored as one file or as a folder of part files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{tables_dir}/{name}.parquet")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isFile():  # a stream reads folders, so pick the file in its own
+        return read_stream(spark, tables_dir, name, file_glob=f"{name}.parquet")
+    return read_stream(spark, f"{tables_dir}/{name}.parquet", name)
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query and surface its failure, if any."""
     query.awaitTermination()
@@ -43,5 +52,7 @@ def read_optional(spark: SparkSession, path: str, schema) -> DataFrame:
         df = spark.read.schema(schema).parquet(path)
         df.schema  # resolve the path now
         return df
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
