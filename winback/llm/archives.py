@@ -69,14 +69,20 @@ def record(page_id: int | None, repeat: int, url: str | None, payload: bytes, re
 
 
 def records(batches: Iterator[pa.RecordBatch], date: str) -> Iterator[tuple[int, bytes]]:
-    """Shard and compressed record of each row; equal neighbours are numbered as repeats."""
-    last, repeat = None, 0
+    """Shard and compressed record of each page; equal neighbours are numbered as repeats.
+
+    A row without a payload names the page that the next ones with its id and digest repeat.
+    """
+    last, repeat, repeated, refers_to = None, 0, None, None
     for batch in batches:
         for i in range(batch.num_rows):
-            shard, page_id, url, payload, digest, first = (column[i].as_py() for column in batch.columns)
+            shard, page_id, digest, url, payload, first = (column[i].as_py() for column in batch.columns)
+            if payload is None:
+                repeated, refers_to = (page_id, digest), first
+                continue
             repeat = repeat + 1 if (page_id, digest) == last else 0
             last = page_id, digest
-            yield shard, record(page_id, repeat, url, payload, None if first == page_id else first, date)
+            yield shard, record(page_id, repeat, url, payload, refers_to if last == repeated else None, date)
 
 
 class ArchiveFile:
@@ -140,11 +146,13 @@ def write_archives(
 
     digested = source.withColumn("digest", F.sha1("payload"))
     firsts = digested.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Only ids and digests meet here; the payloads move once, to their shards.
+    repeats = digested.select("page_id", "digest").join(firsts, "digest").where("not page_id <=> first").distinct()
     sharded = (
-        digested.join(firsts, "digest", "left")
-        .select(shard_of("page_id").alias("shard"), "page_id", "url", "payload", "digest", "first")
+        digested.unionByName(repeats, allowMissingColumns=True)
+        .select(shard_of("page_id").alias("shard"), "page_id", "digest", "url", "payload", "first")
         .repartitionById(shards, F.col("shard"))
-        .sortWithinPartitions("shard", "page_id", "digest", "url")
+        .sortWithinPartitions("shard", "page_id", "digest", F.col("payload").isNotNull(), "url")
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
