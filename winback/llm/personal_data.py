@@ -181,16 +181,15 @@ def learn_tagger(docs: DataFrame, text: str = "text", sample_texts: int = 2000,
     """A tagger trained on spans that the patterns label in a bounded sample.
 
     The sample is the ``sample_texts`` texts of at most 20,000 characters with a digit or @
-    that have the smallest hashes, and of these up to ``windows`` windows. Without any
+    that have the smallest hashes, each once, and of these up to ``windows`` windows. Without any
     labelled span there is nothing to learn, and the result is None.
     """
-    rows = (
-        docs.select(F.col(text).cast("string").alias("sample"))
-        .where(F.col("sample").rlike("[0-9@]") & (F.length("sample") <= 20_000))
-        .orderBy(F.xxhash64("sample"), "sample")
-        .limit(sample_texts)
-        .toArrow()
+    order = F.xxhash64("sample")
+    texts = docs.select(F.col(text).cast("string").alias("sample")).where(
+        F.col("sample").rlike("[0-9@]") & (F.length("sample") <= 20_000)
     )
+    last = texts.select(order.alias("order")).distinct().orderBy("order").limit(sample_texts).agg(F.max("order")).first()[0]
+    rows = texts.where(order <= F.lit(last)).distinct().orderBy(order).toArrow()
     codes, tags = [], []
     for found in map(bytes.decode, utf8(rows.column(0).combine_chunks())):
         for sample, spans in variants(found, pattern_spans(found)):
