@@ -137,6 +137,32 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.drop_near_duplicates(docs).count() == len(expected)
 
 
+def test_near_duplicates_within_a_template(spark, monkeypatch):
+    """Texts made from one template share buckets but resemble only their own copy."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 20_000)
+    choose = random.Random(5)
+    template = [f"{w}{i}" for i, w in enumerate(prose(1, 120).split())]
+    texts = []
+    for i in range(200):
+        filled = list(template)
+        for place in choose.sample(range(10, 110, 6), 3):
+            filled[place] = f"field{i}"
+        texts += [" ".join(filled), " ".join(filled[:-1])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = near_duplicates.classify(docs).toPandas()
+    assert {frozenset(ids) for _, ids in rows.groupby("class_id").doc_id} == {frozenset((i, i + 1)) for i in range(0, 400, 2)}
+
+
+def test_links_far_from_the_centres_of_a_bucket(spark, monkeypatch):
+    """Rows 2i and 2i + 1 are alike; none resembles the bucket's centres, 0 and 1."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 500)
+    sets = [(i, np.arange(i // 2 * 100 + i % 2, i // 2 * 100 + 40, dtype="<u4").tobytes()) for i in range(60)]
+    members = spark.createDataFrame([(b, i, len(s), 0, 1) for b in (7, 8) for i, s in sets], "bucket long, row long, bytes int, central long, random long")
+    roots = spark.createDataFrame([(5, 4)], "row long, root long")
+    links = near_duplicates.links_across(members, roots, spark.createDataFrame(sets, "row long, shingles binary")).collect()
+    assert {(min(a, b), max(a, b)) for a, b in links} == {(i, i + 1) for i in range(6, 60, 2)}
+
+
 def test_near_duplicates_with_odd_rows(docs):
     assert near_duplicates.classify(docs).count() == docs.count()
     kept = near_duplicates.drop_near_duplicates(docs)

@@ -9,6 +9,8 @@
    of the bucket, not with all: the one that shares most buckets with others, as an original
    among its copies does, and a random one that differs from bucket to bucket.
 4. Exact Jaccard similarity of the shingle sets decides, and connected links form a class.
+5. Where the other members of a bucket then belong to several classes, all pairs across these
+   classes are compared as well, so no link between texts that share a bucket is lost.
 
 Large buckets and classes are spread over tasks at every step, and no text or link goes to
 the driver.
@@ -36,6 +38,8 @@ BAND_ROWS = 4
 REGISTERS = BANDS * BAND_ROWS
 #: Members of a bucket that one task compares with the same text before the work is split.
 SPLIT_AT = 500
+#: Bytes of shingles that one task holds while it compares the classes of a bucket.
+BLOCK_BYTES = 4 << 20
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -117,23 +121,26 @@ def features(texts: list[bytes]) -> list[pa.Array]:
     return [pa.array(digests, pa.binary()), pa.array(buckets, pa.list_(pa.int64())), pa.array(stored, pa.binary())]
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """(``centre``, ``row``) pairs to compare, from rows with their ``buckets``."""
-    placed = texts.select("row", F.explode("buckets").alias("bucket"))
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """Members of each bucket of two or more: ``bucket``, ``row``, ``bytes`` and the bucket's two centres.
+
+    ``texts`` has ``row``, ``buckets`` and ``bytes``, the size of the shingles.
+    """
+    placed = texts.select("row", "bytes", F.explode("buckets").alias("bucket"))
     sizes = placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     shared = placed.join(sizes, "bucket")
     known = shared.groupBy("row").agg(F.sum("size").alias("known"))
-    ranked = shared.join(known, "row").select("bucket", "row", "known")
+    ranked = shared.join(known, "row").select("bucket", "row", "bytes", "known")
     centres = ranked.groupBy("bucket").agg(
         F.max(F.struct("known", "row")).getField("row").alias("central"),
         F.min(F.struct(F.xxhash64("row", "bucket").alias("order"), "row")).getField("row").alias("random"),
     )
-    return (
-        ranked.join(centres, "bucket")
-        .select(F.explode(F.array("central", "random")).alias("centre"), "row")
-        .where("centre <> row")
-        .distinct()
-    )
+    return ranked.join(centres, "bucket").drop("known")
+
+
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """(``centre``, ``row``) pairs to compare, from the members of shared buckets."""
+    return members.select(F.explode(F.array("central", "random")).alias("centre"), "row").where("centre <> row").distinct()
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -167,6 +174,80 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return sent.mapInArrow(compare, "a long, b long")
 
 
+def links_across(members: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between classes (``roots``) whose members share a bucket but are no centres of it.
+
+    A bucket's largest class need not be compared with itself, so a huge group of copies with
+    a few strangers costs one pass over its members. Both sides are cut into blocks of bounded
+    size, and each pair of blocks is compared apart from the others.
+    """
+    others = members.where("row <> central and row <> random").join(roots, "row", "left")
+    others = others.select("bucket", "row", "bytes", F.coalesce("root", "row").alias("root"))
+    classes = others.groupBy("bucket", "root").agg(F.sum("bytes").alias("bytes"), F.bit_xor(F.xxhash64("row")).alias("code"))
+    mixed = (
+        classes.groupBy("bucket")
+        .agg(F.count("*").alias("classes"), F.sum("bytes").alias("bytes"), F.bit_xor("code").alias("code"), F.max(F.struct("bytes", "root")).alias("main"))
+        .where("classes > 1")
+        .groupBy("classes", "bytes", "code")  # buckets of the same members count once
+        .agg(F.min(F.struct("bucket", "main")).alias("first"))
+        .select(
+            "first.bucket",
+            F.col("first.main.root").alias("main"),
+            F.ceil(F.col("bytes") / BLOCK_BYTES).alias("across"),
+            F.ceil((F.col("bytes") - F.col("first.main.bytes")) / BLOCK_BYTES).alias("down"),
+        )
+    )
+    placed = others.join(mixed, "bucket")
+
+    def blocks(rows: DataFrame, own: str, other: str, streamed: bool) -> DataFrame:
+        number = {own: F.pmod(F.xxhash64("row"), own), other: F.explode(F.sequence(F.lit(0), F.col(other) - 1))}
+        return rows.select("bucket", number["across"].alias("x"), number["down"].alias("y"), F.lit(streamed).alias("streamed"), "row", "root")
+
+    path = f"{work_dir(sets.sparkSession, 'near_duplicates')}/blocks"
+    blocks(placed, "across", "down", True).unionByName(blocks(placed.where("root <> main"), "down", "across", False)).write.parquet(path)
+    # Read back, its size is known, and Spark can tell whether the sets must be shuffled to it.
+    sent = sets.join(sets.sparkSession.read.parquet(path), "row").select("bucket", "x", "y", "streamed", "root", "shingles")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+        cell, held, index = None, [], None
+        for batch in slices(batches):
+            links = set()
+            for *place, streamed, root, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if place != cell:
+                    cell, held, index = place, [], None
+                own = np.frombuffer(data, "<u4")
+                if not streamed:
+                    held.append((root, own))
+                    continue
+                index = index or SetIndex(held)
+                links.update((root, other) for other in index.similar(own) if other != root)
+            yield batch_of(sorted(links), schema)
+
+    ordered = sent.repartition("bucket", "x", "y").sortWithinPartitions("bucket", "x", "y", "streamed")
+    return ordered.mapInArrow(compare, "a long, b long").distinct()
+
+
+class SetIndex:
+    """Finds the similar ones among some sets without going through them one by one."""
+
+    def __init__(self, held: list[tuple[int, np.ndarray]]) -> None:
+        self.roots = np.array([root for root, _ in held], np.int64)
+        self.sizes = np.array([len(members) for _, members in held], np.int64)
+        elements = np.concatenate([members for _, members in held]) if held else np.empty(0, "<u4")
+        order = np.argsort(elements, kind="stable")
+        self.elements = elements[order]
+        self.owners = np.repeat(np.arange(len(held)), self.sizes)[order]
+
+    def similar(self, own: np.ndarray) -> list[int]:
+        """Roots of the sets whose Jaccard similarity with ``own`` is at least 0.8."""
+        start = np.searchsorted(self.elements, own, "left")
+        count = np.searchsorted(self.elements, own, "right") - start
+        places = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+        common = np.bincount(self.owners[places], minlength=len(self.sizes))
+        return np.unique(self.roots[common >= MIN_SIMILARITY * (self.sizes + len(own) - common)]).tolist()
+
+
 def connected(links: DataFrame) -> DataFrame:
     """The smallest member (``root``) of each linked row's connected component.
 
@@ -211,10 +292,16 @@ def classify(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     firsts = stored.where("digest is not null").groupBy("digest").agg(F.min("row").alias("first"))
     copies = reliable_checkpoint(stored.join(firsts, "digest", "left").select("row", "id", "identity", F.coalesce("first", "row").alias("first")))
     distinct = copies.where("row = first").select("row")
-    pairs = reliable_checkpoint(candidate_pairs(stored.select("row", "buckets").join(distinct, "row")))
-    roots = connected(reliable_checkpoint(similar_pairs(pairs, stored.select("row", "shingles"))))
-    members = copies.join(roots.withColumnRenamed("row", "first"), "first", "left").select(
-        "row", "id", "identity", F.coalesce("root", "first").alias("root")
+    texts = stored.select("row", "buckets", F.length("shingles").alias("bytes")).join(distinct, "row")
+    shared = reliable_checkpoint(shared_buckets(texts))
+    sets = stored.select("row", "shingles")
+    roots = connected(reliable_checkpoint(similar_pairs(reliable_checkpoint(candidate_pairs(shared)), sets)))
+    merged = connected(reliable_checkpoint(links_across(shared, roots, sets))).toDF("root", "merged")
+    members = (
+        copies.join(roots.withColumnRenamed("row", "first"), "first", "left")
+        .withColumn("root", F.coalesce("root", "first"))
+        .join(merged, "root", "left")
+        .select("row", "id", "identity", F.coalesce("merged", "root").alias("root"))
     )
     names = members.where("row = root").select("root", F.col("id").alias("class_id"))
     return members.join(names, "root").select(F.col("id").alias(key), "identity", "class_id", (F.col("row") == F.col("root")).alias("kept"))
