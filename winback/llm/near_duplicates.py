@@ -285,16 +285,18 @@ def classify(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     table gives an empty result.
     """
     spark = docs.sparkSession
-    path = f"{work_dir(spark, 'near_duplicates')}/features"
+    folder = work_dir(spark, "near_duplicates")
     source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("id"), identity_of(key, text).alias("identity"), F.col(text))
-    annotate(source, ["row", "id", "identity"], text, features, FEATURES).write.parquet(path)
-    stored = spark.read.parquet(path)
+    annotate(source, ["row", "id", "identity"], text, features, FEATURES).write.parquet(f"{folder}/features")
+    stored = spark.read.parquet(f"{folder}/features")
     firsts = stored.where("digest is not null").groupBy("digest").agg(F.min("row").alias("first"))
     copies = reliable_checkpoint(stored.join(firsts, "digest", "left").select("row", "id", "identity", F.coalesce("first", "row").alias("first")))
     distinct = copies.where("row = first").select("row")
     texts = stored.select("row", "buckets", F.length("shingles").alias("bytes")).join(distinct, "row")
     shared = reliable_checkpoint(shared_buckets(texts))
-    sets = stored.select("row", "shingles")
+    # Most texts share no bucket. Only the others' shingles take part in what follows.
+    stored.select("row", "shingles").join(shared.select("row").distinct(), "row", "left_semi").write.parquet(f"{folder}/compared")
+    sets = spark.read.parquet(f"{folder}/compared")
     roots = connected(reliable_checkpoint(similar_pairs(reliable_checkpoint(candidate_pairs(shared)), sets)))
     merged = connected(reliable_checkpoint(links_across(shared, roots, sets))).toDF("root", "merged")
     members = (
