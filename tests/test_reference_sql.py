@@ -13,7 +13,7 @@ import os
 import duckdb
 import pytest
 
-from winback.plans import campaign, funnel, kpis, ledger, offers, quality, streams
+from winback.plans import campaign, funnel, kpis, ledger, offers, outcomes, quality, streams
 
 CASES = {
     "funnel_stage_counts": (funnel.funnel_stage_counts_job, funnel.FUNNEL_STAGE_COUNTS_SQL),
@@ -58,6 +58,12 @@ CASES = {
     "incremental_offers": (streams.incremental_offers_job, streams.INCREMENTAL_OFFERS_SQL),
     "intent_tier_transitions": (campaign.intent_tier_transitions_job,
                                 campaign.INTENT_TIER_TRANSITIONS_SQL),
+    "buyer_cohorts": (outcomes.buyer_cohorts_job, outcomes.BUYER_COHORTS_SQL),
+    "campaign_profit": (outcomes.campaign_profit_job, outcomes.CAMPAIGN_PROFIT_SQL),
+    "conversion_reconciliation": (outcomes.conversion_reconciliation_job,
+                                  outcomes.CONVERSION_RECONCILIATION_SQL),
+    "discount_effectiveness": (outcomes.discount_effectiveness_job,
+                               outcomes.DISCOUNT_EFFECTIVENESS_SQL),
 }
 
 

@@ -50,33 +50,35 @@ def deliver(store: TableStore, outbox: DataFrame, run_ts: dt.datetime,
     return store.read("delivery_log").where(F.col("run_id") == F.lit(rid)).drop("run_id")
 
 
-def run_campaign(store: TableStore, run_ts: dt.datetime, exports_dir: str,
+def run_campaign(store: TableStore, run_ts: dt.datetime, exports_dir: str | None,
                  policy: Policy = DEFAULT_POLICY, model_factory: Callable | None = None,
                  sender_factory: Callable | None = None) -> DataFrame:
     """Analyse, tier, decide, write, send, record and export for one run.
 
-    The offers are written once under the run's folder and every later step
-    reads them back, so model text is generated once and the ledger, the
-    outbox and the return value agree.  Rerunning the same ``run_ts``
+    The pair summary and the offers are written once under the run's folder
+    and every later step reads them back, so events are counted and model text
+    is generated once, and the ledger, the outbox and the return value agree.
+    Without an ``exports_dir`` no reports are written.  Rerunning the same ``run_ts``
     replaces only that run's ledger partition and sends nothing twice.
     """
     spark = store.spark
     users, products, events = store.read("users"), store.read("products"), store.events()
-    summary = tiered_summary_from(events, users, products, policy)
+    run_path = f"{store.root}/runs/run_id={run_id(run_ts)}"
+    tiered_summary_from(events, users, products, policy).write.mode("overwrite").parquet(f"{run_path}/summary")
+    summary = spark.read.parquet(f"{run_path}/summary")
     offers = actionable_offers(summary, policy)
     if model_factory is None:
         offers = offers.withColumn("message", template_text(policy))
     else:
         offers = generation.with_model_message(offers, model_factory, policy).drop("source")
-    rid = run_id(run_ts)
-    offers_path = f"{store.root}/runs/run_id={rid}/offers"
-    offers.write.mode("overwrite").parquet(offers_path)
-    offers = spark.read.parquet(offers_path)
+    offers.write.mode("overwrite").parquet(f"{run_path}/offers")
+    offers = spark.read.parquet(f"{run_path}/offers")
 
     deliver(store, channel_outbox(offers, policy, body=F.col("message")), run_ts, sender_factory)
     append_run(store, ledger_rows(offers, run_ts, "message", policy), run_ts)
-    ledger = store.current_ledger().drop("run_id")
-    reports.export_all(spark, events, summary, ledger, exports_dir, policy)
+    if exports_dir:
+        ledger = store.current_ledger().drop("run_id")
+        reports.export_all(spark, events, summary, ledger, exports_dir, policy)
     return offers.select(*RUN_COLUMNS)
 
 
@@ -106,7 +108,7 @@ def full_cycle(store: TableStore, users: DataFrame, products: DataFrame, events:
                policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Setup, one campaign run, conversion recording, then the report export."""
     store.setup(users, products, events)
-    run_campaign(store, run_ts, exports_dir, policy)
+    run_campaign(store, run_ts, None, policy)  # the reports follow the conversions
     record_conversions(store, conversions)
     ledger = store.current_ledger().drop("run_id")
     summary = tiered_summary_from(store.events(), store.read("users"),
