@@ -311,6 +311,9 @@ def classify(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of each class, with all columns of ``docs``."""
-    name = "_".join(["identity", *docs.columns])  # longer than each other name
-    kept = classify(docs, key, text).where("kept").select(F.col("identity").alias(name))
-    return docs.withColumn(name, identity_of(key, text)).join(kept, name, "left_semi").dropDuplicates([name]).drop(name)
+    prefix = "_".join(["identity", *docs.columns])  # longer than each other name
+    parts = {f"{prefix}_{part}": part for part in ("long", "short")}
+    kept = classify(docs, key, text).where("kept").select(*[F.col("identity")[part].alias(name) for name, part in parts.items()])
+    marked = docs.withColumns({name: identity_of(key, text)[part] for name, part in parts.items()})
+    # Repeated rows go first: that deals the texts out by identity, as the join needs them.
+    return marked.dropDuplicates([*parts]).join(kept, [*parts], "left_semi").drop(*parts)
