@@ -156,13 +156,18 @@ def test_near_duplicates_within_a_template(spark, monkeypatch):
 def test_links_far_from_the_centres_of_a_bucket(spark, monkeypatch):
     """Rows 2i and 2i + 1 are alike; 0 and 1 are the bucket's centres, 4 and 5 are linked already."""
     monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 500)
-    sets = [(i, np.arange(i // 2 * 100 + i % 2, i // 2 * 100 + 40, dtype="<u4").tobytes()) for i in range(60)]
+    sets = [(i, near_duplicates.pack_set(np.arange(i // 2 * 100 + i % 2, i // 2 * 100 + 40))) for i in range(60)]
     members = spark.createDataFrame([(b, i, len(s), 0, 1) for b in (7, 8) for i, s in sets], "bucket long, row long, bytes int, central long, random long")
     roots = spark.createDataFrame([(5, 4)], "row long, root long")
     links = near_duplicates.links_across(members, roots, spark.createDataFrame(sets, "row long, shingles binary")).collect()
     assert {(min(a, b), max(a, b)) for a, b in links} == {(i, i + 1) for i in range(2, 60, 2) if i != 4}
 
 
+def test_shingle_sets_survive_storage():
+    for members in ([0], [2**32 - 1], [0, 1, 2**24, 2**31, 2**32 - 1], range(7, 10**7, 9999)):
+        assert near_duplicates.unpack_set(near_duplicates.pack_set(np.array(members, np.uint64))).tolist() == list(members)
+
+
 def test_near_duplicates_with_odd_rows(docs):
     assert near_duplicates.classify(docs).count() == docs.count()
     kept = near_duplicates.drop_near_duplicates(docs)

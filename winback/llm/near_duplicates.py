@@ -64,6 +64,20 @@ def shingles(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(mixed(joined), return_counts=True)
 
 
+def pack_set(members: np.ndarray) -> bytes:
+    """An ascending set as its gaps, all lowest bytes first and all highest last.
+
+    Gaps are small numbers, so the high bytes are mostly zero and compress to almost nothing.
+    """
+    return np.diff(members.astype("<u4"), prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack_set(data: bytes) -> np.ndarray:
+    """The set that ``pack_set`` stored."""
+    gaps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    return np.cumsum(gaps, dtype="<u4")
+
+
 def signatures(elements: np.ndarray, weights: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
     """ProbMinHash signatures of ``count`` weighted sets; ``owners`` tells whose each element is."""
     earliest = np.full(count * REGISTERS, np.inf)
@@ -117,7 +131,7 @@ def features(texts: list[bytes]) -> list[pa.Array]:
         for i, (members, _), row in zip(filled, sets, keys, strict=True):
             digests[i] = xxhash.xxh3_128_digest(b" ".join(words[i]))
             buckets[i] = row
-            stored[i] = (members >> np.uint64(32)).astype("<u4").tobytes()
+            stored[i] = pack_set(members >> np.uint64(32))
     return [pa.array(digests, pa.binary()), pa.array(buckets, pa.list_(pa.int64())), pa.array(stored, pa.binary())]
 
 
@@ -161,7 +175,7 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         for batch in slices(batches):
             links = []
             for centre, member, row, data in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3, 4)), strict=True):
-                other = np.frombuffer(data, "<u4")
+                other = unpack_set(data)
                 if not member:
                     own = other
                     continue
@@ -216,7 +230,7 @@ def links_across(members: DataFrame, roots: DataFrame, sets: DataFrame) -> DataF
             for *place, streamed, root, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if place != cell:
                     cell, held, index = place, [], None
-                own = np.frombuffer(data, "<u4")
+                own = unpack_set(data)
                 if not streamed:
                     held.append((root, own))
                     continue
