@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tests import builders as b
 from winback.operators.delivery import delivery_status
-from winback.operators.generation import generated_briefings, generated_messages
+from winback.operators.generation import briefing_prompt, generated_briefings, generated_messages
 from winback.operators.kpis import dashboard_kpis
 from winback.operators.messages import channel_outbox, offer_prompts, template_messages
-from winback.plans.campaign import deliver
+from winback.plans.campaign import briefing_context, deliver
 from winback.session import work_dir
 from winback.sources.store import TableStore
 
@@ -113,6 +113,22 @@ def test_generated_briefings_accept_only_complete_replies(spark):
     assert sorted(r.confidence for r in bad) == ["75%", "80%", "85%", "90%"]
 
 
+def test_briefing_prompt_states_all_figures_plainly(spark):
+    events = b.events(spark, [
+        (1, "u1", "p1", "product_view"), (2, "u1", "p1", "add_to_cart"),
+        (3, "u2", "p1", "add_to_cart"), (4, "u3", "p2", "purchase", 4, 20_000_000.0)])
+    products = b.products(spark, [("p1", 'Mug "Zoë"', 1, 2, "Home"), ("p2", "Lamp", 1, 2, "Home")])
+    ledger = b.ledger(spark, [(1, "u1", "p1", 0, "nudge", "email", False)])
+    context = briefing_context(events, b.users(spark, []), products, ledger)
+    prompt = briefing_prompt(dashboard_kpis(events, ledger), context).first().user_prompt
+    figures = json.loads(prompt[prompt.index("{"):])
+    assert figures["kpis"]["revenue"] == "20,000,000" and figures["kpis"]["revenue_target"] == "50,000"
+    assert '"revenue_achievement":40000.00' in prompt and '"roas":20000000000.00' in prompt
+    assert [d["dropoff_pct"] for d in figures["dropoffs"] if d["from_stage"] == "product_view"] == [-100]
+    assert [(t["product"], t["users"]) for t in figures["top_abandoned_products"]] == [('Mug "Zoë"', 2)]
+    assert sum(s["users"] for s in figures["segments"]) == 3
+
+
 def test_campaign_with_model_and_sender_keeps_one_text_per_offer(spark, small_dir):
     from winback.plans.campaign import run_campaign
     from winback.plans.common import tables

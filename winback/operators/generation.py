@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from winback.functions.numeric import whole_amount
+from winback.operators.frames import broadcast_one_row
 from winback.operators.kpis import BRIEFING_COLUMNS, briefing_from_kpis
 from winback.operators.messages import offer_prompts, template_text
 from winback.policy import DEFAULT_POLICY, Policy
@@ -94,19 +96,30 @@ BRIEFING_SCHEMA = T.ArrayType(T.StructType([
 BRIEFING_SYSTEM = "Reply with valid JSON and no other text."
 
 
+# KPI columns that a briefing prompt states, by how they are printed.
+PROMPT_AMOUNTS = ("revenue", "revenue_target", "revenue_at_risk")
+PROMPT_RATES = ("revenue_achievement", "cvr", "abandonment_rate", "roas")
+PROMPT_COUNTS = ("total_users", "purchasers", "abandoners", "total_offers_sent",
+                 "total_conversions")
+
+
 def briefing_prompt(kpis: DataFrame, context: DataFrame) -> DataFrame:
-    """One prompt per KPI row: the figures as JSON and the required reply shape."""
+    """One prompt per KPI row: the figures as JSON and the required reply shape.
+
+    Amounts are whole with thousands separators, rates have two decimals.
+    """
     ask = ("Here are an online shop's figures. Tell its owner the four things that matter "
-           "most, numbered by priority from 1. Reply with a list of four objects. Their "
-           "fields: priority, icon (one word), title, description (with the figures behind "
-           "it), action (one sentence), impact (HIGH IMPACT or MEDIUM IMPACT), confidence "
-           "(a percentage). Figures: ")
-    data = F.to_json(F.struct(F.struct(*[F.col(c) for c in kpis.columns]).alias("kpis"),
-                              *[F.col(c) for c in context.columns]))
-    from winback.operators.frames import broadcast_one_row
-    joined = broadcast_one_row(kpis, context)
-    return joined.select("*", F.lit(BRIEFING_SYSTEM).alias("system_prompt"),
-                         F.concat(F.lit(ask), data).alias("user_prompt"))
+           "most, numbered by priority from 1. Reply with a JSON array of exactly four "
+           "insights. Their fields: priority, icon (one word), title, description (with the "
+           "figures behind it), action (one sentence), impact (HIGH IMPACT or MEDIUM IMPACT), "
+           "confidence (a percentage). Figures: ")
+    figures = F.struct(*[whole_amount(c).alias(c) for c in PROMPT_AMOUNTS],
+                       *[F.col(c).cast("decimal(38,2)").alias(c) for c in PROMPT_RATES],
+                       *PROMPT_COUNTS)
+    data = F.to_json(F.struct(figures.alias("kpis"), *[F.col(c) for c in context.columns]))
+    return broadcast_one_row(kpis, context).select(
+        "*", F.lit(BRIEFING_SYSTEM).alias("system_prompt"),
+        F.concat(F.lit(ask), data).alias("user_prompt"))
 
 
 def generated_briefings(kpis: DataFrame, context: DataFrame,

@@ -207,12 +207,13 @@ def briefing_context(events: DataFrame, users: DataFrame, products: DataFrame,
     funnel = funnel_stage_counts(events, policy).agg(
         F.sort_array(F.collect_list(F.struct("stage_order", "stage", "users"))).alias("funnel"))
     segments = user_segment_counts(events, policy).agg(
-        F.collect_list(F.struct("intent_tier", "users")).alias("segments"))
+        F.sort_array(F.collect_list(F.struct("intent_tier", "users"))).alias("segments"))
     top = top_abandoned_products(events, products).agg(
         F.sort_array(F.collect_list(F.struct("rank", "product", "users")))
         .alias("top_abandoned_products"))
-    dropoffs = funnel_dropoffs(events, policy)
-    lost = dropoffs.agg(F.collect_list(F.struct(*dropoffs.columns)).alias("dropoffs"))
+    dropoffs = funnel_dropoffs(events, policy).withColumn(
+        "dropoff_pct", F.col("dropoff_pct").cast("decimal(38,2)"))
+    lost = dropoffs.agg(F.sort_array(F.collect_list(F.struct(*dropoffs.columns))).alias("dropoffs"))
     return combine_rows(funnel, lost, segments, top)
 
 
@@ -224,6 +225,14 @@ def generated_briefings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return generation.generated_briefings(kpis, context, model_factory=None)
 
 
+def briefing_prompt_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a text model is asked for the executive briefing, with all figures it needs."""
+    t = tables(spark, tables_dir)
+    kpis = dashboard_kpis(t.user_events, t.sent_offers)
+    context = briefing_context(t.user_events, t.users, t.products, t.sent_offers)
+    return generation.briefing_prompt(kpis, context).select(F.col("user_prompt").alias("prompt"))
+
+
 def daily_campaign_backfill(store: TableStore, first_day, last_day, hour: int = 9,
                             policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Replay daily runs from ``first_day`` to ``last_day`` into the store's ledger.
