@@ -9,6 +9,7 @@ from winback.operators import messages as msg
 from winback.operators import offers as of
 from winback.operators.intent import intent_tiers
 from winback.operators.ledger import ledger_rows
+from winback.operators.propensity import learned_purchase_probability
 from winback.plans.common import DEFAULT_RUN_TS, PAIR_TIERS_SQL, tables, tiered_summary
 from winback.policy import DEFAULT_POLICY, Policy
 
@@ -23,6 +24,11 @@ def purchase_probability_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return of.purchase_probability(intent_tiers(tiered_summary(tables(spark, tables_dir))))
 
 
+def learned_purchase_probability_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance that each pair without a purchase still buys, learned from all pairs."""
+    return learned_purchase_probability(tables(spark, tables_dir).user_events)
+
+
 def discount_tier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Discount band each pair's probability calls for, before the margin guard."""
     probabilities = of.purchase_probability(
