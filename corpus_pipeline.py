@@ -19,7 +19,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality.keep_good(docs, jobs.vocabulary("piece_bpe_32k.model"))
+    return quality.keep_good(docs, jobs.vocabulary("piece_bpe_32k.model"), lang="lang")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -289,6 +289,26 @@ def test_quality_figures_equal_plain_counting(docs, pieces):
         assert row.base_failed == (len(words) < 10 or 100 * len(repeated) > 20 * len(words))
 
 
+def test_symbols_and_menus_are_told_from_prose(spark, pieces):
+    """Made-up texts: symbols stuck to words and menus fail, long numbers in good texts do not."""
+
+    def mixed(seed: int, words: int = 60) -> list[str]:
+        choose = random.Random(seed)
+        return ["".join(choose.choice(WORDS)[: choose.randint(2, 9)] for _ in range(2)) for _ in range(words)]
+
+    rows = [(i, " ".join(mixed(i, 20 + i)), "good") for i in range(120)]
+    rows += [(200 + i, " ".join(w + "%%%***"[i % 4 :][:3] for w in mixed(200 + i)), "symbols") for i in range(10)]
+    rows += [(300 + i, " | ".join(mixed(300 + i)), "menu") for i in range(10)]
+    rows += [(400 + i, " ".join([*mixed(400 + i, 14), "4501042323994846", "+1 (984) 555-5227"]), "good") for i in range(10)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, kind string").withColumn("lang", F.lit("en"))
+    for lang in (None, "lang"):
+        kept = quality.keep_good(table, pieces, lang=lang)
+        assert kept.columns == table.columns
+        assert {r.kind: r["count"] for r in kept.groupBy("kind").count().collect()} == {"good": 130}
+    assert quality.judge_quality(table, pieces).where("kept").count() == 130
+    assert quality.keep_good(table.limit(0), pieces).count() == 0
+
+
 def test_languages_of_held_out_texts(spark, docs):
     other = [(i, " ".join(w[::-1] for w in prose(i).split()), "mirrored") for i in range(40)]
     rows = spark.createDataFrame([*other, *((i, prose(i), "plain") for i in range(40, 80)), (80, None, "plain"), (81, "x", None)], "doc_id long, text string, lang string")

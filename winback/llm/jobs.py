@@ -69,7 +69,7 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality figures and verdict for each document."""
-    return quality.judge_quality(table(spark, tables_dir, "documents"), vocabulary("piece_bpe_32k.model"))
+    return quality.judge_quality(table(spark, tables_dir, "documents"), vocabulary("piece_bpe_32k.model"), lang="lang")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,13 @@
 """Text quality rules: plain word and line counts, and how well a public tokenizer fits a text.
 
-Good prose has a narrow range of characters per token, few characters that fall back to
-bytes, and a varied mix of tokens. Repeated filler has low token entropy. Symbols and
-capitals stuck to words shorten the tokens. The accepted range depends on the script.
+Good prose has a narrow range of letters per token, few characters that fall back to bytes,
+and a varied mix of tokens. Repeated filler has low token entropy. Symbols stuck to words and
+menus full of separators take tokens that hold no letters. Digits are left out, as good texts
+hold long numbers too.
+
+How many letters a token holds depends on the language, so the accepted range comes from the
+texts themselves: their median, and how far they usually lie from it. The fewer tokens a text
+has, the further it may lie from the median.
 """
 
 from __future__ import annotations
@@ -14,30 +19,39 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from winback.llm.texts import Memo, annotate, keep_where, packed, prepared
+from winback.llm.texts import Memo, annotate, packed, prepared
+from winback.session import work_dir
 
 
-class Band(NamedTuple):
-    """Accepted range for one script."""
+class Limits(NamedTuple):
+    """Fixed limits for one script."""
 
-    min_chars_per_token: float
-    max_chars_per_token: float
     max_byte_share: float
     #: In bits per token; a short text needs ``SHORT_ENTROPY`` of the most that it can have.
     min_entropy: float
 
 
 #: By the first word of the Unicode names of a script's letters.
-BANDS = {
-    "LATIN": Band(1.6, 8.0, 0.1, 4.5),
-    "CYRILLIC": Band(1.2, 8.0, 0.1, 4.5),
-    "GREEK": Band(0.8, 8.0, 0.2, 4.0),
+LIMITS = {
+    "LATIN": Limits(0.1, 4.5),
+    "CYRILLIC": Limits(0.1, 4.5),
+    "GREEK": Limits(0.2, 4.0),
 }
-OTHER_SCRIPTS = Band(0.3, 8.0, 0.9, 4.0)
+OTHER_SCRIPTS = Limits(0.9, 4.0)
 SHORT_ENTROPY = 0.6
 
+#: Standard deviations that a text's letters per token may lie from the median.
+MAX_DEVIATIONS = 5
+#: Deviations shrink with the root of the tokens, up to this many; longer texts differ by topic.
+STEADY_TOKENS = 256
+#: The least standard deviation of one token's letters, should most texts be copies of a few.
+MIN_SPREAD = 0.5
+#: A language with fewer different texts is judged by the texts of its script.
+MIN_TEXTS = 50
+
 #: Words in a window for repeats, and the limits of the base rules.
 WINDOW = 5
 MIN_WORDS = 10
@@ -52,11 +66,13 @@ FIELDS = {
     "n_dup_lines": T.LongType(),
     "n_repeat_words": T.LongType(),
     "chars_per_token": T.DoubleType(),
+    "n_letters": T.LongType(),
+    "n_text_tokens": T.LongType(),
     "byte_share": T.DoubleType(),
     "token_entropy": T.DoubleType(),
     "script": T.StringType(),
     "base_failed": T.BooleanType(),
-    "kept": T.BooleanType(),
+    "within_limits": T.BooleanType(),
 }
 
 
@@ -91,18 +107,20 @@ class QualityRules:
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.size = self.processor.get_piece_size()
         self.byte_ids = np.array([i for i in range(self.size) if self.processor.is_byte(i)])
+        pieces = map(self.processor.id_to_piece, range(self.size))
+        self.digit_ids = np.array([i for i, piece in enumerate(pieces) if piece.strip("\u2581").isdigit()], int)
         self.facts = Memo(self._word_facts)
 
-    def _word_facts(self, word: bytes) -> tuple[bytes, str]:
+    def _word_facts(self, word: bytes) -> tuple[bytes, str, int]:
         text = word.decode()
-        return packed(self.processor.encode(text)), script_of(text)
+        return packed(self.processor.encode(text)), script_of(text), sum(map(str.isalpha, text))
 
     def judge(self, text: bytes) -> tuple:
         """The values of ``FIELDS`` for one text."""
         words = text.split()
         if not words:
-            return 0, 0, 0, 0, 0, 0.0, 0.0, 0.0, "", True, False
-        ids, scripts = zip(*map(self.facts.__getitem__, words), strict=True)
+            return 0, 0, 0, 0, 0, 0.0, 0, 0, 0.0, 0.0, "", True, False
+        ids, scripts, letters = zip(*map(self.facts.__getitem__, words), strict=True)
         counts = np.bincount(np.frombuffer(b"".join(ids), "<i4"), minlength=self.size)
         total = int(counts.sum())
         shares = counts[counts > 0] / total
@@ -112,15 +130,14 @@ class QualityRules:
         named = Counter(scripts)
         named.pop("", None)
         script = min(named, key=lambda s: (-named[s], s)) if named else ""
-        band = BANDS.get(script, OTHER_SCRIPTS)
+        limits = LIMITS.get(script, OTHER_SCRIPTS)
         lines = [line for line in text.split(b"\n") if line.strip()]
         repeats = repeated_words(words)
         failed = len(words) < MIN_WORDS or 100 * repeats > MAX_REPEAT_PERCENT * len(words)
         fits = (
             bool(script)
-            and band.min_chars_per_token <= word_chars / total <= band.max_chars_per_token
-            and byte_share <= band.max_byte_share
-            and entropy >= min(band.min_entropy, SHORT_ENTROPY * np.log2(total))
+            and byte_share <= limits.max_byte_share
+            and entropy >= min(limits.min_entropy, SHORT_ENTROPY * np.log2(total))
         )
         return (
             len(words),
@@ -129,27 +146,71 @@ class QualityRules:
             len(lines) - len(set(lines)),
             repeats,
             word_chars / total,
+            sum(letters),
+            total - int(counts[self.digit_ids].sum()),
             byte_share,
             entropy,
             script,
             failed,
-            bool(fits and not failed),
+            bool(fits),
         )
 
 
-def judge_quality(docs: DataFrame, model: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key`` and the columns of ``FIELDS`` for every whole text.
+def letter_bands(figures: DataFrame) -> DataFrame:
+    """The usual letters per token: ``centre`` and ``spread`` by ``script`` and ``lang``.
 
-    A null, empty or blank text has no words and fails. Repeated rows are judged alike, and
-    an empty table gives an empty result.
+    A null ``lang`` stands for all texts of the script. Texts of equal figures count once, so
+    that copies have no weight. ``texts`` tells how many there are.
     """
+    groups = F.explode(F.array(F.struct("script", "lang"), F.struct("script", F.lit(None).cast("string").alias("lang"))))
+    measured = (
+        figures.where("within_limits and not base_failed and n_text_tokens > 0")
+        .select("n_letters", "n_text_tokens", groups.alias("of"))
+        .distinct()
+        .select("of", F.round(F.col("n_letters") / F.col("n_text_tokens"), 3).alias("letters"), F.least("n_text_tokens", F.lit(STEADY_TOKENS)).alias("tokens"))
+    )
+    centres = measured.groupBy("of").agg(F.percentile("letters", 0.5).alias("centre"), F.count("*").alias("texts"))
+    distance = F.round(F.abs(F.col("letters") - F.col("centre")) * F.sqrt("tokens"), 2)
+    # Half of all normally distributed values lie within 1 / 1.4826 standard deviations.
+    spread = F.greatest(F.lit(MIN_SPREAD), 1.4826 * F.percentile(distance, 0.5))
+    spreads = measured.join(F.broadcast(centres), "of").groupBy("of", "centre", "texts").agg(spread.alias("spread"))
+    return spreads.select("of.script", "of.lang", "centre", "spread", "texts")
+
+
+def judged(docs: DataFrame, model: bytes, keep: list[str], text: str, lang: str | None) -> DataFrame:
+    """The columns ``keep`` as ``row``, the columns of ``FIELDS``, and the verdict ``kept``."""
 
     def run(texts: list[bytes]) -> list[pa.Array]:
         return [pa.array(column) for column in zip(*map(prepared(QualityRules, model).judge, texts), strict=True)]
 
-    return annotate(docs, [key], text, run, [T.StructField(name, kind) for name, kind in FIELDS.items()])
+    language = F.col(lang) if lang else F.lit(None)
+    source = docs.select(F.struct(*keep).alias("row"), language.cast("string").alias("lang"), F.col(text).alias("text"))
+    path = f"{work_dir(docs.sparkSession, 'text_quality')}/figures"
+    annotate(source, ["row", "lang"], "text", run, [T.StructField(name, kind) for name, kind in FIELDS.items()]).write.parquet(path)
+    figures = docs.sparkSession.read.parquet(path)
+    bands_path = f"{work_dir(docs.sparkSession, 'text_quality')}/bands"
+    letter_bands(figures).write.parquet(bands_path)
+    bands = docs.sparkSession.read.parquet(bands_path)
+    own = bands.where(F.col("lang").isNotNull() & (F.col("texts") >= MIN_TEXTS)).select("script", "lang", F.struct("centre", "spread").alias("own"))
+    general = bands.where("lang is null").select("script", F.struct("centre", "spread").alias("general"))
+    band = F.coalesce("own", "general")
+    room = MAX_DEVIATIONS * band["spread"] / F.sqrt(F.least("n_text_tokens", F.lit(STEADY_TOKENS)))
+    usual = F.abs(F.col("n_letters") / F.col("n_text_tokens") - band["centre"]) <= room
+    good = F.when(F.col("within_limits") & ~F.col("base_failed") & (F.col("n_text_tokens") > 0), usual)
+    placed = figures.join(F.broadcast(own), ["script", "lang"], "left").join(F.broadcast(general), "script", "left")
+    return placed.select("row", *FIELDS, F.coalesce(good, F.lit(False)).alias("kept"))
+
+
+def judge_quality(docs: DataFrame, model: bytes, key: str = "doc_id", text: str = "text", lang: str | None = None) -> DataFrame:
+    """``key``, the columns of ``FIELDS`` and the verdict ``kept`` for every whole text.
+
+    ``lang`` names the column with the texts' languages, if there is one. A null, empty or
+    blank text has no words and fails. Repeated rows are judged alike, and an empty table
+    gives an empty result.
+    """
+    return judged(docs, model, [key], text, lang).select("row.*", *FIELDS, "kept")
 
 
-def keep_good(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
+def keep_good(docs: DataFrame, model: bytes, text: str = "text", lang: str | None = None) -> DataFrame:
     """The rows whose text passes all rules, with all their columns."""
-    return keep_where(docs, text, lambda texts: pa.array([prepared(QualityRules, model).judge(t)[-1] for t in texts]))
+    return judged(docs, model, docs.columns, text, lang).where("kept").select("row.*")
