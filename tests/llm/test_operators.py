@@ -275,6 +275,27 @@ def test_tagger_finds_numbers_without_a_country_code(spark, docs):
     assert personal_data.learn_tagger(docs.limit(0)) is None
 
 
+def test_tagger_learns_rare_spans_among_many_figures(spark):
+    """Made-up price lists and addresses of machines outnumber the texts with a phone number."""
+    choose = random.Random(8)
+
+    def local() -> str:
+        return f"({choose.randint(200, 999)}) 555-{choose.randint(1000, 9999)}"
+
+    def text(number: str) -> str:
+        return f"{prose(choose.randint(0, 9999), 12)} {number} {prose(choose.randint(0, 9999), 12)}"
+
+    prices = [" ".join(f"{choose.choice(WORDS)} {choose.randint(1, 99)}.{choose.randint(10, 99)}" for _ in range(1500)) for _ in range(300)]
+    machines = [" ".join(f"10.0.{choose.randint(0, 255)}.{choose.randint(0, 255)} {choose.choice(WORDS)}" for _ in range(200)) for _ in range(100)]
+    rows = [*prices, *machines, *(text(f"+1 {local()}") for _ in range(200))]
+    tagger = personal_data.learn_tagger(spark.createDataFrame([(r,) for r in rows], "text string"))
+    numbers = [local() for _ in range(50)]
+    texts = [text(n) for n in numbers]
+    found = personal_data.find_spans(texts, tagger)
+    assert sum([t[s.start : s.end] for s in own] == [n] for t, n, own in zip(texts, numbers, found, strict=True)) >= 40
+    assert not any(personal_data.find_spans(prices[:5], tagger))
+
+
 def test_quality_figures_equal_plain_counting(docs, pieces):
     extra = docs.select("text").union(docs.select(F.concat_ws("\n", *["text"] * 3))).withColumn("doc_id", F.col("text"))
     for row in quality.judge_quality(extra, pieces).collect():

@@ -12,7 +12,10 @@ lies furthest from an edge, so a span may cross windows.
 
 from __future__ import annotations
 
+import random
 import re
+from collections.abc import Iterator
+from itertools import chain, zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -22,8 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from winback.llm.texts import annotate, slices, utf8
+from winback.llm.texts import annotate, batch_of, slices, utf8
 from winback.llm.tagger import Tagger, train_tagger
+from winback.session import reliable_checkpoint
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -37,6 +41,8 @@ TRIGGER = re.compile(r"[0-9@]")
 #: Characters in a window, and how far the next one starts from it.
 WINDOW = 64
 STRIDE = 32
+#: Windows for training that one text gives for each kind, and as many without any span.
+PER_TEXT = 3
 
 
 class Span(NamedTuple):
@@ -165,43 +171,82 @@ def find_spans(texts: list[str], tagger: Tagger | None) -> list[list[Span]]:
 
 def variants(text: str, spans: list[Span]) -> list[tuple[str, list[Span]]]:
     """A labelled text as it is, and with its phone numbers written without a country code."""
-    phones = [s for s in spans if s.kind == "phone"]
-    if not phones:
+    lost = np.zeros(len(text) + 1, np.int64)
+    for span in spans:
+        code = re.match(r"\+[0-9]+[ .-]*", text[span.start : span.end]) if span.kind == "phone" else None
+        if code and digits(text[span.start + code.end() : span.end]) >= 6:
+            lost[span.start + 1 : span.start + code.end() + 1] = 1
+    if not lost.any():
         return [(text, spans)]
-    cut = phones[0]
-    local = re.sub(r"^\+[0-9]+[ .-]*", "", text[cut.start : cut.end])
-    lost = cut.end - cut.start - len(local)
-    moved = [
-        s._replace(start=s.start - lost * (s.start > cut.start), end=s.end - lost * (s.end >= cut.end)) for s in spans
-    ]
-    return [(text, spans), (text[: cut.start] + local + text[cut.end :], moved)]
+    local = "".join(c for c, gone in zip(text, lost[1:].tolist(), strict=True) if not gone)
+    before = np.cumsum(lost).tolist()
+    return [(text, spans), (local, [s._replace(start=s.start - before[s.start], end=s.end - before[s.end]) for s in spans])]
+
+
+def examples(text: str) -> dict[int, list[tuple[np.ndarray, np.ndarray]]]:
+    """Some windows (characters and their tags) for each tag that the text has, and for 0 some without spans."""
+    found: dict[int, list] = {}
+    for sample, spans in variants(text, pattern_spans(text)):
+        labels = np.zeros(len(sample) + WINDOW, np.int8)
+        for span in spans:
+            labels[span.start : span.end] = 1 + KINDS.index(span.kind)
+        places: dict[int, list[int]] = {}
+        for start in window_starts(sample):
+            for tag in {*labels[start : start + WINDOW].tolist()} - {0} or {0}:
+                places.setdefault(tag, []).append(start)
+        for tag, starts in places.items():
+            chosen = random.Random(0).sample(starts, min(PER_TEXT, len(starts)))
+            found.setdefault(tag, []).extend((char_codes(sample, s), labels[s : s + WINDOW]) for s in chosen)
+    return found
 
 
-def learn_tagger(docs: DataFrame, text: str = "text", sample_texts: int = 2000, windows: int = 2000) -> Tagger | None:
+def learn_tagger(docs: DataFrame, text: str = "text", sample_texts: int = 500, windows: int = 2000) -> Tagger | None:
     """A tagger trained on spans that the patterns label in a bounded sample.
 
-    The sample is the ``sample_texts`` texts of at most 20,000 characters with a digit or @
-    that have the smallest hashes, each once, and of these up to ``windows`` windows. Without any
+    For each kind, the sample has the ``sample_texts`` texts with such a span that have the
+    smallest hashes, each once, and as many of all texts with a digit or @ for windows without
+    spans. Each text gives a few windows. Up to ``windows`` are used, from all kinds in turn, so
+    neither a common kind nor texts full of other numbers displace a rare kind. Without any
     labelled span there is nothing to learn, and the result is None.
     """
-    order = F.xxhash64("sample")
-    texts = docs.select(F.col(text).cast("string").alias("sample")).where(
-        F.col("sample").rlike("[0-9@]") & (F.length("sample") <= 20_000)
-    )
-    last = texts.select(order.alias("order")).distinct().orderBy("order").limit(sample_texts).agg(F.max("order")).first()[0]
-    rows = texts.where(order <= F.lit(last)).distinct().orderBy(order).toArrow()
-    codes, tags = [], []
-    for found in map(bytes.decode, utf8(rows.column(0).combine_chunks())):
-        for sample, spans in variants(found, pattern_spans(found)):
-            labels = np.zeros(len(sample) + WINDOW, np.int64)
-            for span in spans:
-                labels[span.start : span.end] = 1 + KINDS.index(span.kind)
-            for start in window_starts(sample):
-                codes.append(char_codes(sample, start))
-                tags.append(labels[start : start + WINDOW])
-    if not any(t.any() for t in tags):
+    texts = docs.select(F.col(text).cast("string").alias("sample")).where(F.col("sample").rlike("[0-9@]"))
+    texts = texts.select(F.xxhash64("sample").alias("order"), "sample")
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("order", pa.int64()), ("tag", pa.int32())])
+        for batch in slices(batches):
+            spans = [pattern_spans(t.decode()) for t in utf8(batch.column(1))]
+            orders = batch.column(0).to_pylist()
+            yield batch_of([(o, tag) for o, own in zip(orders, spans, strict=True) for tag in {0, *(1 + KINDS.index(s.kind) for s in own)}], schema)
+
+    marked = reliable_checkpoint(texts.mapInArrow(mark, "order long, tag int"))
+    last = {}
+    for tag in range(len(KINDS) + 1):
+        first_texts = marked.where(F.col("tag") == tag).select("order").distinct().orderBy("order").limit(sample_texts)
+        last[tag] = first_texts.agg(F.max("order")).first()[0]
+    if all(last[tag] is None for tag in range(1, len(KINDS) + 1)):
         return None
-    return train_tagger(np.array(codes[:windows]), np.array(tags[:windows]), len(KINDS) + 1)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("order", pa.int64()), ("tag", pa.int32()), ("codes", pa.binary()), ("tags", pa.binary())])
+        for batch in slices(batches):
+            rows = []
+            for order, sample in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
+                for tag, found in examples(sample.decode()).items():
+                    if last[tag] is not None and order <= last[tag]:
+                        codes, tags = zip(*found, strict=True)
+                        rows.append((order, tag, np.array(codes, np.uint8).tobytes(), np.array(tags, np.int8).tobytes()))
+            yield batch_of(rows, schema)
+
+    near = texts.where(F.col("order") <= max(o for o in last.values() if o is not None))
+    rows = near.mapInArrow(cut, "order long, tag int, codes binary, tags binary").distinct().toArrow().to_pylist()
+    by_tag: dict[int, list] = {tag: [] for tag in last}
+    for row in sorted(rows, key=lambda r: (r["order"], r["tag"])):
+        codes, tags = (np.frombuffer(row[name], np.uint8).reshape(-1, WINDOW) for name in ("codes", "tags"))
+        by_tag[row["tag"]].extend(zip(codes, tags, strict=True))
+    chosen = [pair for pair in chain.from_iterable(zip_longest(*by_tag.values())) if pair is not None][:windows]
+    codes, tags = (np.array(x, np.int64) for x in zip(*chosen, strict=True))
+    return train_tagger(codes, tags, len(KINDS) + 1)
 
 
 SPANS = T.ArrayType(
