@@ -163,6 +163,19 @@ def test_links_far_from_the_centres_of_a_bucket(spark, monkeypatch):
     assert {(min(a, b), max(a, b)) for a, b in links} == {(i, i + 1) for i in range(2, 60, 2) if i != 4}
 
 
+def test_texts_that_repeat_a_passage_differently_share_a_bucket():
+    """Pairs of similarity 0.82, half of whose shared shingles occur ten times in one text only."""
+    draw = np.random.default_rng(4)
+    pairs, shared, own = 1000, 82, 9
+    elements = draw.integers(0, 2**64, (pairs, shared + 2 * own), np.uint64)
+    both = np.stack([elements[:, : shared + own], np.delete(elements, np.s_[shared : shared + own], axis=1)], axis=1)
+    weights = np.ones(both.shape)
+    weights[:, 0, : shared // 2] += np.log(10)
+    owners = np.repeat(np.arange(2 * pairs), shared + own)
+    buckets = near_duplicates.bands(near_duplicates.signatures(both.ravel(), weights.ravel(), owners, 2 * pairs))
+    assert np.count_nonzero(~(buckets[::2] == buckets[1::2]).any(axis=1)) <= 5
+
+
 def test_shingle_sets_survive_storage():
     for members in ([0], [2**32 - 1], [0, 1, 2**24, 2**31, 2**32 - 1], range(7, 10**7, 9999)):
         assert near_duplicates.unpack_set(near_duplicates.pack_set(np.array(members, np.uint64))).tolist() == list(members)

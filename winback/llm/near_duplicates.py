@@ -32,10 +32,12 @@ from winback.session import reliable_checkpoint, work_dir
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-#: Two texts of similarity 0.8 miss each other in all 16 bands of 4 registers once in 4,500 pairs.
-BANDS = 16
-BAND_ROWS = 4
-REGISTERS = BANDS * BAND_ROWS
+#: Two texts of similarity 0.8 miss each other in all 21 bands of 3 registers once in 3 million
+#: pairs. If half of their shared shingles occur ten times in one text only, it is once in 560.
+BANDS = 21
+BAND_ROWS = 3
+#: A power of two, so that odd steps reach every register; the bands leave one unused.
+REGISTERS = 64
 #: Members of a bucket that one task compares with the same text before the work is split.
 SPLIT_AT = 500
 #: Bytes of shingles that one task holds while it compares the classes of a bucket.
@@ -102,7 +104,7 @@ def signatures(elements: np.ndarray, weights: np.ndarray, owners: np.ndarray, co
 
 def bands(signature: np.ndarray) -> np.ndarray:
     """One bucket number for each band of each signature."""
-    grouped = signature.reshape(len(signature), BANDS, BAND_ROWS)
+    grouped = signature[:, : BANDS * BAND_ROWS].reshape(len(signature), BANDS, BAND_ROWS)
     buckets = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), grouped.shape[:2])
     for i in range(BAND_ROWS):
         buckets = mixed(buckets * MIX + grouped[:, :, i])
