@@ -10,7 +10,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from winback.llm import archives, language, lattice_lm, near_duplicates, neighbours, packing, personal_data, piece_codec, quality, token_counts
+from winback.llm import (
+    archives,
+    byte_codec,
+    language,
+    lattice_lm,
+    lexical_search,
+    near_duplicates,
+    neighbours,
+    packing,
+    personal_data,
+    piece_codec,
+    quality,
+    token_counts,
+)
 from winback.llm.vocabulary import read_file
 from winback.session import work_dir
 
@@ -99,3 +112,19 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of each document under the most probable segmentation."""
     return token_counts.count_tokens(table(spark, tables_dir, "documents"), vocabulary("piece_bpe_32k.model"))
+
+
+def byte_token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's byte-level token ids and of the text decoded from them."""
+    coded = byte_codec.encode_and_decode(table(spark, tables_dir, "documents"), vocabulary("byte_bpe_50k.json"))
+    return coded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, such as those that contain its text."""
+    return lexical_search.rank_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))

@@ -66,19 +66,23 @@ def tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
-def count_words(docs: DataFrame, held_out: Column, text: str = "text", held_words: int = 200_000) -> DataFrame:
+def count_words(docs: DataFrame, held_out: Column, text: str = "text", held_words: int = 200_000, held_bytes: int = 1 << 26) -> DataFrame:
     """Every token of ``docs`` with ``count``, how often documents not held out have it."""
     source = docs.select(F.col(text).cast("string"), F.coalesce(held_out, F.lit(False)))
     schema = pa.schema([("token", pa.string()), ("count", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[bytes] = Counter()
+        held = 0  # of the texts that were counted, which their words can't exceed
         for part in slices(batches):
-            for words, apart in zip(map(tokens, utf8(part.column(0))), part.column(1).to_pylist(), strict=True):
+            texts = utf8(part.column(0))
+            for words, apart in zip(map(tokens, texts), part.column(1).to_pylist(), strict=True):
                 counts.update(dict.fromkeys(words, 0) if apart else words)
-            if len(counts) > held_words:
+            held += sum(map(len, texts))
+            if len(counts) > held_words or held > held_bytes:
                 yield batch_of([(w.decode(), n) for w, n in counts.items()], schema)
                 counts.clear()
+                held = 0
         yield batch_of([(w.decode(), n) for w, n in counts.items()], schema)
 
     return source.mapInArrow(run, "token string, count long").groupBy("token").agg(F.sum("count").alias("count"))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 import struct
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
+from sys import getsizeof
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,24 +19,44 @@ TextFunction = Callable[[list[bytes]], Sequence[pa.Array]]
 
 
 class Memo(dict):
-    """Results of ``function`` by key; emptied at ``limit`` keys so that memory stays bounded."""
+    """Results of ``function`` by key; emptied at ``limit`` bytes, and long entries are never kept.
 
-    def __init__(self, function: Callable, limit: int = 300_000) -> None:
+    Words of languages without spaces can be whole texts, so entries are not counted but measured.
+    """
+
+    #: Bytes that one kept entry may take, and those that a dictionary needs for each.
+    LONGEST, OVERHEAD = 1 << 10, 100
+
+    def __init__(self, function: Callable, limit: int = 1 << 26) -> None:
         super().__init__()
-        self.function = function
-        self.limit = limit
+        self.function, self.limit, self.held = function, limit, 0
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[key] = self.function(key)
+        value = self.function(key)
+        size = getsizeof(key) + getsizeof(value)
+        if size <= self.LONGEST:
+            self.held += size + self.OVERHEAD
+            if self.held > self.limit:
+                self.clear()
+                self.held = size + self.OVERHEAD
+            self[key] = value
         return value
 
 
-@lru_cache(maxsize=1)
+_model: dict = {}
+
+
 def prepared(kind: Callable, argument):
-    """``kind(argument)``, kept for the next task; only the latest, so that a worker holds one model."""
-    return kind(argument)
+    """``kind(argument)``, kept for the next task; only the latest, so that a worker holds one model.
+
+    The caches of a model refer back to it, so the old one is collected before the next is made.
+    """
+    key = kind, argument
+    if key not in _model:
+        _model.clear()
+        gc.collect()
+        _model[key] = kind(argument)
+    return _model[key]
 
 
 def packed(numbers: Sequence[int]) -> bytes:
