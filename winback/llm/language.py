@@ -108,26 +108,32 @@ def learn_languages(
     labelled: DataFrame,
     text: str = "text",
     language: str = "lang",
-    languages: int = 200,
     texts_per_language: int = 100,
+    letters_per_text: int = 100_000,
     letters_per_language: int = 60_000,
 ) -> Samples:
     """Sample words of each language in the column ``language``.
 
-    The sample is bounded: for each of at most ``languages`` labels the ``texts_per_language`` texts of at most
-    100,000 characters with the smallest hashes, and of their words the most frequent, up to
-    ``letters_per_language`` letters. Equal texts count once. Null texts and labels are not learned from.
+    Every label is learned, from a bounded sample: the ``texts_per_language`` texts with the smallest
+    hashes, of longer texts a piece of ``letters_per_text`` characters from anywhere in them, and of
+    their words the most frequent, up to ``letters_per_language`` letters. Equal texts count once.
+    Null and empty texts and null labels are not learned from.
     """
     texts = (
         labelled.select(F.col(language).cast("string").alias("language"), F.col(text).cast("string").alias("sample"))
-        .where("language is not null and length(sample) between 1 and 100000")
+        .where("language is not null and length(sample) > 0")
         .withColumn("order", F.xxhash64("sample"))
     )
+    # Hashes are spread evenly, so a share of their range holds a few times as many texts as are needed.
+    distinct = texts.select("language", "order").distinct()
+    share = F.least(F.lit(1.0), 4.0 * texts_per_language / F.count("*"))
+    bounds = distinct.groupBy("language").agg((share * 2.0**64 - 2.0**63).alias("bound"))
     first = Window.partitionBy("language").orderBy("order")
-    ranked = texts.select("language", "order").distinct().withColumn("place", F.row_number().over(first))
-    sampled = ranked.where(F.col("place") <= texts_per_language).groupBy("language")
-    last = sampled.agg(F.max("order").alias("last"), F.count("*").alias("n")).orderBy(F.desc("n"), "language").limit(languages)
-    rows = texts.join(F.broadcast(last), "language").where("order <= last").select("language", "sample").distinct()
+    ranked = distinct.join(bounds, "language").where(F.col("order") <= F.col("bound")).withColumn("place", F.row_number().over(first))
+    last = ranked.where(F.col("place") <= texts_per_language).groupBy("language").agg(F.max("order").alias("last"))
+    begin = (F.pmod("order", F.greatest(F.length("sample") - letters_per_text, F.lit(0)) + 1) + 1).cast("int")
+    piece = F.substring("sample", begin, F.lit(letters_per_text)).alias("sample")
+    rows = texts.join(last, "language").where("order <= last").select("language", "order", piece).dropDuplicates(["language", "order"])
     words: dict[str, Counter[str]] = {}
     for row in rows.toLocalIterator():
         words.setdefault(row.language, Counter()).update(filter(None, map(letters, row.sample.split())))

@@ -159,13 +159,13 @@ class QualityRules:
 def letter_bands(figures: DataFrame) -> DataFrame:
     """The usual letters per token: ``centre`` and ``spread`` by ``script`` and ``lang``.
 
-    A null ``lang`` stands for all texts of the script. Texts of equal figures count once, so
-    that copies have no weight. ``texts`` tells how many there are.
+    A null ``lang`` stands for all texts of the script. Equal texts count once, so that copies
+    have no weight. ``texts`` tells how many different ones there are.
     """
     groups = F.explode(F.array(F.struct("script", "lang"), F.struct("script", F.lit(None).cast("string").alias("lang"))))
     measured = (
         figures.where("within_limits and not base_failed and n_text_tokens > 0")
-        .select("n_letters", "n_text_tokens", groups.alias("of"))
+        .select("digest", "n_letters", "n_text_tokens", groups.alias("of"))
         .distinct()
         .select("of", F.round(F.col("n_letters") / F.col("n_text_tokens"), 3).alias("letters"), F.least("n_text_tokens", F.lit(STEADY_TOKENS)).alias("tokens"))
     )
@@ -184,9 +184,9 @@ def judged(docs: DataFrame, model: bytes, keep: list[str], text: str, lang: str
         return [pa.array(column) for column in zip(*map(prepared(QualityRules, model).judge, texts), strict=True)]
 
     language = F.col(lang) if lang else F.lit(None)
-    source = docs.select(F.struct(*keep).alias("row"), language.cast("string").alias("lang"), F.col(text).alias("text"))
+    source = docs.select(F.struct(*keep).alias("row"), language.cast("string").alias("lang"), F.xxhash64(text).alias("digest"), F.col(text).alias("text"))
     path = f"{work_dir(docs.sparkSession, 'text_quality')}/figures"
-    annotate(source, ["row", "lang"], "text", run, [T.StructField(name, kind) for name, kind in FIELDS.items()]).write.parquet(path)
+    annotate(source, ["row", "lang", "digest"], "text", run, [T.StructField(name, kind) for name, kind in FIELDS.items()]).write.parquet(path)
     figures = docs.sparkSession.read.parquet(path)
     bands_path = f"{work_dir(docs.sparkSession, 'text_quality')}/bands"
     letter_bands(figures).write.parquet(bands_path)
