@@ -62,6 +62,13 @@ CASES = {
     "campaign_profit": (outcomes.campaign_profit_job, outcomes.CAMPAIGN_PROFIT_SQL),
     "conversion_reconciliation": (outcomes.conversion_reconciliation_job,
                                   outcomes.CONVERSION_RECONCILIATION_SQL),
+    "ordered_funnel": (funnel.ordered_funnel_job, funnel.ORDERED_FUNNEL_SQL),
+    "budgeted_offers": (offers.budgeted_offers_job, offers.BUDGETED_OFFERS_SQL),
+    "offer_uplift_by_channel": (outcomes.offer_uplift_by_channel_job, outcomes.OFFER_UPLIFT_BY_CHANNEL_SQL),
+    "stream_abandoned_carts": (streams.stream_abandoned_carts_job, streams.STREAM_ABANDONED_CARTS_SQL),
+    "stream_core_kpis": (streams.stream_core_kpis_job, streams.STREAM_CORE_KPIS_SQL),
+    "stream_conversion_updates": (streams.stream_conversion_updates_job, streams.STREAM_CONVERSION_UPDATES_SQL),
+    "export_all": (campaign.export_all_job, campaign.EXPORT_ALL_SQL),
     "discount_effectiveness": (outcomes.discount_effectiveness_job,
                                outcomes.DISCOUNT_EFFECTIVENESS_SQL),
 }

@@ -81,8 +81,8 @@ def test_conversion_stream_takes_later_earlier_times(spark):
         b.conversions(spark, rows).coalesce(1).write.parquet(f"{root}/in/batch{i}")
         stream = read_stream(spark, f"{root}/in/*", "conversions")
         run_until_caught_up(conversions.start_conversion_updates(
-            stream, f"{root}/out", f"{root}/ck"))
-    got = _sorted(conversions.read_current_ledger(spark, ledger, f"{root}/out"))
+            stream, ledger, f"{root}/out", f"{root}/ck"))
+    got = _sorted(conversions.read_current_ledger(spark, f"{root}/out"))
     assert got == _sorted(apply_conversions(ledger, b.conversions(spark, all_rows)))
 
 

@@ -141,3 +141,61 @@ def discount_effectiveness(ledger: DataFrame, events: DataFrame, policy: Policy
         (F.sum("discounted_conversions") / F.sum("discounted_pairs") * 100.0).alias("discounted_rate"),
         (weighted / F.sum("discounted_pairs")).alias("nudged_rate"))
     return rates.withColumn("lift", F.when(F.col("nudged_rate") > 0, F.col("discounted_rate") / F.col("nudged_rate")))
+
+
+def offer_uplift_by_channel(ledger: DataFrame, events: DataFrame, days: int = 7, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Conversion of pairs offered on each channel against similar pairs not offered in the same run.
+
+    A run is a day of the ledger and starts with its first message. Its candidates are the pairs with
+    events but no purchase before. A candidate converts if it purchases within ``days`` of the start.
+    Offered candidates are compared with those of the same run and intent tier without any offer.
+
+    Candidates are never listed for each run: a pair adds one to its tier on the day it enters it and
+    takes one away on the day it leaves, and running sums over the days count them. Only offered
+    pairs, and pairs within ``days`` of their first purchase, are looked at run by run.
+    """
+    sent = unique_ledger(ledger, "user_id", "product_id", "channel", "sent_at").withColumn("day", utc_day("sent_at"))
+    runs = reliable_checkpoint(sent.groupBy("day").agg(F.min("sent_at").alias("start")))  # one row per day
+    pair = ["user_id", "product_id"]
+    known = F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
+    offered = sent.where(known).groupBy(*pair, "day").agg(F.collect_set("channel").alias("channels"))
+
+    dated = unique_events(events.where(known & F.col("timestamp").isNotNull()), *pair, "event_type", "timestamp").withColumn("day", utc_day())
+    # An event from the start of its day's run on counts from the next day.
+    counted_from = F.when(F.col("timestamp") >= F.col("start"), F.date_add("day", 1)).otherwise(F.col("day"))
+    types = {"views": VIEW, "carts": CART, "checkouts": CHECKOUT, "purchases": PURCHASE}
+    daily = dated.join(F.broadcast(runs), "day", "left").groupBy(*pair, counted_from.alias("day")).agg(
+        F.count(F.lit(1)).alias("events"), *[F.count_if(is_type(t)).alias(name) for name, t in types.items()])
+
+    first = events.where(known & is_type(PURCHASE)).groupBy(*pair).agg(F.min("timestamp").alias("bought_at"))
+    in_time = (F.col("bought_at") >= F.col("start")) & (F.col("bought_at") < F.col("start") + F.expr(f"interval {days} days"))
+    reach = F.sequence(F.date_sub(utc_day("bought_at"), days), utc_day("bought_at"))
+    converting = (first.where("bought_at is not null").withColumn("day", F.explode(reach))
+                  .join(F.broadcast(runs), "day").where(in_time).select(*pair, "day", F.lit(True).alias("converts")))
+
+    timeline = Window.partitionBy(*pair).orderBy("day")
+    states = (daily.unionByName(offered, allowMissingColumns=True).unionByName(converting, allowMissingColumns=True)
+              .groupBy(*pair, "day").agg(*[F.sum(c).alias(c) for c in ("events", *types)], F.first("channels", ignorenulls=True).alias("channels"),
+                                         F.coalesce(F.bool_or("converts"), F.lit(False)).alias("converts"))
+              .select("day", "channels", "converts", F.lead("day").over(timeline).alias("until"),
+                      *[F.coalesce(F.sum(c).over(timeline), F.lit(0)).alias(c) for c in ("events", *types)]))
+    candidates = (states.withColumn("intent_tier", tier_expr(*[F.col(c) for c in types], policy))
+                  .where((F.col("events") > 0) & (F.col("intent_tier") != CONVERTED)))
+
+    # From here on there is one row per day, tier, channels and outcome at most, but for the offered pairs' channels.
+    changes = F.array(F.struct("day", F.lit(1).alias("pairs")), F.struct(F.col("until").alias("day"), F.lit(-1).alias("pairs")))
+    entered = candidates.select("intent_tier", F.inline(changes)).where("day is not null").groupBy("intent_tier", "day").agg(F.sum("pairs").alias("entered"))
+    seen = candidates.groupBy("intent_tier", "day").agg(
+        F.count_if("converts").alias("converted"), F.count_if(F.col("channels").isNotNull()).alias("offered"),
+        F.count_if(F.col("converts") & F.col("channels").isNotNull()).alias("offered_converted"))
+    total = F.sum("entered").over(Window.partitionBy("intent_tier").orderBy("day"))
+    others = (entered.join(seen, ["intent_tier", "day"], "left").withColumn("others", total - F.coalesce("offered", F.lit(0)))
+              .where("offered > 0 and others > 0")
+              .select("intent_tier", "day", ((F.col("converted") - F.col("offered_converted")) / F.col("others") * 100.0).alias("baseline")))
+    per_run = candidates.where("channels is not null").select("intent_tier", "day", "converts", F.explode("channels").alias("channel")).groupBy(
+        "intent_tier", "day", "channel").agg(F.count(F.lit(1)).alias("pairs"), F.count_if("converts").alias("conversions"))
+    rates = per_run.join(others, ["intent_tier", "day"]).groupBy("channel").agg(
+        F.sum("pairs").alias("pairs"), F.sum("conversions").alias("conversions"),
+        (F.sum("conversions") / F.sum("pairs") * 100.0).alias("offered_rate"),
+        (F.sum(F.col("baseline") * F.col("pairs")) / F.sum("pairs")).alias("baseline_rate"))
+    return rates.withColumn("lift", F.when(F.col("baseline_rate") > 0, F.col("offered_rate") / F.col("baseline_rate")))

@@ -68,13 +68,13 @@ SEGMENT_FILE_SCHEMA = T.StructType(
 
 def export_segments(spark: SparkSession, tiered_summary: DataFrame, out_dir: str,
                     skip_empty: bool = False) -> DataFrame | None:
-    """Every tiered pair with contact, product and counts; partitioned CSV."""
+    """Every tiered pair with contact, product and counts; partitioned CSV.
+
+    With ``skip_empty`` the summary is read twice, so pass a stored one.
+    """
     rows = tiered_summary.select(*SEGMENT_COLUMNS)
-    if skip_empty:
-        # Checkpoint first so the emptiness test and the write share one computation.
-        rows = reliable_checkpoint(rows)
-        if rows.isEmpty():
-            return None
+    if skip_empty and rows.isEmpty():
+        return None
     path = f"{out_dir}/segments.csv"
     write_csv(rows, path, single_file=False)
     return read_csv(spark, path, SEGMENT_FILE_SCHEMA)
@@ -122,7 +122,8 @@ def export_all(spark: SparkSession, events: DataFrame, tiered_summary: DataFrame
     """Write the four reports; the segments file is skipped with no pairs.
 
     Returns ``file_name, data_rows`` for each file written.  The funnel and
-    KPI figures share one ``ShopSummary`` (two reads of the events).
+    KPI figures share one ``ShopSummary`` (two reads of the events).  Pass a
+    stored ``tiered_summary``: it is read, not computed, for the segments.
     """
     from winback.operators.shop import ShopSummary
     shop = ShopSummary(events, policy)

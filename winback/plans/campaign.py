@@ -64,8 +64,7 @@ def run_campaign(store: TableStore, run_ts: dt.datetime, exports_dir: str | None
     spark = store.spark
     users, products, events = store.read("users"), store.read("products"), store.events()
     run_path = f"{store.root}/runs/run_id={run_id(run_ts)}"
-    tiered_summary_from(events, users, products, policy).write.mode("overwrite").parquet(f"{run_path}/summary")
-    summary = spark.read.parquet(f"{run_path}/summary")
+    summary = stored(tiered_summary_from(events, users, products, policy), f"{run_path}/summary")
     offers = actionable_offers(summary, policy)
     if model_factory is None:
         offers = offers.withColumn("message", template_text(policy))
@@ -82,6 +81,12 @@ def run_campaign(store: TableStore, run_ts: dt.datetime, exports_dir: str | None
     return offers.select(*RUN_COLUMNS)
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back, so that every later step reads instead of computing."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def tiered_summary_from(events, users, products, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     from winback.operators.funnel import user_product_summary
     from winback.operators.intent import with_intent_tier
@@ -111,8 +116,8 @@ def full_cycle(store: TableStore, users: DataFrame, products: DataFrame, events:
     run_campaign(store, run_ts, None, policy)  # the reports follow the conversions
     record_conversions(store, conversions)
     ledger = store.current_ledger().drop("run_id")
-    summary = tiered_summary_from(store.events(), store.read("users"),
-                                  store.read("products"), policy)
+    summary = stored(tiered_summary_from(store.events(), store.read("users"), store.read("products"), policy),
+                     f"{store.root}/runs/run_id={run_id(run_ts)}/summary_after_conversions")
     reports.export_all(store.spark, store.events(), summary, ledger, exports_dir, policy)
     return reports.read_csv(store.spark, f"{exports_dir}/kpi_summary.csv",
                             reports.KPI_FILE_SCHEMA).transform(_kpi_order)
@@ -181,7 +186,8 @@ def export_kpi_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_all_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes all four reports from shared aggregates; lists files and row counts."""
     t, out = _exports(spark, tables_dir, "export_all")
-    return reports.export_all(spark, t.user_events, tiered_summary(t), t.sent_offers, out)
+    summary = stored(tiered_summary(t), f"{out}/summary")
+    return reports.export_all(spark, t.user_events, summary, t.sent_offers, out)
 
 
 def dashboard_snapshot_job(spark: SparkSession, tables_dir: str,

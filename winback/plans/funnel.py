@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from winback.operators import funnel as fn
-from winback.operators import intent
+from winback.operators import clusters, intent, ordered_funnel
 from winback.plans.common import (PAIR_TIERS_SQL, UNIQUE_EVENTS_SQL, sql_round, tables,
                                    tiered_summary)
 
@@ -93,6 +93,16 @@ def approx_funnel_stage_counts_job(spark: SparkSession, tables_dir: str) -> Data
     return fn.approx_funnel_stage_counts(tables(spark, tables_dir).user_events)
 
 
+def ordered_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shoppers who took the stages in order for one product within a week, and those lost at each."""
+    return ordered_funnel.ordered_funnel(tables(spark, tables_dir).user_events)
+
+
+def user_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each shopper's event counts and which of four groups of similar shoppers they belong to."""
+    return clusters.user_clusters(tables(spark, tables_dir).user_events)
+
+
 # Reference SQL (DuckDB) for the jobs above; see ``winback.plans.common``.
 
 STAGES_SQL = """stages AS (SELECT * FROM (VALUES ('product_view', 1), ('add_to_cart', 2),
@@ -190,3 +200,26 @@ FROM seg"""
 
 
 FUNNEL_ANALYSIS_SQL = USER_PRODUCT_SUMMARY_SQL
+
+ORDERED_FUNNEL_SQL = """WITH ev AS (
+  SELECT DISTINCT user_id, product_id, event_type, "timestamp" AS at FROM user_events
+  WHERE user_id IS NOT NULL AND product_id IS NOT NULL),
+v AS (SELECT * FROM ev WHERE event_type = 'product_view'),
+c AS (SELECT v.user_id, v.product_id, v.at AS first, min(e.at) AS at FROM v JOIN ev e
+      ON e.user_id = v.user_id AND e.product_id = v.product_id AND e.event_type = 'add_to_cart' AND e.at >= v.at
+      GROUP BY ALL HAVING min(e.at) <= first + INTERVAL 7 DAY),
+k AS (SELECT c.user_id, c.product_id, c.first, min(e.at) AS at FROM c JOIN ev e
+      ON e.user_id = c.user_id AND e.product_id = c.product_id AND e.event_type = 'checkout_started' AND e.at >= c.at
+      GROUP BY ALL HAVING min(e.at) <= first + INTERVAL 7 DAY),
+p AS (SELECT k.user_id, k.product_id, k.first, min(e.at) AS at FROM k JOIN ev e
+      ON e.user_id = k.user_id AND e.product_id = k.product_id AND e.event_type = 'purchase' AND e.at >= k.at
+      GROUP BY ALL HAVING min(e.at) <= first + INTERVAL 7 DAY),
+n AS (
+  SELECT 'product_view' AS stage, 1 AS stage_order, count(DISTINCT user_id) AS users FROM v
+  UNION ALL SELECT 'add_to_cart', 2, count(DISTINCT user_id) FROM c
+  UNION ALL SELECT 'checkout_started', 3, count(DISTINCT user_id) FROM k
+  UNION ALL SELECT 'purchase', 4, count(DISTINCT user_id) FROM p)
+SELECT stage, stage_order, users,
+       CASE WHEN stage_order = 4 THEN NULL WHEN users = 0 THEN 0.0::DOUBLE
+            ELSE (1.0::DOUBLE - lead(users) OVER (ORDER BY stage_order) / users) * 100.0::DOUBLE END AS dropoff_to_next_pct
+FROM n"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from winback.operators import messages as msg
 from winback.operators import offers as of
+from winback.operators.budget import budgeted_offers
 from winback.operators.intent import intent_tiers
 from winback.operators.ledger import ledger_rows
 from winback.operators.propensity import learned_purchase_probability
@@ -97,6 +98,11 @@ def run_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_summary(offers_for(spark, tables_dir))
 
 
+def budgeted_offers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The offers to send if a tenth of what all of them cost may be spent."""
+    return budgeted_offers(offers_for(spark, tables_dir))
+
+
 # Reference SQL (DuckDB) for the jobs above; see ``winback.plans.common``.
 
 PURCHASE_PROBABILITY_SQL = f"""WITH {PAIR_TIERS_SQL}
@@ -188,3 +194,15 @@ SELECT user_id, product_id, message_type,
               CASE WHEN message_type = 'discount' THEN {template_sql(_P.prompt_discount_template)}
                    ELSE {template_sql(_P.prompt_nudge_template)} END) AS user_prompt
 FROM decisions WHERE message_type <> 'skip'"""
+
+BUDGETED_OFFERS_SQL = f"""WITH {PAIR_TIERS_SQL},
+costed AS (
+  SELECT *, CAST(selling_price * CAST(final_discount_pct AS DECIMAL(5, 2)) * 0.01 + 0.031 AS DECIMAL(14, 4)) AS offer_cost
+  FROM decisions WHERE message_type <> 'skip'),
+running AS (
+  SELECT *, sum(offer_cost) OVER () AS total, sum(offer_cost) OVER (
+    ORDER BY CASE intent_tier WHEN 'Very High Intent' THEN 1 WHEN 'High Intent' THEN 2 ELSE 3 END,
+             selling_price DESC, user_id, product_id
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS spent FROM costed)
+SELECT user_id, product_id, intent_tier, final_discount_pct, message_type, offer_cost AS cost, spent
+FROM running WHERE spent * 10 <= total"""

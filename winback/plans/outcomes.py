@@ -31,6 +31,12 @@ def discount_effectiveness_job(spark: SparkSession, tables_dir: str) -> DataFram
     return outcomes.discount_effectiveness(t.sent_offers, t.user_events)
 
 
+def offer_uplift_by_channel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether offers on a channel convert better than similar pairs without an offer."""
+    t = tables(spark, tables_dir)
+    return outcomes.offer_uplift_by_channel(t.sent_offers, t.user_events)
+
+
 # Reference SQL (DuckDB) for the jobs above; see ``winback.plans.common``.
 
 BUYER_COHORTS_SQL = f"""WITH {UNIQUE_EVENTS_SQL},
@@ -105,3 +111,29 @@ t AS (SELECT intent_tier, count(*) AS runs, sum(dp)::BIGINT AS discounted_pairs,
              sum(dc) / sum(dp) * 100 AS discounted_rate, sum(nc / np * 100 * dp) / sum(dp) AS nudged_rate
       FROM r GROUP BY intent_tier)
 SELECT *, CASE WHEN nudged_rate > 0 THEN discounted_rate / nudged_rate END AS lift FROM t"""
+
+OFFER_UPLIFT_BY_CHANNEL_SQL = f"""WITH {UNIQUE_EVENTS_SQL}, {LEDGER_SQL},
+runs AS (SELECT CAST(timezone('UTC', sent_at) AS DATE) AS day, min(sent_at) AS start FROM led GROUP BY day),
+counts AS (
+  SELECT day, user_id, product_id, any_value(start) AS start,
+         count(*) FILTER (WHERE event_type = 'product_view' AND "timestamp" < start) AS views,
+         count(*) FILTER (WHERE event_type = 'add_to_cart' AND "timestamp" < start) AS carts,
+         count(*) FILTER (WHERE event_type = 'checkout_started' AND "timestamp" < start) AS checkouts,
+         count(*) FILTER (WHERE event_type = 'purchase' AND "timestamp" < start) AS purchases,
+         bool_or(event_type = 'purchase' AND "timestamp" >= start) AS converts
+  FROM runs JOIN ev ON "timestamp" < start + INTERVAL 7 DAY
+  WHERE user_id IS NOT NULL AND product_id IS NOT NULL
+  GROUP BY day, user_id, product_id HAVING count(*) FILTER (WHERE "timestamp" < start) > 0),
+candidates AS (
+  SELECT day, user_id, product_id, converts,
+         CASE WHEN views >= 10 AND carts >= 1 AND checkouts >= 1 THEN 'Very High Intent'
+              WHEN carts = 0 THEN 'Low Intent' ELSE 'High Intent' END AS tier
+  FROM counts WHERE purchases = 0),
+offered AS (SELECT DISTINCT CAST(timezone('UTC', sent_at) AS DATE) AS day, user_id, product_id, channel FROM led),
+baseline AS (
+  SELECT day, tier, avg(CASE WHEN converts THEN 100.0::DOUBLE ELSE 0.0::DOUBLE END) AS rate
+  FROM candidates ANTI JOIN offered USING (day, user_id, product_id) GROUP BY day, tier)
+SELECT channel, count(*) AS pairs, count(*) FILTER (WHERE converts) AS conversions,
+       count(*) FILTER (WHERE converts) / count(*) * 100.0::DOUBLE AS offered_rate, avg(rate) AS baseline_rate,
+       CASE WHEN avg(rate) > 0 THEN count(*) FILTER (WHERE converts) / count(*) * 100.0::DOUBLE / avg(rate) END AS lift
+FROM candidates JOIN offered USING (day, user_id, product_id) JOIN baseline USING (day, tier) GROUP BY channel"""

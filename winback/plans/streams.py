@@ -14,7 +14,7 @@ from winback.plans.funnel import FUNNEL_STAGE_COUNTS_SQL
 from winback.plans.kpis import CORE_KPIS_SQL
 from winback.plans.ledger import APPLY_CONVERSIONS_SQL
 from winback.session import work_dir
-from winback.streaming import conversions, funnel, ingest, offers
+from winback.streaming import carts, conversions, funnel, ingest, offers
 from winback.streaming.common import run_until_caught_up, stream_table
 
 
@@ -57,8 +57,16 @@ def stream_conversion_updates_job(spark: SparkSession, tables_dir: str) -> DataF
     folder = work_dir(spark, "stream_conversion_updates")
     stream = stream_table(spark, tables_dir, "conversions")
     run_until_caught_up(conversions.start_conversion_updates(
-        stream, folder, f"{folder}/checkpoint"))
-    return conversions.read_current_ledger(spark, t.sent_offers, folder)
+        stream, t.sent_offers, folder, f"{folder}/checkpoint"))
+    return conversions.read_current_ledger(spark, folder)
+
+
+def stream_abandoned_carts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keeps the carts left for a day current from an event stream."""
+    folder = work_dir(spark, "stream_abandoned_carts")
+    run_until_caught_up(carts.start_abandoned_carts(
+        stream_table(spark, tables_dir, "user_events"), folder, f"{folder}/checkpoint"))
+    return carts.read_abandoned_carts(spark, folder)
 
 
 # Reference SQL (DuckDB): each stream, once caught up, equals its batch job.
@@ -70,3 +78,12 @@ STREAM_CONVERSION_UPDATES_SQL = APPLY_CONVERSIONS_SQL
 INCREMENTAL_OFFERS_SQL = f"""WITH {PAIR_TIERS_SQL}
 SELECT user_id, product_id, intent_tier, purchase_probability, final_discount_pct, message_type
 FROM decisions WHERE message_type <> 'skip'"""
+STREAM_ABANDONED_CARTS_SQL = """WITH latest AS (SELECT max("timestamp") AS at FROM user_events),
+carts AS (SELECT DISTINCT user_id, product_id, "timestamp" AS carted_at FROM user_events
+          WHERE event_type = 'add_to_cart' AND user_id IS NOT NULL AND product_id IS NOT NULL)
+SELECT user_id, product_id, carted_at FROM carts, latest
+WHERE latest.at >= carted_at + INTERVAL 24 HOUR AND NOT EXISTS (
+  SELECT 1 FROM user_events e WHERE e.user_id = carts.user_id AND e.product_id = carts.product_id
+  AND e."timestamp" <= carted_at + INTERVAL 24 HOUR
+  AND ((e.event_type = 'purchase' AND e."timestamp" >= carted_at)
+       OR (e.event_type = 'add_to_cart' AND e."timestamp" > carted_at)))"""

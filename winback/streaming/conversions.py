@@ -1,12 +1,9 @@
 """Conversion observations applied to the offer ledger as they stream in.
 
-State keeps the earliest observation time per offer.  Each micro-batch
-writes only the offers whose earliest time changed to
-``updates/batch_id=<n>`` (work proportional to the batch, and a replayed
-batch rewrites its own folder).  The current ledger merges those updates
-into the stored ledger on read: a stored row that is not converted takes
-the earliest observed time; converted rows keep their values; updates for
-unknown offers match nothing.
+The table of current offers has a row for every offer of the ledger and for every offer that was
+observed, with its earliest observed time.  Each micro-batch merges the offers whose earliest time
+changed.  A row that the ledger doesn't mark as converted takes the observed time; converted rows
+keep their values.  An offer that is observed before the ledger has it waits for its row.
 """
 
 from __future__ import annotations
@@ -16,28 +13,50 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from winback.operators.ledger import apply_conversions
-from winback.streaming.common import overwrite_path, read_optional
+from winback.operators.ledger import LEDGER_COLUMNS, unique_ledger
+from winback.sources.schemas import SENT_OFFERS
+from winback.streaming.current import CurrentTable
 
-UPDATE_SCHEMA = T.StructType([T.StructField("offer_id", T.LongType()),
-                              T.StructField("converted_at", T.TimestampType()),
-                              T.StructField("batch_id", T.LongType())])
+OFFER_SCHEMA = T.StructType([*SENT_OFFERS.fields, T.StructField("in_ledger", T.BooleanType()),
+                             T.StructField("observed_at", T.TimestampType())])
 
 
-def start_conversion_updates(conversions: DataFrame, folder: str,
+def current_offers(spark: SparkSession, folder: str) -> CurrentTable:
+    return CurrentTable(spark, f"{folder}/offers", OFFER_SCHEMA, ["offer_id"])
+
+
+def merge_observations(rows: DataFrame, observed: DataFrame) -> DataFrame:
+    """``rows`` with the earliest of their own and the newly observed times."""
+    times = observed.select("offer_id", F.col("converted_at").alias("__new"))
+    kept = [c for c in OFFER_SCHEMA.names if c != "observed_at"]
+    return rows.join(times, "offer_id", "full").select(
+        *kept, F.least("observed_at", "__new").alias("observed_at"))
+
+
+def merge_ledger(rows: DataFrame, ledger: DataFrame) -> DataFrame:
+    """``rows`` with those of ``ledger``, which take over the times observed before."""
+    times = rows.select("offer_id", "observed_at")
+    new = ledger.select(*LEDGER_COLUMNS, F.lit(True).alias("in_ledger")).join(times, "offer_id", "left")
+    return rows.join(ledger, "offer_id", "left_anti").unionByName(new)
+
+
+def start_conversion_updates(conversions: DataFrame, ledger: DataFrame, folder: str,
                              checkpoint: str) -> StreamingQuery:
+    """Take in the offers that ``ledger`` has gained since the last start, then stream observations."""
+    table = current_offers(conversions.sparkSession, folder)
+    known = table.read().where("in_ledger")
+    table.update(unique_ledger(ledger).join(known, "offer_id", "left_anti"), merge_ledger)
     earliest = (conversions.where(F.col("converted_at").isNotNull())
                 .groupBy("offer_id").agg(F.min("converted_at").alias("converted_at")))
-
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        overwrite_path(changed, f"{folder}/updates/batch_id={batch_id}")
-
     return (earliest.writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(merge).trigger(availableNow=True).start())
+            .foreachBatch(lambda changed, _: table.update(changed, merge_observations))
+            .trigger(availableNow=True).start())
 
 
-def read_current_ledger(spark: SparkSession, ledger: DataFrame, folder: str) -> DataFrame:
-    """One row per offer id: the stored ledger with streamed conversions applied."""
-    updates = read_optional(spark, f"{folder}/updates", UPDATE_SCHEMA).drop("batch_id")
-    return apply_conversions(ledger, updates)
+def read_current_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per offer id of the ledger, with streamed conversions applied."""
+    newly = ~F.col("converted") & F.col("observed_at").isNotNull()
+    return current_offers(spark, folder).read().where("in_ledger").withColumns({
+        "conversion_timestamp": F.when(newly, F.col("observed_at")).otherwise(F.col("conversion_timestamp")),
+        "converted": F.col("converted") | newly}).select(*LEDGER_COLUMNS)

@@ -12,6 +12,7 @@ from winback.operators.events import CART, PURCHASE
 from winback.operators.frames import unpivot_row
 from winback.policy import DEFAULT_POLICY, Policy
 from winback.streaming.common import overwrite_path, read_optional
+from winback.streaming.current import CurrentTable
 
 
 def start_funnel_counts(events: DataFrame, counts_path: str, checkpoint: str,
@@ -49,7 +50,7 @@ def read_funnel_counts(spark: SparkSession, counts_path: str,
     return out.withColumn("stage_order", F.col("stage_order").cast("int")).orderBy("stage_order")
 
 
-DELTA_SCHEMA = T.StructType([T.StructField("kind", T.StringType()),
+TOTAL_SCHEMA = T.StructType([T.StructField("kind", T.StringType()),
                              T.StructField("n", T.LongType()),
                              T.StructField("amount", T.DecimalType(30, 2)),
                              T.StructField("batch_id", T.LongType())])
@@ -63,7 +64,7 @@ def kpi_facts(events: DataFrame) -> DataFrame:
     a purchase price.  Facts are de-duplicated on ``(kind, key)`` in state,
     so each fact is emitted exactly once, in the batch where it first
     appears.  Abandoners are then ``carted-or-bought - bought`` users, so
-    every KPI is a running sum of per-batch counts.
+    every KPI is a running total per kind of fact.
     """
     user, etype = F.col("user_id"), F.col("event_type")
     no_amount = F.lit(None).cast("decimal(10,2)")
@@ -83,12 +84,12 @@ def kpi_facts(events: DataFrame) -> DataFrame:
             .dropDuplicates(["kind", "key"]))
 
 
-def kpis_from_deltas(deltas: DataFrame) -> DataFrame:
-    """The core KPI row from the per-batch fact counts."""
+def kpis_from_totals(totals: DataFrame) -> DataFrame:
+    """The core KPI row from the total of each kind of fact."""
     def total(kind: str):
         return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0))
 
-    row = deltas.agg(
+    row = totals.agg(
         F.coalesce(F.sum(F.when(F.col("kind") == "revenue", F.col("amount"))).cast("double"),
                    F.lit(0.0)).alias("revenue"),
         total("user").alias("total_users"), total("purchase").alias("purchasers"),
@@ -101,20 +102,36 @@ def kpis_from_deltas(deltas: DataFrame) -> DataFrame:
                       py_round(F.lit(100.0) - abandonment, 2).alias("retention_rate"))
 
 
+def fact_totals(spark: SparkSession, folder: str) -> CurrentTable:
+    return CurrentTable(spark, f"{folder}/totals", TOTAL_SCHEMA, ["kind"], buckets=1)
+
+
+def add_counts(totals: DataFrame, counts: DataFrame) -> DataFrame:
+    """``totals`` plus one batch's ``counts``, unless they hold that batch already."""
+    both = totals.select("kind", F.struct("n", "amount", "batch_id").alias("old")).join(
+        counts.select("kind", F.struct("n", "amount", "batch_id").alias("new")), "kind", "full")
+    counted = F.col("new").isNull() | F.coalesce(F.col("old.batch_id") >= F.col("new.batch_id"), F.lit(False))
+    zero = F.lit(0)
+    total = F.struct(
+        (F.coalesce("old.n", zero) + F.coalesce("new.n", zero)).alias("n"),
+        (F.coalesce("old.amount", zero) + F.coalesce("new.amount", zero)).cast("decimal(30,2)").alias("amount"),
+        F.col("new.batch_id").alias("batch_id"))
+    return both.select("kind", F.when(counted, F.col("old")).otherwise(total).alias("total")).select("kind", "total.*")
+
+
 def start_core_kpis(events: DataFrame, folder: str, checkpoint: str) -> StreamingQuery:
-    """Count each batch's new facts into ``deltas/batch_id=<n>``; refresh ``current``.
+    """Add each batch's new facts to the running totals.
 
-    Work per micro-batch is proportional to the batch (its new facts and a
-    handful of delta rows), not to the history.  A replayed batch rewrites
-    its own delta folder, so restarts never double count.
+    Work per micro-batch is proportional to the batch, not to the history or
+    the number of batches.  Totals remember their last batch, so a repeated
+    batch is not counted twice.
     """
-    spark = events.sparkSession
+    table = fact_totals(events.sparkSession, folder)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("kind").agg(F.count(F.lit(1)).alias("n"),
-                                           F.sum("amount").cast("decimal(30,2)").alias("amount"))
-        overwrite_path(counts, f"{folder}/deltas/batch_id={batch_id}")
-        overwrite_path(read_core_kpis(spark, folder), f"{folder}/current")
+        table.update(batch.groupBy("kind").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("amount").cast("decimal(30,2)").alias("amount"),
+            F.lit(batch_id).cast("long").alias("batch_id")), add_counts)
 
     return (kpi_facts(events).writeStream.outputMode("append")
             .option("checkpointLocation", checkpoint)
@@ -122,5 +139,5 @@ def start_core_kpis(events: DataFrame, folder: str, checkpoint: str) -> Streamin
 
 
 def read_core_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """The current KPI row: the sum of every committed batch's fact counts."""
-    return kpis_from_deltas(read_optional(spark, f"{folder}/deltas", DELTA_SCHEMA))
+    """The KPI row after the latest batch."""
+    return kpis_from_totals(fact_totals(spark, folder).read())

@@ -2,9 +2,8 @@
 
 The stream de-duplicates events by id and keeps running counts per (user,
 product) in state.  Each micro-batch re-decides only the pairs whose counts
-changed and writes those decisions to ``changes/batch_id=<n>``; the current
-offers are the latest decision per pair, where a pair whose latest decision
-is "skip" (it converted) has no offer.
+changed and replaces their rows in the table of current decisions.  A pair
+whose decision is "skip" (it converted) has no offer.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from winback.operators.events import CART, CHECKOUT, PURCHASE, VIEW, is_type
 from winback.operators.intent import with_intent_tier
 from winback.operators.offers import with_offer_decision
 from winback.policy import DEFAULT_POLICY, Policy
-from winback.streaming.common import overwrite_path, read_optional
+from winback.streaming.current import CurrentTable, replace_rows
 
 OFFER_COLUMNS = ["user_id", "product_id", "intent_tier", "purchase_probability",
                  "final_discount_pct", "message_type"]
@@ -48,33 +47,32 @@ def decide_changed(changed: DataFrame, users: DataFrame, products: DataFrame,
     return decided.select(*OFFER_COLUMNS, (F.col("message_type") != "skip").alias("is_offer"))
 
 
+DECISION_SCHEMA = T.StructType([
+    T.StructField("user_id", T.StringType()), T.StructField("product_id", T.StringType()),
+    T.StructField("intent_tier", T.StringType()),
+    T.StructField("purchase_probability", T.DoubleType()),
+    T.StructField("final_discount_pct", T.DoubleType()),
+    T.StructField("message_type", T.StringType()), T.StructField("is_offer", T.BooleanType())])
+PAIR = ["user_id", "product_id"]
+
+
+def current_decisions(spark: SparkSession, folder: str) -> CurrentTable:
+    return CurrentTable(spark, f"{folder}/decisions", DECISION_SCHEMA, PAIR)
+
+
 def start_incremental_offers(events: DataFrame, users: DataFrame, products: DataFrame,
                              folder: str, checkpoint: str,
                              policy: Policy = DEFAULT_POLICY) -> StreamingQuery:
+    table = current_decisions(events.sparkSession, folder)
+
     def merge(changed: DataFrame, batch_id: int) -> None:
-        overwrite_path(decide_changed(changed, users, products, policy),
-                       f"{folder}/changes/batch_id={batch_id}")
+        table.update(decide_changed(changed, users, products, policy), replace_rows(PAIR))
 
     return (running_pair_counts(events).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
             .foreachBatch(merge).trigger(availableNow=True).start())
 
 
-CHANGE_SCHEMA = T.StructType([
-    T.StructField("user_id", T.StringType()), T.StructField("product_id", T.StringType()),
-    T.StructField("intent_tier", T.StringType()),
-    T.StructField("purchase_probability", T.DoubleType()),
-    T.StructField("final_discount_pct", T.DoubleType()),
-    T.StructField("message_type", T.StringType()), T.StructField("is_offer", T.BooleanType()),
-    T.StructField("batch_id", T.LongType())])
-
-
 def read_current_offers(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest decision per pair, kept when it is an offer (empty before any batch)."""
-    changes = read_optional(spark, f"{folder}/changes", CHANGE_SCHEMA)
-    latest = (changes.groupBy("user_id", "product_id")
-              .agg(F.max_by(F.struct(*OFFER_COLUMNS[2:], "is_offer"), F.col("batch_id"))
-                   .alias("d")))
-    return (latest.where(F.col("d.is_offer"))
-            .select("user_id", "product_id", *[F.col(f"d.{c}").alias(c)
-                                               for c in OFFER_COLUMNS[2:]]))
+    """The offers after the latest batch (none before any)."""
+    return current_decisions(spark, folder).read().where("is_offer").select(*OFFER_COLUMNS)
