@@ -33,8 +33,12 @@ def plain_reach(rows: list[tuple]) -> dict[str, int]:
 def test_ordered_stages_equal_brute_force(spark):
     choose = random.Random(4)
     kinds = [*FUNNEL_STAGES, "remove_from_cart", " purchase"]
-    rows = [(i, f"u{choose.randrange(25)}", choose.choice(["p", None]), choose.choice(kinds),
-             choose.choice([0, 1]) + WEEK // 4 * choose.randrange(24)) for i in range(700)]
+    rows: list[tuple] = []
+    for _ in range(150):  # journeys with gaps of up to half a week, some with a stage of another kind
+        user, product, at = f"u{choose.randrange(60)}", choose.choice(["p", "q", None]), WEEK // 4 * choose.randrange(12)
+        for stage in FUNNEL_STAGES:
+            rows.append((len(rows), user, product, stage if choose.random() < 0.8 else choose.choice(kinds), at))
+            at += choose.choice([-1, 0, 1, WEEK // 4, WEEK // 2, WEEK // 3])
     want = plain_reach(rows)
     assert {1, 2, 3, 4} == {*want.values()}
     events = b.events(spark, rows + rows[:50])

@@ -12,7 +12,7 @@ COUNTS = {"views": VIEW, "carts": CART, "checkouts": CHECKOUT, "purchases": PURC
 Centre = tuple[float, ...]
 
 #: Share of shoppers who may be nearer to another group's centre when the search ends.
-MAX_MISPLACED = 0.001
+MAX_MISPLACED = 0.005
 
 
 def behaviour_counts(events: DataFrame) -> DataFrame:
