@@ -125,15 +125,16 @@ def learn_languages(
         .withColumn("order", F.xxhash64("sample"))
     )
     # Hashes are spread evenly, so a share of their range holds a few times as many texts as are needed.
+    # Broadcasts hold one row per language, far less than the model that every task gets.
     distinct = texts.select("language", "order").distinct()
     share = F.least(F.lit(1.0), 4.0 * texts_per_language / F.count("*"))
     bounds = distinct.groupBy("language").agg((share * 2.0**64 - 2.0**63).alias("bound"))
     first = Window.partitionBy("language").orderBy("order")
-    ranked = distinct.join(bounds, "language").where(F.col("order") <= F.col("bound")).withColumn("place", F.row_number().over(first))
+    ranked = distinct.join(F.broadcast(bounds), "language").where(F.col("order") <= F.col("bound")).withColumn("place", F.row_number().over(first))
     last = ranked.where(F.col("place") <= texts_per_language).groupBy("language").agg(F.max("order").alias("last"))
     begin = (F.pmod("order", F.greatest(F.length("sample") - letters_per_text, F.lit(0)) + 1) + 1).cast("int")
     piece = F.substring("sample", begin, F.lit(letters_per_text)).alias("sample")
-    rows = texts.join(last, "language").where("order <= last").select("language", "order", piece).dropDuplicates(["language", "order"])
+    rows = texts.join(F.broadcast(last), "language").where("order <= last").select("language", "order", piece).dropDuplicates(["language", "order"])
     words: dict[str, Counter[str]] = {}
     for row in rows.toLocalIterator():
         words.setdefault(row.language, Counter()).update(filter(None, map(letters, row.sample.split())))
