@@ -11,8 +11,10 @@ from winback.operators.backfill import backfill_offers, backfill_summary
 from winback.operators.funnel import user_product_summary
 from winback.operators.intent import with_intent_tier
 from winback.operators.offers import actionable_offers
+from winback.plans.campaign import daily_campaign_backfill
 from winback.plans.common import tables
 from winback.session import work_dir
+from winback.sources.store import TableStore
 
 
 def test_segments_csv_round_trip_keeps_awkward_text(spark):
@@ -139,3 +141,22 @@ def test_validate_events_writes_clean_table_and_quarantine(spark, odd_dir):
     assert len(clean_ids) == len(set(clean_ids))
     assert not bad_ids & set(clean_ids)
     assert len(bad_ids) + len(clean_ids) == t.user_events.select("event_id").distinct().count()
+
+
+def test_a_replayed_day_without_offers_keeps_no_ledger_rows(spark):
+    day = b.T0.date()
+    people = b.users(spark, [("u", "Ann", "ann@example.com", "+15550100")])
+    items = b.products(spark, [("p", "Mug", 2, 10, "Home")])
+    first = b.events(spark, [(1, "u", "p", "add_to_cart", 0)])
+    bought = b.events(spark, [(1, "u", "p", "add_to_cart", 0), (2, "u", "p", "purchase", 24 * 60)])
+    root = work_dir(spark, "test_replayed_days")
+
+    def replay(events, first_day, last_day):
+        store = TableStore.attached(spark, root, {"users": people, "products": items, "user_events": events})
+        counts = [r.offers for r in daily_campaign_backfill(store, first_day, last_day).collect()]
+        return counts, sorted(r.sent_at.day for r in store.read("sent_offers").collect())
+
+    days = [day + dt.timedelta(days=n) for n in range(4)]
+    assert replay(first, days[0], days[3]) == ([0, 1, 1, 1], [2, 2, 2, 3, 3, 3, 4, 4, 4])
+    # The purchase of the second day ends the offers from the third day on; the fourth isn't replayed.
+    assert replay(bought, days[1], days[2]) == ([1, 0], [2, 2, 2, 4, 4, 4])

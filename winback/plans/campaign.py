@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from winback.operators import generation, reports
 from winback.operators.delivery import delivery_status, send_outbox
+from winback.operators.events import utc_day
 from winback.operators.funnel import top_abandoned_products
 from winback.operators.intent import user_segment_counts
 from winback.operators.kpis import dashboard_kpis
@@ -244,9 +245,10 @@ def daily_campaign_backfill(store: TableStore, first_day, last_day, hour: int =
     """Replay daily runs from ``first_day`` to ``last_day`` into the store's ledger.
 
     Each run day's ledger rows replace only that day's partition, so a
-    rerun of a range (or of one day) leaves other days untouched.
+    rerun of a range (or of one day) leaves other days untouched.  A day
+    that no longer has any offers keeps none.
     """
-    from winback.operators.backfill import backfill_offers, backfill_summary
+    from winback.operators.backfill import backfill_offers, backfill_summary, run_times
     from winback.operators.ledger import multi_run_ledger_rows, run_id_col
     spark = store.spark
     offers = backfill_offers(store.events(), store.read("users"), store.read("products"),
@@ -256,31 +258,41 @@ def daily_campaign_backfill(store: TableStore, first_day, last_day, hour: int =
     offers = spark.read.parquet(path)
     rows = multi_run_ledger_rows(offers, "message", policy)
     store.replace_partitions("sent_offers", rows.withColumn("run_id", run_id_col(F.col("sent_at"))))
+    start, runs = run_times(first_day, last_day, hour)
+    replayed = [run_id(start + dt.timedelta(days=i)) for i in range(runs)]
+    made = offers.select(run_id_col(F.col("run_ts")).alias("run_id")).distinct()
+    in_range = store.read("sent_offers").where(F.col("run_id").isin(replayed)).select("run_id").distinct()
+    for row in in_range.join(made, "run_id", "left_anti").collect():  # run days at most
+        store.empty_partition("sent_offers", row.run_id)
     return backfill_summary(offers, first_day, last_day)
 
 
-BACKFILL_FIRST_DAY = dt.date(2026, 11, 1)
-BACKFILL_LAST_DAY = dt.date(2026, 11, 30)
+def days_of(events: DataFrame) -> tuple[dt.date, dt.date]:
+    """UTC dates of the first and the last event; without events, the default run day."""
+    first, last = events.select(utc_day().alias("day")).agg(F.min("day"), F.max("day")).first()
+    return first or DEFAULT_RUN_TS.date(), last or DEFAULT_RUN_TS.date()
 
 
 def daily_campaign_backfill_job(spark: SparkSession, tables_dir: str,
-                                first_day: dt.date = BACKFILL_FIRST_DAY,
-                                last_day: dt.date = BACKFILL_LAST_DAY) -> DataFrame:
-    """Daily 09:00 runs over November 2026; the tables are read in place and the
-    replayed runs go to a new, empty ledger."""
+                                first_day: dt.date | None = None,
+                                last_day: dt.date | None = None) -> DataFrame:
+    """Daily 09:00 runs from the day of the first event to that of the last, unless other days
+    are given; the tables are read in place and the replayed runs go to a new, empty ledger."""
     t = tables(spark, tables_dir)
+    first, last = days_of(t.user_events)
     store = TableStore.attached(spark, work_dir(spark, "daily_campaign_backfill"), {
         "users": t.users, "products": t.products, "user_events": t.user_events})
-    return daily_campaign_backfill(store, first_day, last_day)
+    return daily_campaign_backfill(store, first_day or first, last_day or last)
 
 
 def intent_tier_transitions_job(spark: SparkSession, tables_dir: str,
-                                first_day: dt.date = BACKFILL_FIRST_DAY,
-                                last_day: dt.date = BACKFILL_LAST_DAY) -> DataFrame:
-    """Tier changes between the daily 09:00 runs of November 2026."""
+                                first_day: dt.date | None = None,
+                                last_day: dt.date | None = None) -> DataFrame:
+    """Tier changes between the daily 09:00 runs, by default over all days with events."""
     from winback.operators.backfill import intent_tier_transitions
     t = tables(spark, tables_dir)
-    return intent_tier_transitions(t.user_events, t.users, t.products, first_day, last_day)
+    first, last = days_of(t.user_events)
+    return intent_tier_transitions(t.user_events, t.users, t.products, first_day or first, last_day or last)
 
 
 # Reference SQL (DuckDB) for the jobs above; see ``winback.plans.common``.
@@ -347,10 +359,13 @@ cost AS (
 
 FULL_CYCLE_SQL = _kpi_lines_sql("k.revenue", f"{pair_tiers_sql()}, {_RUN_LEDGER_SQL}")
 
-DAILY_CAMPAIGN_BACKFILL_SQL = f"""WITH days AS (
-  SELECT CAST(d AS DATE) AS run_day, CAST(d AS TIMESTAMP) + INTERVAL 9 HOUR AS run_ts
-  FROM generate_series(TIMESTAMP '{BACKFILL_FIRST_DAY}', TIMESTAMP '{BACKFILL_LAST_DAY}',
-                       INTERVAL 1 DAY) t(d)),
+RUN_DAYS_SQL = """days AS (
+  SELECT CAST(d AS DATE) AS run_day, d + INTERVAL 9 HOUR AS run_ts
+  FROM (SELECT unnest(generate_series(date_trunc('day', timezone('UTC', min("timestamp"))),
+                                      date_trunc('day', timezone('UTC', max("timestamp"))), INTERVAL 1 DAY)) AS d
+        FROM user_events))"""
+
+DAILY_CAMPAIGN_BACKFILL_SQL = f"""WITH {RUN_DAYS_SQL},
 {UNIQUE_EVENTS_SQL},
 seen AS (SELECT days.run_day, ev.* FROM days JOIN ev
          ON timezone('UTC', ev."timestamp") < days.run_ts),
@@ -364,10 +379,7 @@ SELECT d.run_day, coalesce(p.offers, 0) AS offers, coalesce(p.users_reached, 0)
        coalesce(p.discounts, 0) AS discounts, coalesce(p.nudges, 0) AS nudges
 FROM days d LEFT JOIN per_day p ON p.run_day = d.run_day ORDER BY d.run_day"""
 
-INTENT_TIER_TRANSITIONS_SQL = f"""WITH days AS (
-  SELECT CAST(d AS DATE) AS run_day, CAST(d AS TIMESTAMP) + INTERVAL 9 HOUR AS run_ts
-  FROM generate_series(TIMESTAMP '{BACKFILL_FIRST_DAY}', TIMESTAMP '{BACKFILL_LAST_DAY}',
-                       INTERVAL 1 DAY) t(d)),
+INTENT_TIER_TRANSITIONS_SQL = f"""WITH {RUN_DAYS_SQL},
 {UNIQUE_EVENTS_SQL},
 seen AS (SELECT days.run_day, ev.* FROM days JOIN ev
          ON timezone('UTC', ev."timestamp") < days.run_ts),
