@@ -62,6 +62,7 @@ CASES = {
     "campaign_profit": (outcomes.campaign_profit_job, outcomes.CAMPAIGN_PROFIT_SQL),
     "conversion_reconciliation": (outcomes.conversion_reconciliation_job,
                                   outcomes.CONVERSION_RECONCILIATION_SQL),
+    "visit_journeys": (funnel.visit_journeys_job, funnel.VISIT_JOURNEYS_SQL),
     "ordered_funnel": (funnel.ordered_funnel_job, funnel.ORDERED_FUNNEL_SQL),
     "budgeted_offers": (offers.budgeted_offers_job, offers.BUDGETED_OFFERS_SQL),
     "offer_uplift_by_channel": (outcomes.offer_uplift_by_channel_job, outcomes.OFFER_UPLIFT_BY_CHANNEL_SQL),

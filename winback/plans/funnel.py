@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from winback.operators import funnel as fn
-from winback.operators import clusters, intent, ordered_funnel
+from winback.operators import clusters, intent, journeys, ordered_funnel
 from winback.plans.common import (PAIR_TIERS_SQL, UNIQUE_EVENTS_SQL, sql_round, tables,
                                    tiered_summary)
 
@@ -103,6 +103,11 @@ def user_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clusters.user_clusters(tables(spark, tables_dir).user_events)
 
 
+def visit_journeys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per visit with its length, depth and value."""
+    return journeys.visit_journeys(tables(spark, tables_dir).user_events)
+
+
 # Reference SQL (DuckDB) for the jobs above; see ``winback.plans.common``.
 
 STAGES_SQL = """stages AS (SELECT * FROM (VALUES ('product_view', 1), ('add_to_cart', 2),
@@ -223,3 +228,18 @@ SELECT stage, stage_order, users,
        CASE WHEN stage_order = 4 THEN NULL WHEN users = 0 THEN 0.0::DOUBLE
             ELSE (1.0::DOUBLE - lead(users) OVER (ORDER BY stage_order) / users) * 100.0::DOUBLE END AS dropoff_to_next_pct
 FROM n"""
+
+VISIT_JOURNEYS_SQL = f"""WITH {UNIQUE_EVENTS_SQL}
+SELECT user_id, session_id, CAST(timezone('UTC', min("timestamp")) AS DATE) AS visit_date,
+       count(*) FILTER (WHERE event_type = 'product_view') AS page_views,
+       CAST(bool_or(event_type = 'add_to_cart') AS INTEGER) AS add_to_cart,
+       CAST(bool_or(event_type = 'checkout_started') AS INTEGER) AS checkout_started,
+       CAST(bool_or(event_type = 'purchase') AS INTEGER) AS purchase_completed,
+       coalesce(sum(product_price) FILTER (WHERE event_type = 'purchase'), 0) AS purchase_value,
+       (epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) // 1000000 AS session_duration,
+       CASE WHEN bool_or(event_type = 'purchase') THEN 'Purchase Completed'
+            WHEN bool_or(event_type = 'checkout_started') THEN 'Checkout Started'
+            WHEN bool_or(event_type = 'add_to_cart') THEN 'Add to Cart'
+            WHEN bool_or(event_type = 'product_view') THEN 'Product Viewed' END AS funnel_stage,
+       CASE WHEN bool_or(event_type = 'purchase') THEN 'Converted' ELSE 'Not Converted' END AS conversion_status
+FROM ev WHERE user_id IS NOT NULL AND session_id IS NOT NULL GROUP BY user_id, session_id"""
