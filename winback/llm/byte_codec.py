@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from winback.llm.texts import Memo, annotate, packed, prepared
 
 #: Characters with Unicode's White_Space property.
-SPACES = "\t-\r \x85\xa0  -     　"
+SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 #: Words with the space before them; no token crosses their ends.
 CHUNK = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
