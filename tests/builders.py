@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from winback.sources.schemas import CONVERSIONS, PRODUCTS, SENT_OFFERS, USER_EVENTS, USERS
+from winback.sources.schemas import CONVERSIONS, ORDER_LINES, PRODUCTS, SENT_OFFERS, USER_EVENTS, USERS
 
 T0 = dt.datetime(2026, 10, 1, 12, 0, 0)
 
@@ -61,3 +61,13 @@ def ledger(spark, rows):
 
 def conversions(spark, rows):
     return spark.createDataFrame(rows, CONVERSIONS)
+
+
+def order_lines(spark, rows):
+    """rows: (line_id, order_id, user, product[, quantity, price, event_id, minutes after T0])."""
+    out = []
+    for line, order, user, product, *rest in rows:
+        quantity, price, event, minutes = (*rest, *(1, 10, None, 0)[len(rest):])
+        out.append((line, order, user, product, quantity, None if price is None else Decimal(str(price)),
+                    T0 + dt.timedelta(minutes=minutes), event))
+    return spark.createDataFrame(out, ORDER_LINES)

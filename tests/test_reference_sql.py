@@ -13,7 +13,7 @@ import os
 import duckdb
 import pytest
 
-from winback.plans import campaign, funnel, kpis, ledger, offers, outcomes, quality, streams
+from winback.plans import campaign, contacts, funnel, kpis, ledger, offers, orders, outcomes, quality, streams
 
 CASES = {
     "funnel_stage_counts": (funnel.funnel_stage_counts_job, funnel.FUNNEL_STAGE_COUNTS_SQL),
@@ -66,6 +66,10 @@ CASES = {
     "ordered_funnel": (funnel.ordered_funnel_job, funnel.ORDERED_FUNNEL_SQL),
     "budgeted_offers": (offers.budgeted_offers_job, offers.BUDGETED_OFFERS_SQL),
     "offer_uplift_by_channel": (outcomes.offer_uplift_by_channel_job, outcomes.OFFER_UPLIFT_BY_CHANNEL_SQL),
+    "order_report": (orders.order_report_job, orders.ORDER_REPORT_SQL),
+    "cart_suggestions": (orders.cart_suggestions_job, orders.CART_SUGGESTIONS_SQL),
+    "contact_groups": (contacts.contact_groups_job, contacts.CONTACT_GROUPS_SQL),
+    "message_audit": (contacts.message_audit_job, contacts.MESSAGE_AUDIT_SQL),
     "stream_abandoned_carts": (streams.stream_abandoned_carts_job, streams.STREAM_ABANDONED_CARTS_SQL),
     "stream_core_kpis": (streams.stream_core_kpis_job, streams.STREAM_CORE_KPIS_SQL),
     "stream_conversion_updates": (streams.stream_conversion_updates_job, streams.STREAM_CONVERSION_UPDATES_SQL),
@@ -95,7 +99,7 @@ def _rows(rows):
 def duck(odd_dir):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("users", "products", "user_events", "sent_offers", "conversions"):
+    for name in ("users", "products", "user_events", "sent_offers", "conversions", "order_lines"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM "
                     f"'{os.path.join(odd_dir, name + '.parquet')}'")
     return con

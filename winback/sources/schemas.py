@@ -46,15 +46,28 @@ CONVERSIONS = T.StructType([
     T.StructField("converted_at", T.TimestampType()),
 ])
 
+ORDER_LINES = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("order_id", T.LongType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("product_id", T.StringType()),
+    T.StructField("quantity", T.IntegerType()),
+    T.StructField("unit_price", T.DecimalType(10, 2)),
+    T.StructField("ordered_at", T.TimestampType()),
+    T.StructField("event_id", T.LongType()),
+])
+
 SCHEMAS = {
     "users": USERS,
     "products": PRODUCTS,
     "user_events": USER_EVENTS,
     "sent_offers": SENT_OFFERS,
     "conversions": CONVERSIONS,
+    "order_lines": ORDER_LINES,
 }
 
-TABLE_NAMES = tuple(SCHEMAS)
+# The tables that every shop has; order lines are only read by the jobs on orders.
+TABLE_NAMES = ("users", "products", "user_events", "sent_offers", "conversions")
 
 # Required (NOT NULL) columns per table, as declared by the shop's DDL.
 REQUIRED_COLUMNS = {

@@ -54,7 +54,7 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
 
 
 class Tables:
-    """The shop's five stored tables as typed DataFrames, read on first use."""
+    """The shop's stored tables as typed DataFrames, read on first use."""
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self._spark, self._root, self._fmt = spark, root, fmt
@@ -71,13 +71,14 @@ class Tables:
     user_events = property(lambda self: self._get("user_events"))
     sent_offers = property(lambda self: self._get("sent_offers"))
     conversions = property(lambda self: self._get("conversions"))
+    order_lines = property(lambda self: self._get("order_lines"))
 
     def as_dict(self) -> dict:
         return {name: self._get(name) for name in TABLE_NAMES}
 
 
 def load_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> Tables:
-    """The five tables stored as ``<root>/<name>.<fmt>``."""
+    """The tables stored as ``<root>/<name>.<fmt>``."""
     return Tables(spark, root, fmt)
 
 
