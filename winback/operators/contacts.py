@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from winback.functions.text import stripped
+from winback.operators.frames import splittable
 from winback.session import reliable_checkpoint
 
 
@@ -23,7 +24,7 @@ def shared_contacts(users: DataFrame) -> DataFrame:
                                                           F.struct(F.lit("phone").alias("kind"), phone.alias("value")))).alias("c"))
                 .where("c.value != ''").select("user_id", "c.kind", "c.value"))
     smallest = contacts.groupBy("kind", "value").agg(F.min("user_id").alias("other"))
-    return contacts.join(smallest, ["kind", "value"]).where(F.col("user_id") > F.col("other")).select("user_id", "other").distinct()
+    return contacts.join(splittable(smallest), ["kind", "value"]).where(F.col("user_id") > F.col("other")).select("user_id", "other").distinct()
 
 
 def joined_groups(links: DataFrame) -> DataFrame:
@@ -38,10 +39,10 @@ def joined_groups(links: DataFrame) -> DataFrame:
     while True:
         both = links.union(links.select("other", "user_id"))
         lowest = both.groupBy("user_id").agg(F.min("other").alias("lowest"))
-        larger = (both.where(F.col("other") > F.col("user_id")).join(lowest, "user_id")
+        larger = (both.where(F.col("other") > F.col("user_id")).join(splittable(lowest), "user_id")
                   .select(F.col("other").alias("user_id"), F.least("user_id", "lowest").alias("other")).distinct())
         lowest = larger.groupBy("user_id").agg(F.min("other").alias("lowest"))
-        smaller = (larger.join(lowest, "user_id").where(F.col("other") > F.col("lowest"))
+        smaller = (larger.join(splittable(lowest), "user_id").where(F.col("other") > F.col("lowest"))
                    .select(F.col("other").alias("user_id"), F.col("lowest").alias("other")))
         after = reliable_checkpoint(smaller.union(lowest).distinct())
         if after.count() == links.count() and after.join(links, ["user_id", "other"], "left_anti").isEmpty():
@@ -58,5 +59,5 @@ def contact_groups(users: DataFrame) -> DataFrame:
     members = joined_groups(shared_contacts(users))
     sizes = members.groupBy(F.col("other").alias("group_id")).agg((F.count(F.lit(1)) + 1).alias("group_size"))
     return (users.select("user_id").distinct().join(members, "user_id", "left")
-            .select("user_id", F.coalesce("other", "user_id").alias("group_id")).join(sizes, "group_id", "left")
+            .select("user_id", F.coalesce("other", "user_id").alias("group_id")).join(splittable(sizes), "group_id", "left")
             .select("user_id", "group_id", F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size")))

@@ -50,3 +50,12 @@ def broadcast_one_row(frame: DataFrame, one_row: DataFrame) -> DataFrame:
     return (frame.withColumn(key, F.lit(1))
             .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key)
             .drop(key))
+
+
+def splittable(grouped: DataFrame) -> DataFrame:
+    """``grouped``, to be joined with rows of which one key may hold a large part.
+
+    A join on grouped keys reuses the grouping's shuffle, and Spark then leaves all rows of a hot key
+    to one task. Dealing the groups out once more, which are far fewer, lets it split that key.
+    """
+    return grouped.hint("rebalance")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from winback.operators.events import CART, PURCHASE, is_type, utc_day
+from winback.operators.frames import splittable
 
 #: Sessions of purchases that followed an offer start with this.
 OFFER_SESSION = "conv-"
@@ -43,7 +44,7 @@ def ordered_together(lines: DataFrame, wanted: DataFrame, products: DataFrame) -
     """
     # Dealt by order first, so that removing repeats and pairing need no further shuffle.
     baskets = lines.where(F.col("product_id").isNotNull()).select("order_id", "product_id").repartition("order_id").distinct()
-    left = baskets.join(wanted, "product_id", "left_semi").withColumnRenamed("product_id", "goes_with")
+    left = baskets.join(splittable(wanted.distinct()), "product_id", "left_semi").withColumnRenamed("product_id", "goes_with")
     right = baskets.join(products.select("product_id"), "product_id", "left_semi")
     return (left.join(right, "order_id").where(F.col("goes_with") != F.col("product_id"))
             .groupBy("goes_with", "product_id").agg(F.count(F.lit(1)).alias("score")))
@@ -73,7 +74,7 @@ def cart_suggestions(events: DataFrame, lines: DataFrame, products: DataFrame, c
                 .withColumn("place", F.row_number().over(best_first) - 1).withColumn("block", F.floor(F.col("place") / BLOCK)))
     last_block = F.floor((F.col("known") + (count - 1)) / BLOCK)
     lookups = left.join(sizes, "user_id").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), last_block)))
-    found = (lookups.join(partners, ["goes_with", "block"])
+    found = (lookups.join(splittable(partners), ["goes_with", "block"])
              .groupBy("user_id", "product_id").agg(F.min(F.struct((-F.col("score")).alias("minus"), "goes_with")).alias("best"))
              .join(known, ["user_id", "product_id"], "left_anti"))
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy("best.minus", "product_id"))

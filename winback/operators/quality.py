@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winback.operators.events import EVENT_TYPES_EXACT
-from winback.operators.frames import unpivot_row
+from winback.operators.frames import splittable, unpivot_row
 from winback.session import reliable_checkpoint
 from winback.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED_COLUMNS
 
@@ -84,7 +84,7 @@ QUARANTINE_COLUMNS = ["event_id", "rule", "user_id", "product_id", "event_type",
 
 
 def _known(df: DataFrame, key: str, flag: str) -> DataFrame:
-    return df.where(F.col(key).isNotNull()).select(key).distinct().withColumn(flag, F.lit(True))
+    return splittable(df.where(F.col(key).isNotNull()).select(key).distinct().withColumn(flag, F.lit(True)))
 
 
 def flag_events(events: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
