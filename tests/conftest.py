@@ -17,9 +17,7 @@ def data_root() -> str:
 def spark(tmp_path_factory):
     session = build_session("local[4]", app_name="winback-tests", shuffle_partitions=8)
     if not session.conf.get("spark.checkpoint.dir", None):
-        root = str(tmp_path_factory.mktemp("checkpoints"))
-        session.conf.set("spark.checkpoint.dir", root)
-        session.sparkContext.setCheckpointDir(root)
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
 
 

@@ -65,10 +65,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
             "that every executor can reach")
-    root = tempfile.mkdtemp(prefix="winback-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    # A running session takes no new value for spark.checkpoint.dir itself.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="winback-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
