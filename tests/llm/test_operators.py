@@ -10,6 +10,7 @@ import hashlib
 import os
 import random
 import re
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -25,6 +26,7 @@ from winback.llm import (
     personal_data,
     piece_codec,
     quality,
+    tagger,
     token_counts,
 )
 from winback.llm.vocabulary import SPACE, log_probabilities, read_file
@@ -163,6 +165,29 @@ def test_links_far_from_the_centres_of_a_bucket(spark, monkeypatch):
     assert {(min(a, b), max(a, b)) for a, b in links} == {(i, i + 1) for i in range(2, 60, 2) if i != 4}
 
 
+def test_set_index_equals_brute_force():
+    draw = np.random.default_rng(1)
+    for _ in range(100):
+        base = np.unique(draw.integers(0, 60, draw.integers(3, 40)))
+        sets = [(int(root), np.union1d(base[draw.random(len(base)) > 0.05], draw.integers(0, 200, 1 + root % 3)).astype("<u4")) for root in draw.integers(0, 12, 30)]
+        index = near_duplicates.SetIndex(sets[:20])
+        for root, own in sets[20:]:
+            near = {r for r, other in sets[:20] if len(np.intersect1d(own, other)) >= 0.8 * len(np.union1d(own, other))}
+            assert index.similar(own, root) == sorted(near - {root})
+
+
+def test_variants_of_a_template_are_not_compared_in_pairs(monkeypatch):
+    """Each of 3,000 sets shares 300 members with all others and has 120 of its own."""
+    draw = np.random.default_rng(2)
+    common = draw.integers(0, 2**32, 300)
+    sets = [(i, np.union1d(common, draw.integers(0, 2**32, 120)).astype("<u4")) for i in range(3000)]
+    index = near_duplicates.SetIndex(sets)
+    looked, gather = [], near_duplicates.spread
+    monkeypatch.setattr(near_duplicates, "spread", lambda starts, ends: looked.append(int((ends - starts).sum())) or gather(starts, ends))
+    assert not any(index.similar(own, root) for root, own in sets)
+    assert sum(looked) < 100 * 3 * len(sets)
+
+
 def test_texts_that_repeat_a_passage_differently_share_a_bucket():
     """Pairs of similarity 0.82, half of whose shared shingles occur ten times in one text only."""
     draw = np.random.default_rng(4)
@@ -239,6 +264,34 @@ def test_neighbours_are_found(spark):
     assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbours_among_repeated_rows(spark):
+    """Key 1 comes 25 times; keys 1 to 6 share a vector, and key 7 has a second, larger one."""
+    rows = [(1, [1.0, 0.0])] * 25 + [(i, [1.0, 0.0]) for i in range(2, 7)] + [(7, [0.5, 1.0]), (7, [9.0, 9.0])]
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") <= 2, k=5).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in found) == [
+        *((1, i, i + 1, 1.0) for i in range(1, 6)),
+        (2, 1, 1, 1.0),
+        *((2, i, i + 1, 1.0) for i in range(2, 6)),
+    ]
+
+
+def test_clusters_need_few_leaves():
+    draw = np.random.default_rng(2)
+    centres = draw.normal(size=(100, 32))
+    clustered = centres[draw.integers(0, 100, 8000)] + 0.05 * draw.normal(size=(8000, 32))
+    needed = []
+    for vectors in (clustered, draw.normal(size=(8000, 32))):
+        sample, rest = vectors[:4000], vectors[4000:]
+        forest = neighbours.Forest(sample, 8, 64, (vectors**2).sum(axis=1).max())
+        needed.append(neighbours.leaves_needed(forest, sample, 10, 0.95))
+        filed, hits = forest.leaves(vectors), 0
+        for query in rest[:100]:
+            opened = {*forest.search(query, needed[-1])}
+            hits += sum(any(leaf in opened for leaf in enumerate(filed[row].tolist())) for row in np.argsort(-(vectors @ query))[:10])
+        assert hits >= 900
+    assert needed[0] * 5 < needed[1]
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -266,6 +319,47 @@ def test_personal_data_patterns_equal_plain_expressions():
         assert [tuple(s) for s in personal_data.pattern_spans(text)] == expected
 
 
+def test_decoded_tags_are_the_best_sequence():
+    draw = np.random.default_rng(3)
+    scores, moves = draw.normal(size=(5, 4, 3)), draw.normal(size=(3, 3))
+    model = tagger.Tagger({"moves": moves})
+    model.scores = lambda codes: (scores, None, None)
+    for row, tags in enumerate(model.tag(np.zeros((4, 5), int)).tolist()):
+        worth = {
+            path: sum(scores[i, row, t] for i, t in enumerate(path)) + sum(moves[a, b] for a, b in pairwise(path))
+            for path in product(range(3), repeat=5)
+        }
+        assert tuple(tags) == max(worth, key=worth.get)
+
+
+def test_windows_agree_on_spans_of_any_length():
+    """Each window sees the right tags but for its edges, where its neighbours know better."""
+    text = "call 555-0100-22 or " + "word " * 30 + "0123456789- then " + "x" * 70 + " 4111 1111 1111 1111."
+    wanted = [(m.start(), m.end()) for m in re.finditer(r"555-0100-22|0123456789", text)]
+    labels = np.zeros(len(text) + personal_data.WINDOW, np.int8)
+    for start, end in wanted:
+        labels[start:end] = 1 + personal_data.KINDS.index("phone")
+    starts = personal_data.window_starts(text)
+    tags = np.array([labels[s : s + personal_data.WINDOW] for s in starts])
+    for s, row in zip(starts, tags, strict=True):
+        row[:8] = 1 if s - personal_data.STRIDE in starts else row[:8]
+        row[-8:] = 1 if s + personal_data.STRIDE in starts else row[-8:]
+    assert [(s.start, s.end) for s in personal_data.tagged_spans(text, starts, tags)] == wanted
+
+
+def test_added_spans_leave_those_of_patterns_alone():
+    """A made-up tagger calls everything a phone number, also in a long text."""
+
+    class Eager:
+        def tag(self, windows):
+            return np.where((windows >= ord("0")) & (windows <= ord("9")), 4, 0).astype(np.int8)
+
+    text = "ann5551234567@example.org 5551234567 " * 5000
+    (found,) = personal_data.find_spans([text], Eager())
+    assert [(s.kind, s.base) for s in found] == [("email", True)] * 5000 + [("phone", False)] * 5000
+    assert {text[s.start : s.end] for s in found} == {"ann5551234567@example.org", "5551234567"}
+
+
 def test_tagger_finds_numbers_without_a_country_code(spark, docs):
     choose = random.Random(7)
 
@@ -276,14 +370,14 @@ def test_tagger_finds_numbers_without_a_country_code(spark, docs):
         return f"({choose.randint(200, 999)}) 555-{choose.randint(1000, 9999)}"
 
     labelled = spark.createDataFrame([(text(f"+1 {local()}"),) for _ in range(400)], "text string")
-    tagger = personal_data.learn_tagger(labelled)
+    learned = personal_data.learn_tagger(labelled)
     numbers = [local() for _ in range(50)]
     texts = [text(n) for n in numbers]
-    found = personal_data.find_spans(texts, tagger)
+    found = personal_data.find_spans(texts, learned)
     hits = sum([t[s.start : s.end] for s in own] == [n] for t, n, own in zip(texts, numbers, found, strict=True))
     assert hits >= 40
-    assert personal_data.find_personal_data(docs, tagger).count() == docs.count()
-    masked = personal_data.mask_personal_data(docs.withColumn("text", F.concat(F.lit("ann@example.org "), "text")), tagger)
+    assert personal_data.find_personal_data(docs, learned).count() == docs.count()
+    masked = personal_data.mask_personal_data(docs.withColumn("text", F.concat(F.lit("ann@example.org "), "text")), learned)
     assert masked.where("text like '%ann@%'").count() == 0 and masked.columns == docs.columns
     assert personal_data.learn_tagger(docs.limit(0)) is None
 
@@ -301,12 +395,12 @@ def test_tagger_learns_rare_spans_among_many_figures(spark):
     prices = [" ".join(f"{choose.choice(WORDS)} {choose.randint(1, 99)}.{choose.randint(10, 99)}" for _ in range(1500)) for _ in range(300)]
     machines = [" ".join(f"10.0.{choose.randint(0, 255)}.{choose.randint(0, 255)} {choose.choice(WORDS)}" for _ in range(200)) for _ in range(100)]
     rows = [*prices, *machines, *(text(f"+1 {local()}") for _ in range(200))]
-    tagger = personal_data.learn_tagger(spark.createDataFrame([(r,) for r in rows], "text string"))
+    learned = personal_data.learn_tagger(spark.createDataFrame([(r,) for r in rows], "text string"))
     numbers = [local() for _ in range(50)]
     texts = [text(n) for n in numbers]
-    found = personal_data.find_spans(texts, tagger)
+    found = personal_data.find_spans(texts, learned)
     assert sum([t[s.start : s.end] for s in own] == [n] for t, n, own in zip(texts, numbers, found, strict=True)) >= 40
-    assert not any(personal_data.find_spans(prices[:5], tagger))
+    assert not any(personal_data.find_spans(prices[:5], learned))
 
 
 def test_quality_figures_equal_plain_counting(docs, pieces):

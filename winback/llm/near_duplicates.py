@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from winback.llm.texts import annotate, batch_of, slices
+from winback.operators.frames import splittable
 from winback.session import reliable_checkpoint, work_dir
 
 SHINGLE_WORDS = 5
@@ -237,31 +238,64 @@ def links_across(members: DataFrame, roots: DataFrame, sets: DataFrame) -> DataF
                     held.append((root, own))
                     continue
                 index = index or SetIndex(held)
-                links.update((root, other) for other in index.similar(own) if other != root)
+                links.update((root, other) for other in index.similar(own, root))
             yield batch_of(sorted(links), schema)
 
     ordered = sent.repartition("bucket", "x", "y").sortWithinPartitions("bucket", "x", "y", "streamed")
     return ordered.mapInArrow(compare, "a long, b long").distinct()
 
 
+def rarest(sizes: np.ndarray) -> np.ndarray:
+    """How many of its rarest members a set must show: similar sets have one of these in common."""
+    return sizes - np.ceil(MIN_SIMILARITY * sizes - 1e-6).astype(np.int64) + 1
+
+
 class SetIndex:
-    """Finds the similar ones among some sets without going through them one by one."""
+    """Finds the similar ones among some sets without going through them one by one.
+
+    Sets are filed only under their rarest fifth. Texts made from one template share their
+    common shingles, but each has rare ones of its own, so that most never meet.
+    """
 
     def __init__(self, held: list[tuple[int, np.ndarray]]) -> None:
         self.roots = np.array([root for root, _ in held], np.int64)
         self.sizes = np.array([len(members) for _, members in held], np.int64)
+        self.ends = np.cumsum(self.sizes)
         elements = np.concatenate([members for _, members in held]) if held else np.empty(0, "<u4")
-        order = np.argsort(elements, kind="stable")
-        self.elements = elements[order]
-        self.owners = np.repeat(np.arange(len(held)), self.sizes)[order]
-
-    def similar(self, own: np.ndarray) -> list[int]:
-        """Roots of the sets whose Jaccard similarity with ``own`` is at least 0.8."""
-        start = np.searchsorted(self.elements, own, "left")
-        count = np.searchsorted(self.elements, own, "right") - start
-        places = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
-        common = np.bincount(self.owners[places], minlength=len(self.sizes))
-        return np.unique(self.roots[common >= MIN_SIMILARITY * (self.sizes + len(own) - common)]).tolist()
+        self.elements, places, counts = np.unique(elements, return_inverse=True, return_counts=True)
+        self.rarity = np.empty(len(counts), np.int64)
+        self.rarity[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+        owners = np.repeat(np.arange(len(held)), self.sizes)
+        ranks = self.rarity[places]
+        self.members = ranks[np.lexsort((ranks, owners))]  # set by set, the rarest first
+        filed = np.arange(len(owners)) < np.repeat(self.ends - self.sizes + rarest(self.sizes), self.sizes)
+        order = np.argsort(self.members[filed], kind="stable")
+        self.filed, self.owners = self.members[filed][order], owners[filed][order]
+        self.marked = np.zeros(len(counts), bool)
+
+    def similar(self, own: np.ndarray, root: int) -> list[int]:
+        """Other roots of the sets whose Jaccard similarity with ``own`` is at least 0.8."""
+        place = np.searchsorted(self.elements, own)
+        known = place < len(self.elements)
+        known[known] = self.elements[place[known]] == own[known]
+        ranks = np.sort(self.rarity[place[known]])
+        shown = ranks[: max(0, int(rarest(np.int64(len(own)))) - len(own) + len(ranks))]  # members unknown here are the rarest
+        found = np.unique(self.owners[spread(np.searchsorted(self.filed, shown), np.searchsorted(self.filed, shown, "right"))])
+        sizes = self.sizes[found]
+        found = found[(self.roots[found] != root) & (np.minimum(sizes, len(own)) >= MIN_SIMILARITY * np.maximum(sizes, len(own)))]
+        if not len(found):
+            return []
+        sizes, ends = self.sizes[found], self.ends[found]
+        self.marked[ranks] = True
+        common = np.add.reduceat(self.marked[self.members[spread(ends - sizes, ends)]], np.cumsum(sizes) - sizes, dtype=np.int64)
+        self.marked[ranks] = False
+        return np.unique(self.roots[found[common >= MIN_SIMILARITY * (sizes + len(own) - common)]]).tolist()
+
+
+def spread(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All whole numbers from each start up to its end."""
+    counts = ends - starts
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -305,8 +339,8 @@ def classify(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("id"), identity_of(key, text).alias("identity"), F.col(text))
     annotate(source, ["row", "id", "identity"], text, features, FEATURES).write.parquet(f"{folder}/features")
     stored = spark.read.parquet(f"{folder}/features")
-    firsts = stored.where("digest is not null").groupBy("digest").agg(F.min("row").alias("first"))
-    copies = reliable_checkpoint(stored.join(firsts, "digest", "left").select("row", "id", "identity", F.coalesce("first", "row").alias("first")))
+    repeated = stored.where("digest is not null").groupBy("digest").agg(F.min("row").alias("first"), F.count("*").alias("size")).where("size > 1")
+    copies = reliable_checkpoint(stored.join(splittable(repeated), "digest", "left").select("row", "id", "identity", F.coalesce("first", "row").alias("first")))
     distinct = copies.where("row = first").select("row")
     texts = stored.select("row", "buckets", F.length("shingles").alias("bytes")).join(distinct, "row")
     shared = reliable_checkpoint(shared_buckets(texts))

@@ -22,8 +22,11 @@ from pyspark.sql import functions as F
 
 from winback.session import reliable_checkpoint
 
-#: Vectors of one leaf that a task holds at a time.
+#: Vectors of one leaf that a task holds at a time, and queries that it compares with them at once.
 SPLIT_AT = 8192
+QUERIES = 256
+#: Vectors of the sample whose neighbours tell how many leaves a search must open.
+TRIALS = 200
 
 
 class Tree(NamedTuple):
@@ -71,6 +74,7 @@ class Forest:
         random = np.random.default_rng(0)
         raised = self.raised(sample)
         self.trees = [grow_tree(raised, leaf_size, random) for _ in range(trees)]
+        self.size = sum(len(tree.left) + 1 for tree in self.trees)
 
     def raised(self, vectors: np.ndarray) -> np.ndarray:
         """All vectors brought to one length by another dimension, so that the largest inner
@@ -108,6 +112,20 @@ class Forest:
         return found
 
 
+def leaves_needed(forest: Forest, sample: np.ndarray, k: int, recall: float) -> int:
+    """How many leaves a search must open to find the share ``recall`` of the ``k`` nearest in the sample."""
+    filed = forest.leaves(sample)
+    k = min(k, len(sample) - 1)
+    opened = [0]
+    for i, query in enumerate(sample[:TRIALS] if k else []):
+        scores = sample @ query
+        scores[i] = -np.inf
+        turns = {leaf: turn for turn, leaf in enumerate(forest.search(query, forest.size))}
+        for row in np.argpartition(-scores, k - 1)[:k]:
+            opened.append(min(turns[leaf] for leaf in enumerate(filed[row].tolist())))
+    return 1 + int(np.quantile(opened, recall, method="higher"))
+
+
 def usable(vector: Column) -> Column:
     """Whether a vector has only finite components and not just zeros."""
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
@@ -127,16 +145,18 @@ def nearest(
     trees: int = 8,
     sample_size: int = 20_000,
     leaves_per_tree: int = 64,
-    searched_leaves: int = 90,
+    recall: float = 0.95,
 ) -> DataFrame:
     """The ``k`` nearest rows found for each row that ``queries`` selects, itself excluded.
 
     Returns ``query_id``, ``rank`` (from 1), ``key`` and ``score``, the inner product in
     double precision; ties go to the smaller ``key``. Rows without a key, and vectors that
-    are null, zero, not finite or of an unusual length, take no part. Repeated keys are
-    rows of their own, except that no row finds its own key. An empty table gives an empty
-    result. The defaults find nine in ten neighbours even among random vectors, where no
-    index can rule out much; vectors that form clusters need far fewer ``searched_leaves``.
+    are null, zero, not finite or of an unusual length, take no part. A repeated key counts
+    once, with the smallest of its vectors. An empty table gives an empty result.
+
+    A search opens as many leaves as it takes to find the share ``recall`` of the nearest
+    vectors within the sample. Among random vectors no index can rule out much, and that is
+    most of the table; among vectors that form clusters it is a small part.
     """
     spark = vectors.sparkSession
     clean = vectors.select(
@@ -145,7 +165,7 @@ def nearest(
     sizes = clean.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     if sizes is None:
         return spark.createDataFrame([], f"query_id long, rank int, {key} long, score double")
-    clean = clean.where(F.size("vector") == sizes["size"])
+    clean = clean.where(F.size("vector") == sizes["size"]).groupBy("id").agg(F.max("asks").alias("asks"), F.min("vector").alias("vector"))
 
     # A vector's k + 1 smallest ids are all that its copies can add to a result.
     copies = reliable_checkpoint(
@@ -158,7 +178,9 @@ def nearest(
     length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     largest = distinct.agg(F.max(length)).first()[0]
     sample = distinct.orderBy(F.xxhash64("rep")).limit(sample_size).select("vector").toArrow()["vector"].combine_chunks()
-    forest = Forest(matrix(sample), trees, max(64, len(sample) // leaves_per_tree), largest)
+    sample = matrix(sample)
+    forest = Forest(sample, trees, max(64, len(sample) // leaves_per_tree), largest)
+    searched_leaves = leaves_needed(forest, sample, k, recall)
 
     def file_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -211,8 +233,9 @@ def nearest(
                     continue
                 if len(held) > 1:
                     ids, held = [np.concatenate(ids)], [np.concatenate(held)]
-                if held:
-                    yield best_of(reps, values, ids[0], held[0], k + 1)
+                for first in range(0, len(reps) if held else 0, QUERIES):
+                    block = slice(first, first + QUERIES)
+                    yield best_of(reps[block], values[block], ids[0], held[0], k + 1)
 
     pairs = together.mapInArrow(compare, "query long, rep long, score double")
     by_score = [F.desc("score"), F.col("rep")]

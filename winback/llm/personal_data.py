@@ -126,11 +126,12 @@ def plausible(kind: str, text: str) -> bool:
 def tagged_spans(text: str, starts: list[int], tags: np.ndarray) -> list[Span]:
     """Spans from the windows' tags, each character tagged by the window it is most central in."""
     quarter = (WINDOW - STRIDE) // 2
+    known = set(starts)
     merged: dict[int, int] = {}
     for start, row in zip(starts, tags, strict=True):
         for i in np.flatnonzero(row).tolist():
             central = quarter <= i < WINDOW - quarter
-            if central or (i < quarter and start - STRIDE not in starts) or (i >= WINDOW - quarter and start + STRIDE not in starts):
+            if central or (i < quarter and start - STRIDE not in known) or (i >= WINDOW - quarter and start + STRIDE not in known):
                 merged[start + i] = int(row[i])
     spans: list[list[int]] = []
     for place in sorted(merged):
@@ -160,10 +161,11 @@ def find_spans(texts: list[str], tagger: Tagger | None) -> list[list[Span]]:
     first = 0
     for i, own in enumerate(starts):
         if own:
-            base = sorted((s.start, s.end) for s in found[i])
-            for span in tagged_spans(texts[i], own, tags[first : first + len(own)]):
-                if not any(a < span.end and span.start < b for a, b in base):
-                    found[i].append(span)
+            taken = bytearray(len(texts[i]))
+            for _, start, end, _ in found[i]:
+                taken[start:end] = b"\1" * (end - start)
+            added = tagged_spans(texts[i], own, tags[first : first + len(own)])
+            found[i] += [span for span in added if 1 not in taken[span.start : span.end]]
             found[i].sort(key=lambda s: (KINDS.index(s.kind), s.start))
         first += len(own)
     return found
