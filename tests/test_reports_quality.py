@@ -10,6 +10,7 @@ from winback.operators import reports
 from winback.operators.backfill import backfill_offers, backfill_summary
 from winback.operators.funnel import user_product_summary
 from winback.operators.intent import with_intent_tier
+from winback.operators.ledger import ledger_rows, run_id
 from winback.operators.offers import actionable_offers
 from winback.plans.campaign import daily_campaign_backfill
 from winback.plans.common import tables
@@ -160,3 +161,23 @@ def test_a_replayed_day_without_offers_keeps_no_ledger_rows(spark):
     assert replay(first, days[0], days[3]) == ([0, 1, 1, 1], [2, 2, 2, 3, 3, 3, 4, 4, 4])
     # The purchase of the second day ends the offers from the third day on; the fourth isn't replayed.
     assert replay(bought, days[1], days[2]) == ([1, 0], [2, 2, 2, 4, 4, 4])
+
+
+def test_an_offer_held_over_many_days_is_stored_once_and_recorded_for_each_run(spark):
+    day = b.T0.date()
+    people = b.users(spark, [("u", "Ann", "ann@example.com", "+15550100")])
+    items = b.products(spark, [("p", "Mug", 2, 10, "Home"), ("q", "Cup", 2, 10, "Home")])
+    events = b.events(spark, [(1, "u", "p", "add_to_cart", 0), (2, "u", "q", "product_view", 0)])
+    root = work_dir(spark, "test_held_offers")
+    store = TableStore.attached(spark, root, {"users": people, "products": items, "user_events": events})
+    summary = daily_campaign_backfill(store, day, day + dt.timedelta(days=30)).collect()
+    assert [r.offers for r in summary] == [0] + [2] * 30
+    held = spark.read.parquet(f"{root}/backfill/*/offers")
+    assert held.count() == 2
+    recorded = store.read("sent_offers")
+    assert recorded.count() == recorded.select("offer_id").distinct().count() == 2 * 30 * 3
+    # One run alone gives the same rows, ids included.
+    run_ts = dt.datetime(day.year, day.month, day.day, 9, tzinfo=dt.timezone.utc) + dt.timedelta(days=7)
+    alone = ledger_rows(held, run_ts)
+    assert (sorted(alone.collect()) ==
+            sorted(recorded.where(F.col("run_id") == run_id(run_ts)).select(*alone.columns).collect()))
