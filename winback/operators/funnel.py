@@ -142,6 +142,19 @@ def user_product_summary(events: DataFrame, users: DataFrame,
             .select(*PAIR_SUMMARY_COLUMNS))
 
 
+def with_further_events(summary: DataFrame, added: DataFrame) -> DataFrame:
+    """The pair summary once the events ``added`` have followed those it counts.
+
+    The new events have ids of their own and belong to pairs of the summary,
+    so only they are counted, not the whole history again.
+    """
+    counts = ["view_count", "cart_count", "checkout_count", "purchase_count"]
+    more = pair_counts(added).withColumnsRenamed({c: f"more_{c}" for c in counts})
+    return (summary.join(more, ["user_id", "product_id"], "left")
+            .withColumns({c: F.col(c) + F.coalesce(f"more_{c}", F.lit(0)) for c in counts})
+            .select(*PAIR_SUMMARY_COLUMNS))
+
+
 def top_abandoned_products(events: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` product names carted and never bought by the most distinct users.
 

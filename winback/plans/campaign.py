@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from winback.operators import generation, reports
 from winback.operators.delivery import delivery_status, send_outbox
 from winback.operators.events import utc_day
-from winback.operators.funnel import top_abandoned_products
-from winback.operators.intent import user_segment_counts
+from winback.operators.funnel import top_abandoned_products, user_product_summary, with_further_events
+from winback.operators.intent import user_segment_counts, with_intent_tier
 from winback.operators.kpis import dashboard_kpis
 from winback.operators.ledger import ledger_rows, run_id
 from winback.operators.messages import channel_outbox, template_text
@@ -27,7 +27,7 @@ from winback.plans.ledger import append_run, record_conversions
 from winback.plans.offers import CHANNEL_OUTBOX_SQL, MESSAGE_SQL, offers_for
 from winback.policy import DEFAULT_POLICY, Policy
 from winback.session import work_dir
-from winback.sources.store import COMPRESSION, TableStore
+from winback.sources.store import COMPRESSION, LOAD_BATCH, TableStore
 
 #: Ledger rows that a task of the backfill sorts: some 200 megabytes, which fit in its memory.
 LEDGER_ROWS_PER_TASK = 500_000
@@ -90,8 +90,6 @@ def stored(df: DataFrame, path: str) -> DataFrame:
 
 
 def tiered_summary_from(events, users, products, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    from winback.operators.funnel import user_product_summary
-    from winback.operators.intent import with_intent_tier
     return with_intent_tier(user_product_summary(events, users, products), policy)
 
 
@@ -118,8 +116,10 @@ def full_cycle(store: TableStore, users: DataFrame, products: DataFrame, events:
     run_campaign(store, run_ts, None, policy)  # the reports follow the conversions
     record_conversions(store, conversions)
     ledger = store.current_ledger().drop("run_id")
-    summary = stored(tiered_summary_from(store.events(), store.read("users"), store.read("products"), policy),
-                     f"{store.root}/runs/run_id={run_id(run_ts)}/summary_after_conversions")
+    run_path = f"{store.root}/runs/run_id={run_id(run_ts)}"
+    purchases = store.read("user_events").where(F.col("batch") != F.lit(LOAD_BATCH))
+    summary = with_further_events(store.spark.read.parquet(f"{run_path}/summary"), purchases)
+    summary = stored(with_intent_tier(summary, policy), f"{run_path}/summary_after_conversions")
     reports.export_all(store.spark, store.events(), summary, ledger, exports_dir, policy)
     return reports.read_csv(store.spark, f"{exports_dir}/kpi_summary.csv",
                             reports.KPI_FILE_SCHEMA).transform(_kpi_order)
