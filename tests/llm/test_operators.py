@@ -139,6 +139,16 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.drop_near_duplicates(docs).count() == len(expected)
 
 
+def test_only_the_wanted_rows_are_kept_and_the_others_not_shuffled(spark):
+    numbers = [0, 1, 7, 8, 32767, 32768, 32769, 65536, 1 << 33, (1 << 33) + 1, (5 << 33) + 40000]
+    stored = spark.createDataFrame([(n, str(n)) for n in numbers], "row long, shingles string")
+    for wanted in (numbers[::2], numbers[1::2], numbers, []):
+        found = near_duplicates.rows_among(stored, spark.createDataFrame([(n,) for n in wanted * 2], "row long"))
+        assert sorted(found.collect()) == sorted((n, str(n)) for n in wanted)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_near_duplicates_within_a_template(spark, monkeypatch):
     """Texts made from one template share buckets but resemble only their own copy."""
     monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 20_000)

@@ -138,6 +138,18 @@ def features(texts: list[bytes]) -> list[pa.Array]:
     return [pa.array(digests, pa.binary()), pa.array(buckets, pa.list_(pa.int64())), pa.array(stored, pa.binary())]
 
 
+def rows_among(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``stored`` whose ``row`` is in ``wanted``, without a shuffle of ``stored``.
+
+    Every task gets the wanted numbers as bitmaps, which take about one bit for each row of the table.
+    """
+    block, position = F.bitmap_bucket_number("row"), F.bitmap_bit_position("row")
+    bitmaps = wanted.groupBy(block.alias("block")).agg(F.bitmap_construct_agg(position).alias("bits"))
+    byte = F.substring("bits", (F.floor(position / 8) + 1).cast("int"), F.lit(1))
+    marked = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), F.pmod(position, F.lit(8)).cast("int")) == 1
+    return stored.join(F.broadcast(bitmaps), block == F.col("block")).where(marked).select(*stored.columns)
+
+
 def shared_buckets(texts: DataFrame) -> DataFrame:
     """Members of each bucket of two or more: ``bucket``, ``row``, ``bytes`` and the bucket's two centres.
 
@@ -345,7 +357,7 @@ def classify(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     texts = stored.select("row", "buckets", F.length("shingles").alias("bytes")).join(distinct, "row")
     shared = reliable_checkpoint(shared_buckets(texts))
     # Most texts share no bucket. Only the others' shingles take part in what follows.
-    stored.select("row", "shingles").join(shared.select("row").distinct(), "row", "left_semi").write.parquet(f"{folder}/compared")
+    rows_among(stored.select("row", "shingles"), shared).write.parquet(f"{folder}/compared")
     sets = spark.read.parquet(f"{folder}/compared")
     roots = connected(reliable_checkpoint(similar_pairs(reliable_checkpoint(candidate_pairs(shared)), sets)))
     merged = connected(reliable_checkpoint(links_across(shared, roots, sets))).toDF("root", "merged")
