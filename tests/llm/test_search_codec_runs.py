@@ -12,10 +12,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from winback.llm import byte_codec, lexical_search, periodic_runs
+from winback.llm import byte_codec, lexical_search, periodic_runs, texts
 from winback.llm.texts import Memo, prepared
 from winback.llm.vocabulary import read_file
 
@@ -195,3 +197,40 @@ def test_a_replaced_model_is_freed():
     assert first() is prepared(Model, "first")
     prepared(Model, "second")
     assert first() is None
+
+
+def test_a_task_without_a_model_frees_that_of_earlier_tasks(spark):
+    def use_model(batches):
+        texts.prepared(str, "model")
+        yield from texts.slices(batches)
+
+    def models_left(batches):
+        for _ in texts.slices(batches):
+            pass
+        yield pa.RecordBatch.from_pydict({"id": [len(texts._model)]})
+
+    rows = spark.range(0, 10, 1, 1)
+    assert rows.mapInArrow(use_model, "id long").count() == 10
+    assert [r.id for r in rows.mapInArrow(models_left, "id long").collect()] == [0]
+
+
+def test_free_memory_of_large_batches_is_given_back():
+    def resident() -> int:
+        return int(next(line for line in open("/proc/self/status") if line.startswith("RssAnon")).split()[1]) // 1024
+
+    def batches():
+        for _ in range(3):
+            yield pa.RecordBatch.from_arrays([pa.array(["x" * 10_000] * 10_000)], ["text"])
+
+    before = resident()
+    for _ in texts.slices(batches()):
+        pass
+    assert resident() - before < 50
+
+
+def test_kept_text_is_sent_to_tasks_once(spark):
+    rows = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id int, text string")
+    found = texts.annotate(rows, ["text", "doc_id"], "text", lambda own: [pa.array(map(len, own), pa.int64())], [T.StructField("size", T.LongType())])
+    assert sorted(map(tuple, found.collect()), key=lambda r: r[1]) == [("some text", 1, 9), (None, 2, 0)]
+    plan = found._jdf.queryExecution().optimizedPlan()
+    assert plan.children().head().output().size() == 2

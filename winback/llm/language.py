@@ -86,7 +86,7 @@ class LanguageModel:
     def __init__(self, samples: Samples) -> None:
         self.languages = [language for language, _ in samples]
         self.automata = [SuffixAutomaton(words) for _, words in samples]
-        self.counts = Memo(self._count)
+        self.counts = Memo(self._count, limit=1 << 25)
 
     def _count(self, word: bytes) -> bytes:
         """Letters of the word, then its phrases in each language."""

@@ -42,7 +42,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition.decode())
         self.split = self.tokenizer.model.tokenize
         self.byte_letters = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.words = Memo(self._encode_word)
+        self.words = Memo(self._encode_word, limit=1 << 25)
 
     def _encode_word(self, word: bytes) -> bytes:
         """Little-endian 32-bit ids of a word."""

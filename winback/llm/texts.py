@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import ctypes
 import gc
 import struct
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from sys import getsizeof
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,21 +47,37 @@ class Memo(dict):
 
 
 _model: dict = {}
+#: The task that used the model last.
+_user: list[int | None] = [None]
 
 
-def prepared(kind: Callable, argument):
-    """``kind(argument)``, kept for the next task; only the latest, so that a worker holds one model.
+def current_task() -> int | None:
+    context = TaskContext.get()
+    return context.taskAttemptId() if context else None
 
-    The caches of a model refer back to it, so the old one is collected before the next is made.
-    """
+
+def prepared(kind: Callable, argument):
+    """``kind(argument)``, kept for the next task; only the latest, so that a worker holds one model."""
     key = kind, argument
     if key not in _model:
-        _model.clear()
-        gc.collect()
+        forget_model()
         _model[key] = kind(argument)
+    _user[0] = current_task()
     return _model[key]
 
 
+def forget_model() -> None:
+    """Frees the kept model; its caches refer back to it, so it takes a collection.
+
+    Where the C library can, it also returns the memory to the system.
+    """
+    if _model:
+        _model.clear()
+        gc.collect()
+        if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+            trim(0)
+
+
 def packed(numbers: Sequence[int]) -> bytes:
     """Little-endian unsigned 32-bit numbers."""
     return struct.pack(f"<{len(numbers)}I", *numbers)
@@ -70,9 +89,20 @@ def utf8(column: pa.Array) -> list[bytes]:
 
 
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch in copied parts of at most ``SLICE`` rows, so that none keeps its whole batch in memory.
+
+    Workers live on between tasks, so what a task no longer needs is given back after each
+    batch: Arrow's free memory, and the model of earlier tasks if this one uses none.
+    """
+    pool = pa.default_memory_pool()
     for batch in batches:
         for start in range(0, batch.num_rows, SLICE):
-            yield batch.slice(start, SLICE)
+            yield batch.take(pa.array(range(start, min(start + SLICE, batch.num_rows)), pa.int64()))
+        del batch
+        if _user[0] != current_task():
+            forget_model()
+        pool.release_unused()
+    pool.release_unused()
 
 
 def annotate(
@@ -87,14 +117,18 @@ def annotate(
     ``function`` gets texts as UTF-8 and returns one Arrow array for each field. Other
     columns of ``docs`` are not read, so their names cannot clash with the results.
     """
-    unique = "_".join([*keep, text])  # longer than each other name
-    source = docs.select(*keep, F.col(text).cast("string").alias(unique))
-    schema = T.StructType([*source.schema.fields[:-1], *fields])
+    kept = docs.select(*keep)
+    if text in keep and kept.schema[text].dataType == T.StringType():  # sent to the tasks once
+        source, position = kept, list(keep).index(text)
+    else:
+        unique = "_".join([*keep, text])  # longer than each other name
+        source, position = docs.select(*keep, F.col(text).cast("string").alias(unique)), len(keep)
+    schema = T.StructType([*kept.schema.fields, *fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            columns = function(utf8(part.column(part.num_columns - 1)))
-            yield pa.RecordBatch.from_arrays([*part.columns[:-1], *columns], schema.names)
+            columns = function(utf8(part.column(position)))
+            yield pa.RecordBatch.from_arrays([*part.columns[: len(keep)], *columns], schema.names)
 
     return source.mapInArrow(run, schema)
 
