@@ -13,6 +13,7 @@ import re
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ from winback.llm import (
     quality,
     tagger,
     token_counts,
+    word_tokens,
 )
 from winback.llm.vocabulary import SPACE, log_probabilities, read_file
 from winback.session import work_dir
@@ -98,6 +100,24 @@ def test_packing_places_each_id_once_without_padding(docs, word_tokenizer):
         assert total <= 128 and total & (total - 1) == 0
 
 
+def test_word_tokens_equal_the_library_and_plain_words_are_merged_together(word_tokenizer):
+    from tokenizers import Tokenizer
+
+    library, encoder = Tokenizer.from_str(word_tokenizer.decode()), word_tokens.WordTokenizer(word_tokenizer)
+
+    def expected(texts):
+        return [np.array(library.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+
+    choose = random.Random(5)
+    plain = [" ".join("".join(choose.choices("aeinrstéüßÀO", k=choose.randint(1, 40))) + choose.choice(["", "."]) for _ in range(50)) for _ in range(40)]
+    assert list(encoder.encode(pa.array(plain))) == expected(plain)
+    assert {*encoder.others} <= {"."}  # no word was handed to the library
+    signs = [*"aest  \n\t'.,;!-<|>_/09AÉéß×ª«’\u0301\u0338\x00\x1f\x85\xa0日🤖Ω", "<|endoftext|>", "'s", "'RE", "</w>"]
+    odd = [*ODD, "é" * 40, "é" * 41, *("".join(choose.choices(signs, k=choose.randint(0, 40))) for _ in range(3000))]
+    assert list(encoder.encode(pa.array(odd))) == expected(odd)
+    assert list(encoder.encode(pa.array(odd).slice(3, 9))) == expected(odd[3:12])
+
+
 def test_sum_of_squares_choice_is_the_best_one():
     choose = random.Random(1)
     packer = packing.Packer(64, 1 << 30)

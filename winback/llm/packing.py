@@ -22,42 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from winback.llm.texts import Memo, batch_of, packed, prepared, slices, utf8
+from winback.llm.texts import batch_of, gathered, packed, prepared, slices
+from winback.llm.word_tokens import WordTokenizer
 
-#: Punctuation that ends words, encoded apart from them.
-ENDINGS = b".,;:!?%*&$#"
-
-
-class WordTokenizer:
-    """Ids of texts, each distinct word encoded once.
-
-    For tokenizers that lower-case, split at white space and keep letters apart from
-    punctuation. Words of plain Latin letters go straight to the tokenizer's model.
-    """
-
-    def __init__(self, definition: bytes) -> None:
-        from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel
-
-        self.tokenizer = Tokenizer.from_str(definition.decode())
-        self.split = self.tokenizer.model.tokenize
-        self.byte_letters = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.words = Memo(self._encode_word, limit=1 << 25)
-
-    def _encode_word(self, word: bytes) -> bytes:
-        """Little-endian 32-bit ids of a word."""
-        stem = word.rstrip(ENDINGS)
-        if len(stem) < len(word) and stem[-1:].isalnum():
-            return self.words[stem] + self.words[word[len(stem) :]]
-        text = word.decode()
-        if text.isalpha() and (text.isascii() or max(text) < "\u0100"):
-            text = text.lower()
-            tokens = self.split(text if text.isascii() else self.byte_letters(text)[0][0])
-            return packed([t.id for t in tokens])
-        return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.words.__getitem__, text.split()))
+#: Bytes of texts that are encoded together, each of their distinct words once.
+GROUP_BYTES = 1 << 22
 
 
 class Piece(NamedTuple):
@@ -187,8 +156,8 @@ def pack_documents(
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         encoder = prepared(WordTokenizer, tokenizer)
-        for part in slices(batches):
-            for name, ids in zip(part.column(0).to_pylist(), map(encoder.encode, utf8(part.column(1))), strict=True):
+        for part in gathered(slices(batches), GROUP_BYTES):
+            for name, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1)), strict=True):
                 yield Piece((name, len(ids) // 4 + 1), 0, ids + end)
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Piece]]:

@@ -105,6 +105,19 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pool.release_unused()
 
 
+def gathered(parts: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts joined until they hold ``size`` bytes."""
+    held, total = [], 0
+    for part in parts:
+        held.append(part)
+        total += part.nbytes
+        if total >= size:
+            yield pa.concat_batches(held)
+            held, total = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def annotate(
     docs: DataFrame,
     keep: Sequence[str],
